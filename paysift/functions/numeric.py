@@ -7,21 +7,11 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for both infinities."""
-    return F.abs(value) < float("inf")
-
-
 def all_finite(*columns: str) -> Column:
-    """Whether all the columns hold finite numbers."""
+    """Whether all the columns hold finite numbers. Spark sorts NaN above infinity."""
     return F.expr(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
 
 
-def finite_or_null(value: Column) -> Column:
-    """The value if it is finite, else null."""
-    return F.when(is_finite(value), value)
-
-
 def parse_decimal(text: Column) -> Column:
     """Plain decimal text as a double; NaN for any other text, and null for null.
 

@@ -7,6 +7,7 @@ Such a matrix has one row per feature and one column per payment.
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Any, ClassVar
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.arrays import stack_columns
 from paysift.functions.numeric import double_sql
+from paysift.models.trees import NODE_SCHEMA, TreeWalker
 
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
@@ -24,18 +26,6 @@ BOOSTED_TREES = "boosted_trees"
 KINDS = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_TREES)
 """From the simplest to the most involved, which is the order of preference between equals."""
 
-NODE_SCHEMA = pa.schema(
-    {
-        "tree_no": pa.int32(),
-        "node_no": pa.int32(),
-        "feature_no": pa.int32(),
-        "cut": pa.float64(),
-        "left_no": pa.int32(),
-        "right_no": pa.int32(),
-        "leaf": pa.float64(),
-    }
-)
-
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """From log odds to probability."""
@@ -87,11 +77,7 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A random forest, which averages its trees, or boosted trees, which add up log odds.
-
-    A tree starts at its node 0 and goes left while the feature is at or below the node's cut,
-    until it reaches a node with a ``leaf`` value.
-    """
+    """A random forest, which averages its trees, or boosted trees, which add up log odds."""
 
     kind: str
     intercept: float | None
@@ -125,40 +111,24 @@ class TreeEnsemble:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The fraud probability of each payment in the matrix."""
-        return self._link(sum(self._tree_values(features)), len(self._paths.roots))
+        return self._link(sum(self._walker.leaf_values(features)), self.n_trees)
 
     def staged_probabilities(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """The probabilities after the first tree, the first two, and so on."""
-        total = np.zeros(features.shape[1])
-        for count, values in enumerate(self._tree_values(features), start=1):
-            total += values
-            yield self._link(total, count)
+        totals = accumulate(self._walker.leaf_values(features))
+        return (self._link(total, count) for count, total in enumerate(totals, start=1))
 
     def swapped_probabilities(self, features: np.ndarray, swaps: np.ndarray) -> np.ndarray:
-        """Row ``j``: the probabilities if feature ``j`` alone took its values from ``swaps``.
-
-        A payment walks a tree again only for the features whose swap would turn it off its path.
-        """
-        paths = self._paths
-        totals = np.zeros(features.shape)
-        for tree in range(len(paths.roots)):
-            leaves, turned = paths.walk_noting_turns(tree, features, swaps)
-            values = np.tile(paths.leaf[leaves], (len(features), 1))
-            values.flat[turned] = paths.leaf[paths.walk_swapped(tree, features, swaps, turned)]
-            totals += values
-        return self._link(totals, len(paths.roots))
+        """Row ``j``: the probabilities if feature ``j`` alone took its values from ``swaps``."""
+        return self._link(sum(self._walker.swapped_leaf_values(features, swaps)), self.n_trees)
 
     def to_json(self) -> dict[str, Any]:
         """A JSON document for :func:`classifier_from_json`."""
         return {"kind": self.kind, "intercept": self.intercept, "nodes": self.nodes.to_pydict()}
 
     @cached_property
-    def _paths(self) -> "_Paths":
-        return _Paths(self.nodes)
-
-    def _tree_values(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        for tree in range(len(self._paths.roots)):
-            yield self._paths.leaf[self._paths.walk(tree, features)]
+    def _walker(self) -> TreeWalker:
+        return TreeWalker(self.nodes)
 
     def _link(self, total: np.ndarray, n_trees: int) -> np.ndarray:
         return total / n_trees if self.kind == RANDOM_FOREST else sigmoid(self.intercept + total)
@@ -173,68 +143,6 @@ def classifier_from_json(document: Mapping[str, Any]) -> Classifier:
     if kind == LOGISTIC_REGRESSION:
         return LinearClassifier(document["intercept"], tuple(document["weights"]))
     if kind in (RANDOM_FOREST, BOOSTED_TREES):
-        return TreeEnsemble(kind, document["intercept"], pa.table(document["nodes"], schema=NODE_SCHEMA))
+        nodes = pa.table(document["nodes"], schema=NODE_SCHEMA)
+        return TreeEnsemble(kind, document["intercept"], nodes)
     raise ValueError(f"unknown kind of classifier: {kind}")
-
-
-class _Paths:
-    """All trees as flat arrays indexed by node. A leaf leads to itself, so walks need no branches."""
-
-    def __init__(self, nodes: pa.Table):
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        filled = {name: nodes[name].fill_null(0).to_numpy() for name in nodes.column_names}
-        is_leaf = nodes["leaf"].is_valid().to_numpy()
-        tree_key = filled["tree_no"].astype(np.int64) << 32
-        children = np.searchsorted(
-            tree_key + filled["node_no"],
-            tree_key[:, None] + np.column_stack([filled["left_no"], filled["right_no"]]),
-        )
-        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-
-        self.children = children.ravel()
-        self.feature = np.where(is_leaf, 0, filled["feature_no"]).astype(np.intp)
-        self.cut = filled["cut"]
-        self.leaf = filled["leaf"]
-        self.roots = np.flatnonzero(filled["node_no"] == 0)
-        self.depths = np.zeros(len(self.roots), int)
-        tree_of = np.unique(tree_key, return_inverse=True)[1]
-        level = self.roots
-        while len(level := level[~is_leaf[level]]):
-            self.depths[tree_of[level]] += 1
-            level = np.unique(children[level])
-
-    def walk(self, tree: int, features: np.ndarray) -> np.ndarray:
-        """The leaf that each payment reaches."""
-        size = features.shape[1]
-        payments, node = np.arange(size), np.full(size, self.roots[tree])
-        for _ in range(self.depths[tree]):
-            values = features.take(self.feature.take(node) * size + payments)
-            node = self.children.take(2 * node + (values > self.cut.take(node)))
-        return node
-
-    def walk_noting_turns(
-        self, tree: int, features: np.ndarray, swaps: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves, and the flat matrix places whose swapped value would have turned elsewhere."""
-        size = features.shape[1]
-        payments, node = np.arange(size), np.full(size, self.roots[tree])
-        turned = np.zeros(features.size, bool)
-        for _ in range(self.depths[tree]):
-            places, cut = self.feature.take(node) * size + payments, self.cut.take(node)
-            right = features.take(places) > cut
-            turned[places[right != (swaps.take(places) > cut)]] = True
-            node = self.children.take(2 * node + right)
-        return node, np.flatnonzero(turned)
-
-    def walk_swapped(
-        self, tree: int, features: np.ndarray, swaps: np.ndarray, swapped: np.ndarray
-    ) -> np.ndarray:
-        """For each flat matrix place, the leaf that its payment reaches with that value swapped."""
-        size = features.shape[1]
-        payments, node = swapped % size, np.full(len(swapped), self.roots[tree])
-        new_values = swaps.take(swapped)
-        for _ in range(self.depths[tree]):
-            places = self.feature.take(node) * size + payments
-            values = np.where(places == swapped, new_values, features.take(places))
-            node = self.children.take(2 * node + (values > self.cut.take(node)))
-        return node

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.payments import class_counts
-from paysift.operators.metrics import BY_MODEL, ranged_class_counts
+from paysift.operators.metrics import BY_MODEL
 from paysift.operators.quantiles import quantile_sketch
 from paysift.operators.ranking import running_totals, sum_before
 from paysift.runtime import broadcast_if_small
@@ -18,13 +18,10 @@ FALSE_ALARM_BUDGETS = (1, 5, 10, 50)
 SEARCH_STEPS = 10
 """The bounded AUC bins scores between 2**10 - 1 quantiles of each model's fraud scores."""
 
-MAX_BROADCAST_MODELS = 2_000
-"""Each model's quantiles take 8 kB."""
-
 
 def cumulative_classes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: each class's rows at it, below it (``_before``) and in total."""
-    counts = ranged_class_counts(rows, keys, value)
+    counts = rows.groupBy(*keys, value).agg(*class_counts())
     return running_totals(counts, keys, value, ["n_fraud", "n_legitimate"])
 
 
@@ -94,7 +91,7 @@ def bounded_auc(scores: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(sketch.alias("edges"))
     )
-    placed = scores.join(broadcast_if_small(edges, MAX_BROADCAST_MODELS), "model_name", "left")
+    placed = scores.join(broadcast_if_small(edges, row_bytes=8 * bins), "model_name", "left")
     # A binary search, one projection per step, for the number of edges below the score.
     placed = placed.withColumn("below", F.lit(0))
     for step in (bins >> shift for shift in range(1, SEARCH_STEPS + 1)):

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.arrays import stack_columns
@@ -21,7 +21,12 @@ from paysift.functions.payments import (
     fraud_rate_pct,
 )
 from paysift.operators.curves import cumulative_classes
-from paysift.operators.quantiles import interpolated_quantile, quantile_sketch, ranked_values
+from paysift.operators.quantiles import (
+    interpolated_quantile,
+    quantile_sketch,
+    ranked_values,
+    value_counts,
+)
 from paysift.schema import COMPONENTS, FEATURES, INPUTS, LABEL
 
 TOP_FEATURES = 5
@@ -76,8 +81,9 @@ def class_balance(usable: DataFrame) -> DataFrame:
 
 def amount_by_class(usable: DataFrame) -> DataFrame:
     """Mean, extremes and exact quantiles of the raw amounts of each class."""
+    counts = value_counts(usable.selectExpr(LABEL, "amount AS value"), [LABEL])
     return (
-        ranked_values(usable.selectExpr(LABEL, "amount AS value"), [LABEL])
+        ranked_values(counts, [LABEL])
         .groupBy(LABEL)
         .agg(
             F.sum("n").alias("n_rows"),
@@ -163,11 +169,11 @@ def dataset_summary(usable: DataFrame) -> DataFrame:
     last.
     """
 
-    def names(flag: str):
+    def names(flag: str) -> Column:
         listed = f"sort_array(collect_list(struct(position, feature)) FILTER (WHERE {flag}))"
         return F.expr(f"{listed}.feature AS {flag}_features")
 
-    def mean_amount(mean: str, name: str):
+    def mean_amount(mean: str, name: str) -> Column:
         return rounded_sum(F.expr(f"max({mean}) FILTER (WHERE feature = 'amount')"), 2).alias(name)
 
     summary = _ranked_features(usable).agg(
@@ -294,7 +300,7 @@ def _for_every(columns: Sequence[str], by_number: DataFrame) -> DataFrame:
     )
 
 
-def _spread(value: str):
+def _spread(value: str) -> list[Column]:
     return [
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
@@ -303,7 +309,7 @@ def _spread(value: str):
     ]
 
 
-def _balance():
+def _balance() -> list[Column]:
     return [
         F.expr("n_fraud + n_legitimate AS total_transactions"),
         F.expr("n_fraud AS fraud_count"),

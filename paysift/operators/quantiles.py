@@ -1,28 +1,35 @@
-"""Exact and approximate quantiles of a ``value`` column, per group."""
+"""Exact and approximate quantiles of a finite ``value`` column, per group.
 
+Spark's own exact ``percentile`` gathers all distinct values of a group in one buffer. The exact
+operators here keep them spread over the cluster.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import double_sql
-from paysift.operators.ranking import into_ranges, running_totals
+from paysift.operators.ranking import running_totals
 from paysift.runtime import broadcast_if_small
 
 RANK_ERROR = 0.001
 """How far an approximate quantile may be from the true one, as a share of the rows."""
 
-BRACKET_ERROR = 0.0005
+# A coarse scale that never falls as the value rises. The fourth root gives a few thousand slots to
+# values of any everyday magnitude, and unlike a logarithm it is rounded exactly.
+_SLOT = "int(signum(value) * least(sqrt(sqrt(abs(value))), 128d) * 1024)"
 
 
-def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct value, with its count ``n``, ``n_before`` and ``n_total``.
+def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group and distinct value, with its count ``n``."""
+    return values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
-    Spark's own exact ``percentile`` gathers all distinct values of a group in one buffer; this
-    keeps them spread over the cluster.
-    """
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    return running_totals(into_ranges(counts, "value"), keys, "value", ["n"])
+
+def ranked_values(counts: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
+    """Add to :func:`value_counts` the group's lower values, ``n_before``, and its ``n_total``."""
+    return running_totals(counts, keys, "value", ["n"], at_most)
 
 
 def interpolated_quantile(fraction: float) -> Column:
@@ -34,11 +41,34 @@ def interpolated_quantile(fraction: float) -> Column:
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    ranked: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, ``n_values`` and one linearly interpolated quantile for each named fraction."""
+    """From :func:`ranked_values`: per group, ``n_values`` and a quantile per named fraction."""
     quantiles = [interpolated_quantile(share).alias(name) for name, share in fractions.items()]
-    return ranked_values(values, keys).groupBy(*keys).agg(F.sum("n").alias("n_values"), *quantiles)
+    return ranked.groupBy(*keys).agg(F.sum("n").alias("n_values"), *quantiles)
+
+
+def equal_count_edges(values: DataFrame, key: str, bins: int) -> DataFrame:
+    """The rows of :func:`ranked_values` that hold the ranks ``ceil(k * n / bins)``, 0 < k < bins.
+
+    For columns with too many distinct values to rank them all. A first scan counts the values in
+    coarse slots, and a second one ranks only those in the few slots that hold a wanted rank.
+    """
+    holds_edge = (
+        f"{bins} * n_before div n_total < least({bins - 1}, {bins} * (n_before + n) div n_total)"
+    )
+    coarse = value_counts(values.selectExpr(key, f"{_SLOT} AS value"), [key])
+    slots = (
+        ranked_values(coarse, [key])
+        .where(holds_edge)
+        .selectExpr(key, "value AS slot", "n_before AS slot_start", "n_total AS group_size")
+    )
+    inside = values.withColumn("slot", F.expr(_SLOT)).join(broadcast_if_small(slots), [key, "slot"])
+    return (
+        ranked_values(value_counts(inside, slots.columns), [key, "slot"])
+        .selectExpr(key, "value", "n", "slot_start + n_before AS n_before", "group_size AS n_total")
+        .where(holds_edge)
+    )
 
 
 def quantile_sketch(fractions: Sequence[float], rank_error: float = RANK_ERROR) -> Column:
@@ -53,7 +83,7 @@ def quantile_sketch(fractions: Sequence[float], rank_error: float = RANK_ERROR)
 def approximate_quantiles(
     values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Like :func:`exact_quantiles`, but in one pass that shuffles only fixed-size sketches."""
+    """Like :func:`exact_quantiles`, but from raw values in one pass that shuffles only sketches."""
     sketch = quantile_sketch(list(fractions.values())).alias("estimates")
     return (
         values.groupBy(*keys)
@@ -62,26 +92,3 @@ def approximate_quantiles(
             *keys, "n_values", *[f"estimates[{at}] AS {name}" for at, name in enumerate(fractions)]
         )
     )
-
-
-def equal_count_edges(values: DataFrame, key: str, bins: int) -> DataFrame:
-    """The rows of :func:`ranked_values` that hold the ranks ``ceil(k * n / bins)``, 0 < k < bins.
-
-    A sketch first brackets each of those ranks. Everything between two brackets is counted as one
-    lump, so only a few values in a hundred are shuffled and ranked, and the result is still exact.
-    """
-    margin = 2 * BRACKET_ERROR
-    bounds = [k / bins + side * margin for k in range(1, bins) for side in (-1, 1)]
-    brackets = values.groupBy(key).agg(quantile_sketch(bounds, BRACKET_ERROR).alias("bounds"))
-    brackets_begun = " + ".join(f"int(bounds[{at}] <= value)" for at in range(0, len(bounds), 2))
-    counts = (
-        values.join(broadcast_if_small(brackets), key)
-        .withColumn("zone", F.expr(brackets_begun))
-        .groupBy(key, "zone", F.expr("if(value <= get(bounds, 2 * zone - 1), value, NULL) AS kept"))
-        .agg(F.min("value").alias("value"), F.count("*").alias("n"))
-        .select(key, "value", "n")
-    )
-    ranked = running_totals(into_ranges(counts, "value"), [key], "value", ["n"])
-    return ranked.where(
-        f"{bins} * n_before div n_total < least({bins - 1}, {bins} * (n_before + n) div n_total)"
-    )

@@ -1,8 +1,8 @@
-"""Running totals that never sort a whole group in one task.
+"""Running totals that never sort a large group in one task.
 
 A window over ``partitionBy(model)`` sends all of a model's rows to one core. Here the sort column
 is first cut into ranges of similar size. Each range is summed on its own, and the few per-range
-totals tell every range what lies before it.
+totals tell every range what lies before it. Rows that fit into one range skip all that.
 """
 
 import math
@@ -23,47 +23,89 @@ SAMPLES_PER_RANGE = 16
 
 
 def into_ranges(rows: DataFrame, column: str) -> DataFrame:
-    """Compute the rows once and add ``range_no``, which never falls as the finite ``column`` rises.
+    """Compute the rows once and add ``range_no``, which never falls as the finite column rises.
 
     Equal values share a range, so callers first reduce each group to one row per distinct value.
-    A bounded sample places the edges; it affects the balance of the tasks and never a result.
     """
     rows = materialize(rows)
-    size = rows.count()
+    return _with_ranges(rows, column, rows.count())
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    at_most: float = math.inf,
+) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_total``, sums within each group of ``keys``.
+
+    ``order`` is a finite number that is unique within a group. A known bound on the number of rows,
+    ``at_most``, saves counting them.
+    """
+    if at_most > ROWS_PER_RANGE:
+        rows = materialize(rows)
+        at_most = rows.count()
+    if at_most <= ROWS_PER_RANGE:
+        return _window_totals(rows, keys, order, columns)
+    return _ranged_totals(_with_ranges(rows, order, at_most), keys, order, columns)
+
+
+def block_offsets(
+    rows: DataFrame, unique_key: str, size: str, at_most: float = math.inf
+) -> DataFrame:
+    """Give each row a block of ``size`` numbers, from ``<size>_before``, without gaps or overlaps.
+
+    The blocks depend on the keys and sizes alone, and no global sort is needed.
+    """
+    if at_most <= ROWS_PER_RANGE:
+        totals = _window_totals(rows, [], unique_key, [size])
+    else:
+        ranged = rows.withColumn(RANGE, F.expr(f"pmod(xxhash64({unique_key}), {MAX_RANGES})"))
+        totals = _ranged_totals(ranged, [], unique_key, [size])
+    return totals.drop(f"{size}_total")
+
+
+def sum_before(column: str, partition: Sequence[str], order: str) -> Column:
+    """The sum of a column over the earlier rows of a bounded window partition; 0 on the first."""
+    window = Window.partitionBy(*partition).orderBy(order)
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+
+def _with_ranges(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """A bounded sample places the edges; it affects the balance of tasks and never a result."""
     ranges = min(math.ceil(size / ROWS_PER_RANGE), MAX_RANGES)
     if ranges <= 1:
         return rows.withColumn(RANGE, F.lit(0))
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / size)
     sample = rows.select(column).sample(fraction, SEED).toArrow()[column].to_numpy()
-    edges = np.unique([0.0, *np.sort(sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]])
+    # Adding 0.0 turns -0.0 into 0.0, which the binary search would tell apart.
+    edges = np.unique([0.0, *np.sort(sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]) + 0.0
     splits = [-math.inf, *edges.tolist(), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE).transform(rows)
     return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
 
 
-def sum_before(column: str, partition: Sequence[str], order: str) -> Column:
-    """The sum of a column over the earlier rows of a window partition; 0 on its first row."""
-    window = Window.partitionBy(*partition).orderBy(order)
-    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def _window_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    return rows.select(
+        "*",
+        *[sum_before(column, keys, order).alias(f"{column}_before") for column in columns],
+        *[F.sum(column).over(group).alias(f"{column}_total") for column in columns],
+    )
 
 
-def running_totals(
+def _ranged_totals(
     ranged: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``<column>_before`` and ``<column>_total``, sums within each group of ``keys``.
-
-    Rows count in the order of ``range_no`` and then of ``order``, which must be unique in a group.
-    """
     place = [*keys, RANGE]
-    group = Window.partitionBy(*keys)
-    offsets = (
-        ranged.groupBy(*place)
-        .agg(*[F.sum(column).alias(column) for column in columns])
-        .select(
-            *[F.col(name).alias(f"offset_{name}") for name in place],
-            *[sum_before(column, keys, RANGE).alias(f"{column}_offset") for column in columns],
-            *[F.sum(column).over(group).alias(f"{column}_total") for column in columns],
-        )
+    per_range = ranged.groupBy(*place).agg(*[F.sum(column).alias(column) for column in columns])
+    offsets = _window_totals(per_range, keys, RANGE, columns).selectExpr(
+        *[f"{name} AS offset_{name}" for name in place],
+        *[f"{column}_before AS {column}_offset" for column in columns],
+        *[f"{column}_total" for column in columns],
     )
     local = ranged.withColumns(
         {f"{column}_local": sum_before(column, place, order) for column in columns}
@@ -74,12 +116,3 @@ def running_totals(
         *[f"{column}_offset + {column}_local AS {column}_before" for column in columns],
         *[f"{column}_total" for column in columns],
     )
-
-
-def hash_offsets(rows: DataFrame, unique_key: str, size: str) -> DataFrame:
-    """Add ``<size>_before``, the summed sizes of earlier rows in an order that the keys alone fix.
-
-    This hands out blocks of consecutive numbers without a global sort.
-    """
-    ranged = rows.withColumn(RANGE, F.pmod(F.xxhash64(unique_key), F.lit(MAX_RANGES)))
-    return running_totals(ranged, [], unique_key, [size]).drop(f"{size}_total")

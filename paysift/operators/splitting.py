@@ -6,11 +6,9 @@ and the seed alone, so it survives any reordering, repartitioning or retry.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +16,13 @@ from pyspark.sql import functions as F
 
 from paysift.functions.payments import class_counts, fraud_rate_pct
 from paysift.runtime import cached, small_table
-from paysift.schema import FRAUD, LABEL, LEGITIMATE, SEED
+from paysift.schema import CLASSES, FRAUD, LABEL, LEGITIMATE, SEED, ClassSizes
 
 TEST_SHARE = Fraction(1, 5)
-CLASSES = (LEGITIMATE, FRAUD)
 
 SLOT_BITS = 14
 """Tickets are counted in 2**14 equal slots, so only that share of a class is ever sorted."""
 
-ClassSizes = Mapping[int, int]
-
 
 @dataclass(frozen=True)
 class Split:
@@ -44,25 +39,11 @@ class Split:
 
 
 def class_sizes(rows: DataFrame) -> ClassSizes:
-    """The number of rows with each of the two labels."""
+    """Count the rows of each class."""
     counts = rows.agg(*class_counts()).first()
     return {LEGITIMATE: counts.n_legitimate, FRAUD: counts.n_fraud}
 
 
-def sizes_by(rows: DataFrame, part: str) -> Mapping[Any, ClassSizes]:
-    """The class sizes for each value of a column with few values, such as a side, fold or week."""
-    sizes = defaultdict(lambda: dict.fromkeys(CLASSES, 0))
-    for value, label, size in rows.groupBy(part, LABEL).count().collect():
-        sizes[value][label] = size
-    return sizes
-
-
-def add_sizes(parts: Iterable[ClassSizes]) -> ClassSizes:
-    """The class sizes of several parts together."""
-    parts = list(parts)
-    return {label: sum(part[label] for part in parts) for label in CLASSES}
-
-
 def train_quotas(sizes: ClassSizes, test_share: Fraction = TEST_SHARE) -> ClassSizes:
     """How many rows of each class go to train.
 

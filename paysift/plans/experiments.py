@@ -5,6 +5,7 @@ The fits of one experiment are independent, and are submitted side by side.
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 from paysift.functions.decisions import exact_metrics, log_loss
 from paysift.functions.payments import WEEK_SECONDS, elapsed_periods
 from paysift.models.bundle import Bundle, save_bundle
-from paysift.models.training import FRAUD_WEIGHT, Logistic
+from paysift.models.training import FRAUD_WEIGHT, Examples, Logistic, examples_of
 from paysift.operators.metrics import CELLS, evaluate
-from paysift.operators.oversampling import oversample
+from paysift.operators.oversampling import minority_label, synthetic_rows
 from paysift.operators.prediction import predictions, routed_predictions
-from paysift.operators.scaling import Scaler
-from paysift.operators.splitting import CLASSES, ClassSizes, add_sizes, sizes_by, stratified_folds
+from paysift.operators.scaling import Census
+from paysift.operators.splitting import stratified_folds
 from paysift.plans.prepare import Holdout
 from paysift.plans.score import last_day, received_before
 from paysift.plans.train import fit_bundle, model_folder
 from paysift.runtime import in_parallel, materialize, small_table
-from paysift.schema import FEATURES, FRAUD, LABEL, SEED
+from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 from paysift.sources.requests import valid_requests
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -35,22 +36,22 @@ def compare_imbalance_fixes(
     holdout: Holdout, fraud_weight: float = FRAUD_WEIGHT, recall: float = 1.0
 ) -> DataFrame:
     """Test results with a fraud weight, with oversampling, with both and with neither."""
-    real = holdout.scaled_train, holdout.train_sizes
-    balanced = _balanced(*real, recall, SEED)
+    train, sizes = holdout.scaled_train, holdout.train_sizes
+    synthetic = synthetic_rows(train, sizes, recall=recall)
     plain, weighted = Logistic(), Logistic(fraud_weight=fraud_weight)
-    strategies = {
-        "none": (plain, *real),
-        "weighted": (weighted, *real),
-        "oversampled": (plain, *balanced),
-        "both": (weighted, *balanced),
-    }
-
-    def fit(strategy: str) -> Bundle:
-        learner, rows, sizes = strategies[strategy]
-        return Bundle.untuned(strategy, learner.fit(rows, sizes), holdout.scaler)
-
-    bundles = in_parallel(holdout.train.sparkSession, fit, strategies)
-    train_rows = {name: sum(sizes.values()) for name, (_, _, sizes) in strategies.items()}
+    with examples_of(train, sizes) as real, _balanced_examples(train, synthetic, sizes) as balanced:
+        strategies = {
+            "none": (plain, real),
+            "weighted": (weighted, real),
+            "oversampled": (plain, balanced),
+            "both": (weighted, balanced),
+        }
+        bundles = in_parallel(
+            train.sparkSession,
+            lambda name: fit_bundle(*strategies[name], holdout.scaler).named(name),
+            strategies,
+        )
+    train_rows = {name: sum(examples.sizes.values()) for name, (_, examples) in strategies.items()}
     return _test_results(holdout, bundles, train_rows).select(
         F.col("bundle_name").alias("strategy"),
         "train_rows",
@@ -65,19 +66,23 @@ def compare_imbalance_fixes(
 def penalty_search(holdout: Holdout, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Per ``c``: the minimised ``objective``, the length of the weights and the test log loss."""
     spark, train, test = holdout.train.sparkSession, holdout.scaled_train, holdout.scaled_test
+    with examples_of(train, holdout.train_sizes) as examples:
+        models = in_parallel(spark, lambda c: Logistic(c).fit(examples), penalties)
+
+    scores = {f"p{at}": model.probability_column(FEATURES) for at, model in enumerate(models)}
+    losses = [
+        train.select([F.sum(model.loss_column(FEATURES, LABEL)) for model in models]),
+        test.withColumns(scores).select([F.avg(log_loss(LABEL, f"1 - {LABEL}", p)) for p in scores]),
+    ]
+    train_losses, test_losses = in_parallel(spark, lambda figures: figures.first(), losses)
     sides = sum(holdout.train_sizes.values()), sum(holdout.test_sizes.values())
-
-    def try_penalty(c: float) -> tuple:
-        model = Logistic(c).fit(train, holdout.train_sizes)
-        (train_loss,) = train.select(F.sum(model.loss_column(FEATURES, LABEL))).first()
-        scored = test.withColumn("probability", model.probability_column(FEATURES))
-        (test_loss,) = scored.select(F.avg(log_loss(LABEL, f"1 - {LABEL}"))).first()
-        norm = math.hypot(*model.weights)
-        return c, *sides, c * train_loss + norm**2 / 2, norm, test_loss
-
+    norms = [math.hypot(*model.weights) for model in models]
     return small_table(
         spark,
-        in_parallel(spark, try_penalty, penalties),
+        [
+            (c, *sides, c * train_losses[at] + norms[at] ** 2 / 2, norms[at], test_losses[at])
+            for at, c in enumerate(penalties)
+        ],
         "c double, train_rows bigint, test_rows bigint, objective double, weight_norm double,"
         " test_log_loss double",
     )
@@ -90,18 +95,20 @@ def out_of_fold_scores(
 
     Scaler and synthetic rows are made within each training side, so neither leaks the fold.
     """
-    fold = stratified_folds(usable, folds, seed).alias("fold")
-    rows = materialize(usable.select("txn_id", *FEATURES, LABEL, fold))
-    sizes = sizes_by(rows, "fold")
-
-    def fit_without(left_out: int) -> Bundle:
-        train = rows.where(F.col("fold") != left_out)
-        train_sizes = add_sizes(size for number, size in sizes.items() if number != left_out)
-        scaler = Scaler.fit(train)
-        balanced, balanced_sizes = _balanced(scaler.apply(train), train_sizes, recall, seed)
-        return fit_bundle(Logistic(), balanced, scaler, balanced_sizes)
-
-    bundles = dict(zip(sizes, in_parallel(usable.sparkSession, fit_without, sizes), strict=True))
+    rows = usable.withColumn("fold", stratified_folds(usable, folds, seed))
+    census = Census(rows, F.col("fold"))
+    others = {fold: set(census.parts) - {fold} for fold in census.parts}
+    rare_labels = {minority_label(census.sizes(parts)) for parts in others.values()}
+    rare = materialize(rows.where(F.col(LABEL).isin(*rare_labels)))
+
+    def fit_without(fold: int) -> Bundle:
+        scaler, sizes = census.scaler(others[fold]), census.sizes(others[fold])
+        train, bases = (scaler.apply(some.where(F.col("fold") != fold)) for some in (rows, rare))
+        synthetic = synthetic_rows(bases, sizes, recall=recall, seed=seed)
+        with _balanced_examples(train, synthetic, sizes) as examples:
+            return fit_bundle(Logistic(), examples, scaler)
+
+    bundles = dict(zip(others, in_parallel(usable.sparkSession, fit_without, others), strict=True))
     return routed_predictions(rows, "fold", bundles).select("txn_id", LABEL, "fold", "probability")
 
 
@@ -110,22 +117,20 @@ def walk_forward(usable: DataFrame) -> DataFrame:
 
     Weeks whose history lacks one of the classes are left out.
     """
-    rows = materialize(usable.select(*FEATURES, LABEL, elapsed_periods(WEEK_SECONDS).alias("week")))
-    sizes = sizes_by(rows, "week")
-    histories = {
-        week: add_sizes(size for earlier, size in sizes.items() if earlier < week) for week in sizes
-    }
-    weeks = [week for week, history in histories.items() if all(history.values())]
+    rows = usable.withColumn("week", elapsed_periods(WEEK_SECONDS))
+    census = Census(rows, F.col("week"))
+    earlier = {week: census.parts[:at] for at, week in enumerate(census.parts)}
+    weeks = [week for week in earlier if all(census.sizes(earlier[week]).values())]
 
     def fit_before(week: int) -> Bundle:
-        train = rows.where(F.col("week") < week)
-        scaler = Scaler.fit(train)
-        return fit_bundle(Logistic(), scaler.apply(train), scaler, histories[week])
+        scaler, sizes = census.scaler(earlier[week]), census.sizes(earlier[week])
+        with examples_of(scaler.apply(rows.where(F.col("week") < week)), sizes) as examples:
+            return fit_bundle(Logistic(), examples, scaler)
 
     bundles = dict(zip(weeks, in_parallel(usable.sparkSession, fit_before, weeks), strict=True))
     trained_on = small_table(
         usable.sparkSession,
-        [(week, sum(histories[week].values())) for week in weeks],
+        [(week, sum(census.sizes(earlier[week]).values())) for week in weeks],
         "week bigint, train_rows bigint",
     )
     results = evaluate(routed_predictions(rows, "week", bundles), ["week"])
@@ -155,7 +160,8 @@ def retrain_with_outcomes(
     )
     history = usable.selectExpr(*FEATURES, LABEL, "false AS is_test")
     holdout = Holdout.of_marked(history.unionByName(judged.drop("request_id")))
-    retrained = fit_bundle(Logistic(), holdout.scaled_train, holdout.scaler, holdout.train_sizes)
+    with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
+        retrained = fit_bundle(Logistic(), examples, holdout.scaler)
     save_bundle(usable.sparkSession, retrained, model_folder(output))
 
     contenders = [retrained.named("retrained"), live.named("live")]
@@ -165,12 +171,12 @@ def retrain_with_outcomes(
     )
 
 
-def _balanced(
-    scaled: DataFrame, sizes: ClassSizes, recall: float, seed: int
-) -> tuple[DataFrame, ClassSizes]:
-    """Oversampled rows for a learner, and their class sizes."""
-    rows = oversample(scaled, sizes, recall=recall, seed=seed).select(*FEATURES, LABEL)
-    return rows, dict.fromkeys(CLASSES, max(sizes.values()))
+def _balanced_examples(
+    real: DataFrame, synthetic: DataFrame, real_sizes: ClassSizes
+) -> AbstractContextManager[Examples]:
+    """Real rows and the synthetic rows that balance them, as one set of examples."""
+    rows = real.selectExpr(*FEATURES, LABEL).union(synthetic.selectExpr(*FEATURES, LABEL))
+    return examples_of(rows, dict.fromkeys(CLASSES, max(real_sizes.values())))
 
 
 def _test_results(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from paysift.functions.decisions import METRICS, default_flag
 from paysift.models.bundle import Bundle, load_scaler, save_bundle
-from paysift.models.training import CANDIDATES, Learner
+from paysift.models.training import CANDIDATES, Examples, Learner, examples_of
 from paysift.operators.metrics import CELLS, class_report, rank_models, scorecard
 from paysift.operators.prediction import predictions
-from paysift.operators.scaling import NO_SCALING, Scaler
-from paysift.operators.splitting import ClassSizes, class_sizes
+from paysift.operators.scaling import Census, Scaler
+from paysift.operators.splitting import class_sizes
 from paysift.plans.prepare import Holdout
-from paysift.runtime import cached, in_parallel, materialize
+from paysift.runtime import in_parallel, materialize
 from paysift.schema import LABEL
 from paysift.sources import files
 from paysift.sources.splits import read_split
@@ -29,25 +29,25 @@ def model_folder(output: str) -> str:
     return f"{output}/model"
 
 
-def fit_bundle(
-    learner: Learner, scaled_train: DataFrame, scaler: Scaler, sizes: ClassSizes | None = None
-) -> Bundle:
-    """Fit one learner and pack it, untuned, with the scaler of its rows and its settings."""
-    classifier = learner.fit(scaled_train, sizes)
-    return Bundle.untuned(learner.name, classifier, scaler, params=asdict(learner))
+def fit_bundle(learner: Learner, examples: Examples, scaler: Scaler) -> Bundle:
+    """Fit one learner and pack it, untuned, with the scaler of its examples and its settings."""
+    return Bundle.untuned(learner.name, learner.fit(examples), scaler, params=asdict(learner))
 
 
 def train_on_all(usable: DataFrame, learner: Learner, output: str) -> Bundle:
     """Fit the scaler and one learner on all the rows, and store the bundle."""
-    scaler = Scaler.fit(usable)
-    bundle = fit_bundle(learner, scaler.apply(usable), scaler)
+    census = Census(usable)
+    scaler = census.scaler()
+    with examples_of(scaler.apply(usable), census.sizes()) as examples:
+        bundle = fit_bundle(learner, examples, scaler)
     save_bundle(usable.sparkSession, bundle, model_folder(output))
     return bundle
 
 
 def train_and_predict(holdout: Holdout, learner: Learner, output: str) -> DataFrame:
     """Fit one learner on the train side, store the bundle and score the test side with it."""
-    bundle = fit_bundle(learner, holdout.scaled_train, holdout.scaler, holdout.train_sizes)
+    with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
+        bundle = fit_bundle(learner, examples, holdout.scaler)
     save_bundle(holdout.train.sparkSession, bundle, model_folder(output))
     scored = holdout.test.select("txn_id", LABEL, bundle.probability())
     return scored.withColumn("predicted", default_flag().cast("int"))
@@ -65,12 +65,12 @@ def train_and_select(
     names = [learner.name for learner in candidates]
     if len(set(names)) < len(names):
         raise ValueError(f"candidates must be of different kinds, but are {names}")
-    scaler = load_scaler(spark, prepared)
-    with cached(read_split(spark, prepared, "train")) as train:
-        sizes = class_sizes(train)
-        fitted = in_parallel(spark, lambda each: fit_bundle(each, train, scaler, sizes), candidates)
+    scaler, train = load_scaler(spark, prepared), read_split(spark, prepared, "train")
+    sizes = class_sizes(train)
+    with examples_of(train, sizes) as examples:
+        fitted = in_parallel(spark, lambda each: fit_bundle(each, examples, scaler), candidates)
 
-    for_scaled_rows = [replace(bundle, scaler=NO_SCALING) for bundle in fitted]
+    for_scaled_rows = [replace(bundle, scaler=Scaler()) for bundle in fitted]
     scores = predictions(read_split(spark, prepared, "test"), for_scaled_rows, [LABEL])
     cards = scorecard(scores.withColumnRenamed("bundle_name", "model_name"))
     cards = materialize(rank_models(cards, names))

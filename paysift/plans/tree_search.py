@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.decisions import METRICS, rounded_metrics
 from paysift.models.bundle import Bundle, save_bundle
-from paysift.models.training import FRAUD_WEIGHT, Boosting, Forest
+from paysift.models.training import FRAUD_WEIGHT, Boosting, Forest, examples_of
 from paysift.operators.prediction import ensemble_size_curve
 from paysift.operators.splitting import stratified_split
 from paysift.plans.prepare import Holdout
@@ -51,8 +51,8 @@ def search_tree_settings(
     train = usable.where(~stratified_split(usable, seed=seed).is_test)
     validation = stratified_split(train, seed=seed + 1).is_test.alias("is_test")
     holdout = Holdout.of_marked(train.select("txn_id", *FEATURES, LABEL, validation))
-    scaled = holdout.scaled_train
-    fitted = in_parallel(spark, lambda learner: learner.fit(scaled, holdout.train_sizes), grid)
+    with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
+        fitted = in_parallel(spark, lambda learner: learner.fit(examples), grid)
 
     bundles = [Bundle.untuned(str(at), trees, holdout.scaler) for at, trees in enumerate(fitted)]
     settings = small_table(

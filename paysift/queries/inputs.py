@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.functions.decisions import is_scored
 from paysift.models.bundle import Bundle, live_bundle
 from paysift.operators.features import usable_payments
-from paysift.operators.scaling import Scaler
+from paysift.operators.scaling import Census
 from paysift.plans.prepare import Holdout
 from paysift.runtime import scratch_folder, spread
+from paysift.schema import ClassSizes
 from paysift.sources.tables import BUNDLES, EXPORT_LINES, PAYMENTS, REQUESTS, SCORES
 
 
@@ -21,10 +22,11 @@ def spread_usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_payments(spread(PAYMENTS.read(spark, data_dir)))
 
 
-def scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable payments behind a scaler fitted on all of them."""
+def scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClassSizes]:
+    """The usable payments behind a scaler fitted on all of them, and their class sizes."""
     rows = usable(spark, data_dir)
-    return Scaler.fit(rows).apply(rows)
+    census = Census(rows)
+    return census.scaler().apply(rows), census.sizes()
 
 
 def holdout(spark: SparkSession, data_dir: str) -> Holdout:

@@ -29,7 +29,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_scale_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the scaler: the exact median and quartile range of amount and hour."""
     quartiles = scaling_quartiles(with_hour(PAYMENTS.read(spark, data_dir)))
-    save_scaler(spark, Scaler.from_quartiles(quartiles), inputs.folder(spark, output))
+    save_scaler(spark, Scaler.from_quartiles(quartiles.collect()), inputs.folder(spark, output))
     return quartiles
 
 
@@ -57,23 +57,23 @@ def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest neighbours of every payment of the smaller class, within it."""
-    return oversampling.minority_neighbors(inputs.scaled(spark, data_dir))
+    return oversampling.minority_neighbors(*inputs.scaled(spark, data_dir))
 
 
 def minority_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours each, from a search that looks at far fewer pairs in a large class."""
-    scaled = inputs.scaled(spark, data_dir)
-    return oversampling.minority_neighbors(scaled, recall=APPROXIMATE_RECALL)
+    scaled, sizes = inputs.scaled(spark, data_dir)
+    return oversampling.minority_neighbors(scaled, sizes, recall=APPROXIMATE_RECALL)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled payments plus as many interpolated ones as it takes to balance the classes."""
-    return oversampling.oversample(inputs.scaled(spark, data_dir))
+    return oversampling.oversample(*inputs.scaled(spark, data_dir))
 
 
 def smote_oversample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the interpolated payments, made from approximate neighbours."""
-    return oversampling.synthetic_rows(inputs.scaled(spark, data_dir), recall=APPROXIMATE_RECALL)
+    return oversampling.synthetic_rows(*inputs.scaled(spark, data_dir), recall=APPROXIMATE_RECALL)
 
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

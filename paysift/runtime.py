@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from paysift.sources import files
 
-MAX_BROADCAST_ROWS = 100_000
-"""The most rows, of up to a few hundred bytes each, that a job asks Spark to broadcast."""
+MAX_BROADCAST_BYTES = 64 << 20
+"""The largest side of a join that a job asks Spark to broadcast."""
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -81,13 +81,16 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute one side of a join and mark it for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(rows: DataFrame, size: int | None = None, row_bytes: int = 600) -> DataFrame:
+    """Mark one side of a join for broadcast if its ``size`` in rows is within the bound.
 
-    A larger side is shuffled, and adaptive execution splits the partitions of hot keys.
+    Without a known size the rows are computed and counted. A larger side is shuffled instead, and
+    adaptive execution then splits the partitions of hot keys.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    if size is None:
+        rows = materialize(rows)
+        size = rows.count()
+    return rows.hint("broadcast" if size * row_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Column names and the few constants that every job agrees on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,10 @@ FEATURES = (*COMPONENTS, "amount", "hour")
 """What a classifier sees, in training order."""
 
 LABEL = "class_label"
-LEGITIMATE, FRAUD = 0, 1
+LEGITIMATE, FRAUD = CLASSES = (0, 1)
+
+ClassSizes = Mapping[int, int]
+"""The number of rows with each of the two labels."""
 
 SEED = 42
 

@@ -5,14 +5,12 @@ line. Here each line meets the layout of its own file in a join, and is accepted
 A record is one line; fields are separated by commas and may stand in double quotes.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import DECIMAL_TEXT
-from paysift.operators.ranking import hash_offsets, sum_before
-from paysift.runtime import broadcast_if_small
+from paysift.operators.ranking import block_offsets
+from paysift.runtime import broadcast_if_small, materialize
 from paysift.schema import INPUTS, LABEL, doubles, external_name
 
 EXPORT_COLUMNS = (*INPUTS, LABEL)
@@ -34,28 +32,6 @@ _SPLIT_LINE = f"""
 """
 
 
-def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Text files as (``file_name``, ``line_no``, ``line_text``); large files are read in parallel.
-
-    Lines are numbered within each piece of a file and then shifted by the lines of the pieces
-    before it. Both scans read the same pieces, so they agree on the running ids.
-    """
-    lines = spark.read.text(paths).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS running_id",
-        r"regexp_replace(value, '^﻿', '') AS line_text",
-    )
-    pieces = lines.groupBy("file_name", "piece").agg(
-        F.min("running_id").alias("first_id"), F.count("*").alias("n_lines")
-    )
-    shift = sum_before("n_lines", ["file_name"], "piece") + 1 - F.col("first_id")
-    shifts = broadcast_if_small(pieces.select("file_name", "piece", shift.alias("shift")))
-    return lines.join(shifts, ["file_name", "piece"]).selectExpr(
-        "file_name", "running_id + shift AS line_no", "line_text"
-    )
-
-
 def export_shapes(lines: DataFrame) -> DataFrame:
     """Per file: its non-blank data lines, its header's width and the required columns it lacks."""
     return _files(lines).selectExpr(
@@ -73,7 +49,9 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     ``txn_id`` is unique, at least ``first_id``, and follows from the file names and line numbers, so
     a retry or rerun gives every line the same id.
     """
-    layouts = hash_offsets(_files(lines), "file_name", "n_ids").selectExpr(
+    files = materialize(_files(lines))
+    n_files = files.count()
+    layouts = block_offsets(files, "file_name", "n_ids", at_most=n_files).selectExpr(
         "file_name",
         f"{first_id}L + n_ids_before - first_line AS id_shift",
         "size(header) AS width",
@@ -97,7 +75,7 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     # One-row generators keep the optimizer from repeating a step in each column that uses it.
     return (
         lines.where(_IS_RECORD)
-        .join(broadcast_if_small(layouts), "file_name")
+        .join(broadcast_if_small(layouts, n_files), "file_name")
         .selectExpr("*", f"explode(array({_SPLIT_LINE})) AS fields")
         .selectExpr("*", f"explode(array(transform({texts}, text -> {number}))) AS numbers")
         .selectExpr("*", f"explode(array({reason})) AS reason")
@@ -114,17 +92,19 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
 
 
 def _files(lines: DataFrame) -> DataFrame:
-    """One row per file, with its ``header`` names, which are none if line 1 is absent or blank."""
-    headers = lines.where("line_no = 1 AND trim(line_text) <> ''").selectExpr(
-        "file_name", f"transform({_SPLIT_LINE}, name -> {_unquoted('name')}) AS header"
-    )
-    extents = lines.groupBy("file_name").agg(
-        F.expr(f"count_if({_IS_RECORD}) AS n_rows"),
-        F.expr("min(line_no) AS first_line"),
-        F.expr("max(line_no) - min(line_no) + 1 AS n_ids"),
+    """One row per file, with its ``header`` names: none if line 1 is absent or blank."""
+    header = f"transform({_SPLIT_LINE}, name -> {_unquoted('name')})"
+    return (
+        lines.groupBy("file_name")
+        .agg(
+            F.expr(f"count_if({_IS_RECORD}) AS n_rows"),
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) - min(line_no) + 1 AS n_ids"),
+            F.expr("get(collect_list(if(line_no = 1, line_text, NULL)), 0) AS line_text"),
+        )
+        .withColumn("header", F.expr(f"if(trim(line_text) <> '', {header}, array())"))
+        .drop("line_text")
     )
-    joined = extents.join(headers, "file_name", "left")
-    return joined.withColumn("header", F.expr("coalesce(header, array())"))
 
 
 def _unquoted(field: str) -> str:

@@ -8,12 +8,13 @@ finite numbers, bare or quoted, and the amount is not negative.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import parse_decimal
 from paysift.operators.features import with_hour
 from paysift.schema import COMPONENTS, external_name
+from paysift.sources.lines import read_lines
 
 REQUEST_COLUMNS = ("time_s", "amount", *COMPONENTS)
 FIELDS = tuple(map(external_name, REQUEST_COLUMNS))
@@ -24,22 +25,43 @@ MALFORMED = "body:malformed"
 _FOREIGN_INFINITIES = r"INF|\+Infinity"
 
 _FIELD_NAMES = ", ".join(f"'{field}'" for field in FIELDS)
+_IS_FINITE = "abs(x) < double('inf')"
+_ERRORS = f"""
+    array_compact(zip_with(numbers, array({_FIELD_NAMES}), (x, field) -> CASE
+        WHEN x IS NULL THEN field || ':missing'
+        WHEN NOT {_IS_FINITE} THEN field || ':not_number'
+        WHEN x < 0 AND field = 'Amount' THEN field || ':negative'
+    END))
+"""
 _VERDICT = f"""
-    inline(array(struct(
-        numbers IS NOT NULL AS well_formed,
-        transform(numbers, x -> if(abs(x) < double('inf'), x, NULL)) AS finite_numbers,
-        coalesce(
-            array_compact(zip_with(numbers, array({_FIELD_NAMES}), (x, field) -> CASE
-                WHEN x IS NULL THEN field || ':missing'
-                WHEN NOT abs(x) < double('inf') THEN field || ':not_number'
-                WHEN x < 0 AND field = 'Amount' THEN field || ':negative'
-            END)),
-            array('{MALFORMED}')
-        ) AS errors
+    inline(array(if(
+        forall(numbers, x -> {_IS_FINITE}) AND numbers[{FIELDS.index("Amount")}] >= 0,
+        struct(true AS well_formed, numbers AS finite_numbers, array() AS errors),
+        struct(
+            numbers IS NOT NULL AS well_formed,
+            transform(numbers, x -> if({_IS_FINITE}, x, NULL)) AS finite_numbers,
+            coalesce({_ERRORS}, array('{MALFORMED}')) AS errors
+        )
     )))
 """
 
 
+def read_request_files(spark: SparkSession, paths: str) -> DataFrame:
+    """Text files with one JSON body per line, as a requests table; blank lines are skipped.
+
+    A request's id is its line's number across all the files, and it counts as received when its
+    file was last changed.
+    """
+    lines = read_lines(spark, paths).where("trim(line_text) <> ''")
+    return lines.selectExpr(
+        "line_id AS request_id",
+        "bigint(NULL) AS merchant_id",
+        "CAST(NULL AS timestamp_ntz) AS sent_at",
+        "CAST(modified_at AS timestamp_ntz) AS received_at",
+        "line_text AS body",
+    )
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``well_formed``, ``errors``, ``is_valid``, the 30 typed inputs and ``hour``.
 

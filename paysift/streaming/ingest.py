@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from paysift.functions.payments import is_usable
 from paysift.plans.ingest import payments_table
 from paysift.schema import FRAUD, LABEL
-from paysift.sources.exports import parse_exports, read_export_lines
+from paysift.sources.exports import parse_exports
 from paysift.sources.files import glob_escaped
+from paysift.sources.lines import read_lines
 from paysift.sources.sinks import QuarantinedTable
 from paysift.streaming.runner import start_stream
 
@@ -46,7 +47,7 @@ class ExportStream:
         def load_files(batch: DataFrame, batch_id: int) -> None:
             paths = [glob_escaped(row.path) for row in batch.collect()]
             if paths:
-                self._load(read_export_lines(self.spark, paths), batch_id)
+                self._load(read_lines(self.spark, paths), batch_id)
 
         arrivals = (
             self.spark.readStream.format("binaryFile")

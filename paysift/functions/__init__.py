@@ -1 +1 @@
-"""Column expressions shared by the operators. None of them runs a Spark job."""
+"""Column expressions and small NumPy kernels. Nothing here runs a Spark job."""

@@ -38,5 +38,5 @@ def rounded(value: Column | str, places: int = 4) -> Column:
 
 
 def rounded_sum(value: Column | str, places: int) -> Column:
-    """Round a sum or mean, first dropping the float noise that would push a true half either way."""
+    """Round a sum or mean, first dropping the float noise that would tip a true half."""
     return F.bround(F.bround(value, places + 8), places)

@@ -135,9 +135,9 @@ def complete_bundles(table: DataFrame) -> list[Bundle]:
     return all_bundles(_complete(table))
 
 
-def latest_bundles(table: DataFrame, count: int) -> list[Bundle]:
-    """The live bundle and up to ``count - 1`` complete ones before it, newest first."""
-    bundles = _newest(_complete(table), count)
+def latest_bundles(table: DataFrame, count: int | None = None) -> list[Bundle]:
+    """The live bundle and then the complete ones before it, all or up to ``count`` in total."""
+    bundles = complete_bundles(table) if count is None else _newest(_complete(table), count)
     if not bundles:
         raise LookupError("there is no complete bundle to score with")
     return bundles

@@ -1,17 +1,15 @@
-"""Isotonic regression: the best non-decreasing map from a model's scores to true fraud rates.
-
-Pooling adjacent violators gives the same result in any order. So each range of scores is pooled in a
-task of its own, and then the ranges' steps are pooled once more. Steps have strictly rising rational
-rates, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them, and in practice a few dozen.
-"""
+"""How far a model's scores are from true fraud rates, and a map that corrects them."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.metrics import BY_MODEL, ranged_class_counts
 from paysift.operators.ranking import RANGE
+from paysift.schema import LABEL
+
+RELIABILITY_BANDS = 10
 
 _STEPS = (
     "model_name string, first_range int, last_range int, lowest double, highest double,"
@@ -19,8 +17,28 @@ _STEPS = (
 )
 
 
+def reliability_table(scores: DataFrame, bands: int = RELIABILITY_BANDS) -> DataFrame:
+    """Per model and occupied band of scores: the mean score beside the true fraud rate.
+
+    A band runs from ``band_start`` up to the next one; the last includes 1.
+    """
+    band = " + ".join(f"int(probability >= {at}d / {bands})" for at in range(1, bands))
+    return scores.groupBy("model_name", F.expr(f"({band}) / {bands}d AS band_start")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"sum({LABEL}) AS n_fraud"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr(f"avg({LABEL}) AS fraud_rate"),
+        F.expr(f"avg(pow(probability - {LABEL}, 2)) AS brier_score"),
+    )
+
+
 def isotonic_calibration(scores: DataFrame) -> DataFrame:
-    """Per model and distinct probability: ``n_rows``, ``n_fraud`` and the ``calibrated`` rate."""
+    """Per model and distinct probability, its counts and the best non-decreasing fraud rate.
+
+    Pooling adjacent violators gives the same result in any order. So each range of scores is pooled
+    on its own, and then the ranges' steps are pooled once more. Steps have strictly rising rational
+    rates, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them, in practice a few dozen.
+    """
     points = ranged_class_counts(scores, BY_MODEL, "probability").selectExpr(
         "model_name", RANGE, "probability", "n_fraud + n_legitimate AS n_rows", "n_fraud"
     )
@@ -35,9 +53,9 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     )
     steps = (
         singles.groupBy("model_name", "first_range")
-        .applyInPandas(_pool_violators, _STEPS)
+        .applyInArrow(_pool_violators, _STEPS)
         .groupBy("model_name")
-        .applyInPandas(_pool_violators, _STEPS)
+        .applyInArrow(_pool_violators, _STEPS)
         .selectExpr(
             "model_name",
             f"explode(sequence(first_range, last_range)) AS {RANGE}",
@@ -53,29 +71,35 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     )
 
 
-def _pool_violators(steps: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring steps until their fraud rates rise strictly. All arithmetic is in integers."""
-    steps = steps.sort_values("lowest", ignore_index=True)
-    rows = np.append(0, steps["rows"].cumsum())
-    frauds = np.append(0, steps["frauds"].cumsum())
+def _pool_violators(steps: pa.Table) -> pa.Table:
+    """Merge neighbouring steps until their fraud rates rise strictly.
+
+    The pooled steps are the edges of the lower convex hull of the cumulative counts. A step without
+    frauds cannot begin a higher rate, so only the rare others are candidates for its corners.
+    """
+    steps = steps.sort_by("lowest")
+    rows, frauds = (np.append(0, np.cumsum(steps[name])) for name in ("rows", "frauds"))
+    candidates = np.union1d([0, steps.num_rows], np.flatnonzero(steps["frauds"]))
+    corners = candidates[_lower_hull(rows[candidates].tolist(), frauds[candidates].tolist())]
+    first, last = steps.take(corners[:-1]), steps.take(corners[1:] - 1)
+    return pa.table(
+        {
+            **{name: first[name] for name in ("model_name", "first_range", "lowest")},
+            **{name: last[name] for name in ("last_range", "highest")},
+            "rows": np.diff(rows[corners]),
+            "frauds": np.diff(frauds[corners]),
+        }
+    )
+
 
-    # The pooled steps are the edges of the lower convex hull of the cumulative counts. A step without
-    # frauds cannot begin a higher rate, so only the rare others are looked at.
-    corners = np.union1d([0, len(steps)], np.flatnonzero(steps["frauds"]))
-    hull: list[tuple[int, int, int]] = []
-    for at, x, y in zip(corners.tolist(), rows[corners].tolist(), frauds[corners].tolist(), strict=True):
+def _lower_hull(x: list[int], y: list[int]) -> list[int]:
+    """Which of the points, sorted by ``x``, are corners. Python's integers keep it exact."""
+    hull: list[int] = []
+    for new in range(len(x)):
         while len(hull) > 1:
-            (_, x0, y0), (_, x1, y1) = hull[-2:]
-            if (y1 - y0) * (x - x1) < (y - y1) * (x1 - x0):
+            a, b = hull[-2:]
+            if (y[b] - y[a]) * (x[new] - x[b]) < (y[new] - y[b]) * (x[b] - x[a]):
                 break
             hull.pop()
-        hull.append((at, x, y))
-
-    borders = np.array([at for at, _, _ in hull])
-    last = steps.iloc[borders[1:] - 1]
-    return steps.iloc[borders[:-1]].assign(
-        last_range=last["last_range"].to_numpy(),
-        highest=last["highest"].to_numpy(),
-        rows=np.diff(rows[borders]),
-        frauds=np.diff(frauds[borders]),
-    )
+        hull.append(new)
+    return hull

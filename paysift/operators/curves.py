@@ -1,6 +1,7 @@
 """What scores achieve at every possible cut-off, and summaries of that."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ SEARCH_STEPS = 10
 
 
 def cumulative_classes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct value: each class's rows at it, below it (``_before``) and in total."""
+    """Per group and distinct value: each class's rows at it, ``_before`` it and in ``_total``."""
     counts = rows.groupBy(*keys, value).agg(*class_counts())
     return running_totals(counts, keys, value, ["n_fraud", "n_legitimate"])
 
@@ -39,8 +40,8 @@ def score_curves(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
 
 
 def average_precision(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """The area under the precision-recall steps, the best F1 and the lowest cut-off that gives it."""
-    f1 = "2 * tp / (tp + fp + n_fraud_total)"
+    """The area under the precision-recall steps, the best F1 and its lowest cut-off."""
+    precision, f1 = "(tp / (tp + fp))", "2 * tp / (tp + fp + n_fraud_total)"
     return (
         _cutoffs(scores, keys)
         # Only a cut-off that adds a fraud can matter; the lowest one keeps groups without any.
@@ -48,7 +49,7 @@ def average_precision(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> Data
         .groupBy(*keys)
         .agg(
             F.expr("sum(n_fraud) AS n_fraud"),
-            F.expr("try_divide(sum(n_fraud * (tp / (tp + fp))), sum(n_fraud)) AS average_precision"),
+            F.expr(f"try_divide(sum(n_fraud * {precision}), sum(n_fraud)) AS average_precision"),
             F.expr(f"min(struct(-({f1}) AS loss, cutoff)) FILTER (WHERE n_fraud > 0) AS best"),
         )
         .selectExpr("* EXCEPT (best)", "-best.loss AS max_f1", "best.cutoff AS max_f1_cutoff")
@@ -76,6 +77,43 @@ def operating_points(
     )
 
 
+def auc_intervals(
+    scores: DataFrame, keys: Sequence[str] = BY_MODEL, confidence: float = 0.95
+) -> DataFrame:
+    """The exact AUC with its standard error and confidence interval (DeLong et al., 1988).
+
+    A row's placement is the share of the other class that it is rightly ranked against. The AUC's
+    variance is that of each class's mean placement, added up; it needs two rows of each class.
+    """
+    placements = cumulative_classes(scores, keys, "probability").selectExpr(
+        "*",
+        "try_divide(n_legitimate_before + n_legitimate / 2, n_legitimate_total) AS fraud",
+        "1 - try_divide(n_fraud_before + n_fraud / 2, n_fraud_total) AS legitimate",
+    )
+
+    def variance_of_mean(side: str) -> str:
+        mean = f"try_divide(sum(n_{side} * {side}), sum(n_{side}))"
+        mean_square = f"try_divide(sum(n_{side} * {side} * {side}), sum(n_{side}))"
+        return f"try_divide(abs({mean_square} - pow({mean}, 2)), sum(n_{side}) - 1)"
+
+    variance = f"{variance_of_mean('fraud')} + {variance_of_mean('legitimate')}"
+    width = NormalDist().inv_cdf((1 + confidence) / 2)
+    return (
+        placements.groupBy(*keys)
+        .agg(
+            F.expr("try_divide(sum(n_fraud * fraud), sum(n_fraud)) AS roc_auc"),
+            F.expr(f"sqrt({variance}) AS error"),
+        )
+        .selectExpr(
+            *keys,
+            "roc_auc",
+            "error AS std_error",
+            f"nvl2(error, greatest(0d, roc_auc - {width}d * error), NULL) AS auc_low",
+            f"nvl2(error, least(1d, roc_auc + {width}d * error), NULL) AS auc_high",
+        )
+    )
+
+
 def bounded_auc(scores: DataFrame) -> DataFrame:
     """Each model's AUC between guaranteed bounds, from two scans that shuffle only summaries.
 

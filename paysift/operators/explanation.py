@@ -1,20 +1,23 @@
 """What a model's answers depend on, found by changing one feature at a time."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paysift.functions.arrays import stack_columns
 from paysift.functions.payments import feature_name
 from paysift.models.bundle import Bundle
+from paysift.models.classifiers import Classifier
 from paysift.operators.metrics import evaluate
-from paysift.operators.prediction import predictions
-from paysift.runtime import small_table
-from paysift.schema import FEATURES, FRAUD, LABEL, SEED
+from paysift.operators.oversampling import minority_label
+from paysift.operators.splitting import class_sizes
+from paysift.runtime import fits_broadcast, small_table
+from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 
 PERMUTATIONS = 5
 ROWS_PER_BLOCK = 16_384
@@ -64,58 +67,93 @@ def explain_alerts(valid: DataFrame, bundle: Bundle) -> DataFrame:
 def permutation_importance(
     usable: DataFrame, bundle: Bundle, permutations: int = PERMUTATIONS, seed: int = SEED
 ) -> DataFrame:
-    """Per feature, how far the model's AUC falls when the feature's values are permuted.
+    """Per feature, how far the model's exact AUC falls on average when its values are permuted.
 
-    ``base_auc`` is exact. Ranking all rows again for every feature and permutation would shuffle
-    the table 150 times. Instead it is dealt once into large random blocks; values are permuted and
-    fraud-legitimate pairs compared within each. That estimates the same fall, and with thousands of
-    partners per row its error is far below the noise of the permutations themselves.
+    The rows are dealt at random into blocks and values are permuted within each, so that a row may
+    get its value from any other and one shuffle serves all permutations. Each AUC spans all rows.
     """
-    base = evaluate(predictions(usable, [bundle], [LABEL]), ["bundle_name"]).first()
-    if base is None or base.roc_auc is None:
+    sizes = class_sizes(usable)
+    if not all(sizes.values()):
         return small_table(
             usable.sparkSession,
             [(feature, None, None, None) for feature in FEATURES],
             "feature string, base_auc double, shuffled_auc double, importance double",
         )
-    classifier = bundle.classifier
-
-    def lost_wins(block: pa.Table) -> pa.Table:
-        block = block.sort_by("txn_id")
-        features = stack_columns(block.select(FEATURES).columns)
-        fraud = block[LABEL].to_numpy() == FRAUD
-        generator = np.random.default_rng([seed, block["block"][0].as_py()])
-        wins = _wins(classifier.probabilities(features), fraud)
-        lost = np.zeros(len(FEATURES))
-        for _ in range(permutations):
-            swaps = generator.permuted(features, axis=1)
-            scores = classifier.swapped_probabilities(features, swaps)
-            lost += [wins - _wins(with_swap, fraud) for with_swap in scores]
-        return pa.table(
-            {
-                "feature_no": np.arange(len(FEATURES)),
-                "lost": lost / permutations,
-                "pairs": np.full(len(FEATURES), float(fraud.sum() * (~fraud).sum())),
-            }
-        )
-
-    blocks = math.ceil((base.n_fraud + base.n_legitimate) / ROWS_PER_BLOCK)
-    block = f"pmod(xxhash64({seed}L, 'block', txn_id), {blocks}) AS block"
+    n_blocks = math.ceil(sum(sizes.values()) / ROWS_PER_BLOCK)
+    block = f"pmod(xxhash64({seed}L, 'block', txn_id), {n_blocks}) AS block"
+    scaled = bundle.scaler.apply(usable)
+    blocks = scaled.selectExpr(block, "txn_id", *FEATURES, LABEL).groupBy("block")
+    trials = _Trials(bundle.classifier, permutations, seed)
+    if fits_broadcast(min(sizes.values()), row_bytes=8 * trials.count):
+        aucs = _aucs_against_rare_class(blocks, trials, sizes)
+    else:
+        aucs = evaluate(_trial_scores(blocks, trials, CLASSES), ["trial"])
     return (
-        bundle.scaler.apply(usable)
-        .selectExpr(block, "txn_id", *FEATURES, LABEL)
-        .groupBy("block")
-        .applyInArrow(lost_wins, "feature_no bigint, lost double, pairs double")
-        .groupBy("feature_no")
-        .agg(F.expr("try_divide(sum(lost), sum(pairs)) AS fall"))
-        .select(feature_name(), F.lit(base.roc_auc).alias("base_auc"), "fall")
-        .selectExpr("* EXCEPT (fall)", "greatest(0d, least(1d, base_auc - fall)) AS shuffled_auc")
-        .withColumn("importance", F.expr("base_auc - shuffled_auc"))
+        aucs.selectExpr("*", "max(if(trial = 0, roc_auc, NULL)) OVER () AS base_auc")
+        .where("trial > 0")
+        .groupBy(feature_name(f"(trial - 1) % {len(FEATURES)}"), "base_auc")
+        .agg(
+            F.expr("avg(roc_auc) AS shuffled_auc"),
+            F.expr("avg(base_auc - roc_auc) AS importance"),
+        )
     )
 
 
-def _wins(scores: np.ndarray, fraud: np.ndarray) -> float:
-    """The fraud-legitimate pairs whose fraud scores higher, ties counting half."""
-    legitimate = np.sort(scores[~fraud])
-    below, up_to = (legitimate.searchsorted(scores[fraud], side) for side in ("left", "right"))
-    return (below + up_to).sum() / 2
+@dataclass(frozen=True)
+class _Trials:
+    """Trial 0 scores the rows as they are; then comes each feature in each permutation."""
+
+    classifier: Classifier
+    permutations: int
+    seed: int
+
+    @property
+    def count(self) -> int:
+        return 1 + self.permutations * len(FEATURES)
+
+    def scores(self, block: pa.Table, label: int) -> np.ndarray:
+        """Per trial, the scores of a block's rows of one class; the same on every call."""
+        block = block.sort_by("txn_id")
+        generator = np.random.default_rng([self.seed, block["block"][0].as_py()])
+        donors = stack_columns(block.select(FEATURES).columns)
+        chosen = block[LABEL].to_numpy() == label
+        features = donors.compress(chosen, axis=1)
+        scores = [self.classifier.probabilities(features)]
+        for _ in range(self.permutations):
+            swaps = donors.take(generator.permutation(block.num_rows)[chosen], axis=1)
+            scores.append(self.classifier.swapped_probabilities(features, swaps))
+        return np.vstack(scores)
+
+
+def _trial_scores(blocks: GroupedData, trials: _Trials, labels: Sequence[int]) -> DataFrame:
+    """One row per trial and payment of the given classes."""
+
+    def one_class(block: pa.Table, label: int) -> pa.Table:
+        scores = trials.scores(block, label)
+        trial = np.arange(trials.count).repeat(scores.shape[1])
+        columns = [trial, np.full(scores.size, label), scores.ravel()]
+        return pa.table(columns, names=["trial", LABEL, "probability"])
+
+    def all_classes(block: pa.Table) -> pa.Table:
+        return pa.concat_tables(one_class(block, label) for label in labels)
+
+    return blocks.applyInArrow(all_classes, f"trial bigint, {LABEL} bigint, probability double")
+
+
+def _aucs_against_rare_class(blocks: GroupedData, trials: _Trials, sizes: ClassSizes) -> DataFrame:
+    """Send the rare class's scores to every block, so that the other class's are never shuffled."""
+    rare = minority_label(sizes)
+    listed = _trial_scores(blocks, trials, [rare]).drop(LABEL).toArrow().sort_by("trial")
+    rare_scores = np.sort(listed["probability"].to_numpy().reshape(trials.count, -1))
+
+    def rare_wins(block: pa.Table) -> pa.Table:
+        other_scores = np.sort(trials.scores(block, 1 - rare))
+        wins = [
+            (others.searchsorted(own, "left") + others.searchsorted(own, "right")).sum() / 2
+            for own, others in zip(rare_scores, other_scores, strict=True)
+        ]
+        return pa.table({"trial": np.arange(trials.count), "wins": wins})
+
+    share = F.sum("wins") / float(math.prod(sizes.values()))
+    wins = blocks.applyInArrow(rare_wins, "trial bigint, wins double")
+    return wins.groupBy("trial").agg((share if rare == FRAUD else 1 - share).alias("roc_auc"))

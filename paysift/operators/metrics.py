@@ -45,7 +45,7 @@ def confusion_cells(counts: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFr
 
 
 def class_report(counts: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """From the four counts: a line for each class, the accuracy, and two averages of the classes."""
+    """From the four counts: a line for each class, the accuracy, and two averages."""
     fraud, legitimate = exact_metrics(), exact_metrics(tp="tn", fp="fn", fn="fp")
     n_fraud, n_legitimate = F.expr("tp + fn"), F.expr("tn + fp")
     total = n_fraud + n_legitimate
@@ -73,15 +73,15 @@ def class_report(counts: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
 
 
 def ranged_class_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``n_fraud`` and ``n_legitimate`` per group and distinct value, cut into ranges of the value."""
+    """``n_fraud`` and ``n_legitimate`` per group and distinct value, cut into ranges of values."""
     return into_ranges(rows.groupBy(*keys, value).agg(*class_counts()), value)
 
 
 def evaluate(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Per group: the class sizes, the four counts, the mean ``log_loss`` and the exact ``roc_auc``.
 
-    The AUC is the share of fraud-legitimate pairs whose fraud scores higher, ties counting half, and
-    null without both classes. The scores are computed only once.
+    The AUC is the share of fraud-legitimate pairs whose fraud scores higher, ties counting half,
+    and null without both classes. The scores are computed only once.
     """
     return evaluate_counts(ranged_class_counts(scores, keys, "probability"), keys)
 
@@ -126,8 +126,8 @@ def evaluate_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def scorecard(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Per group: the four counts, and precision, recall, F1 and AUC to 4 places."""
-    figures = evaluate(scores, keys).withColumns({**rounded_metrics(), "roc_auc": rounded("roc_auc")})
-    return figures.select(*keys, *CELLS, *METRICS, "roc_auc")
+    figures = evaluate(scores, keys).withColumns(rounded_metrics())
+    return figures.select(*keys, *CELLS, *METRICS, rounded("roc_auc").alias("roc_auc"))
 
 
 def rank_models(cards: DataFrame, preference: Sequence[str] = KINDS) -> DataFrame:

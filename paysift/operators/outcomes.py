@@ -1,6 +1,6 @@
 """A request's true class, from verdicts that may come late, twice, or be overturned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.payments import is_labelled
@@ -39,3 +39,18 @@ def combine_outcomes(outcomes: DataFrame) -> DataFrame:
             "disputed",
         )
     )
+
+
+def outcome_delays(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per class and whole days from a request to its final verdict: how many, and the share so far.
+
+    A verdict dated before its request counts as immediate.
+    """
+    arrivals = requests.select("request_id", "received_at").dropDuplicates(["request_id"])
+    delay = F.expr("greatest(0L, timestampdiff(DAY, received_at, reported_at)) AS delay_days")
+    counts = arrivals.join(outcomes, "request_id").groupBy(LABEL, delay)
+    same_class = Window.partitionBy(LABEL)
+    so_far = F.sum("n_outcomes").over(same_class.orderBy("delay_days"))
+    return counts.agg(F.count("*").alias("n_outcomes")).withColumn(
+        "share_known", so_far / F.sum("n_outcomes").over(same_class)
+    )

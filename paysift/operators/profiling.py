@@ -31,11 +31,11 @@ from paysift.schema import COMPONENTS, FEATURES, INPUTS, LABEL
 
 TOP_FEATURES = 5
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-BINS_PER_UNIT = 2
+BIN_WIDTH = 0.5
 
 
 def column_profile(payments: DataFrame, columns: Sequence[str] = (*INPUTS, LABEL)) -> DataFrame:
-    """Per column: how many values are null, NaN, infinite and finite, and the finite ones' spread."""
+    """Per column: its null, NaN, infinite and finite values, and the spread of the finite ones."""
     profile = (
         payments.select(each_feature(columns))
         .withColumn("finite", F.when(all_finite("value"), F.col("value")))
@@ -114,7 +114,7 @@ def feature_quantiles(usable: DataFrame, percents: Sequence[int] = PERCENTS) ->
 def component_histograms(usable: DataFrame) -> DataFrame:
     """Per component and occupied bin of width 0.5, the rows of each class and their share of it."""
     # Spark's floor returns a 64-bit integer; beyond 2**52 every double is a bin edge anyway.
-    bin_start = f"if(abs(value) < {2**52}d, floor({BINS_PER_UNIT} * value) / {BINS_PER_UNIT}d, value)"
+    bin_start = f"if(abs(value) < {2**52}d, floor(value / {BIN_WIDTH}d) * {BIN_WIDTH}d, value)"
     bins = (
         usable.select(LABEL, each_feature(COMPONENTS))
         .groupBy("feature_no", F.expr(f"{bin_start} AS bin_start"))
@@ -194,14 +194,15 @@ def feature_correlations(usable: DataFrame) -> DataFrame:
     overall means (Chan, Golub and LeVeque, 1979), which avoids subtracting large sums of squares.
     """
     schema = (
-        "a bigint, b bigint, n bigint, mean_a double, mean_b double, aa double, ab double, bb double"
+        "a bigint, b bigint, n bigint, mean_a double, mean_b double,"
+        " aa double, ab double, bb double"
     )
     pair = "OVER (PARTITION BY a, b)"
     moments = (
         usable.select(*FEATURES)
         .mapInArrow(_co_moments, schema)
         # Measuring from the lowest mean first leaves a constant feature at exactly 0.
-        .withColumns({mean: F.expr(f"{mean} - min({mean}) {pair}") for mean in ("mean_a", "mean_b")})
+        .withColumns({m: F.expr(f"{m} - min({m}) {pair}") for m in ("mean_a", "mean_b")})
         .selectExpr(
             "*",
             f"mean_a - sum(n * mean_a) {pair} / sum(n) {pair} AS off_a",
@@ -211,8 +212,10 @@ def feature_correlations(usable: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(ab + n * off_a * off_b) AS together"),
-            F.expr("sqrt(sum(aa + n * off_a * off_a)) * sqrt(sum(bb + n * off_b * off_b)) AS apart"),
+            F.expr("sum(aa + n * off_a * off_a) AS squares_a"),
+            F.expr("sum(bb + n * off_b * off_b) AS squares_b"),
         )
+        .withColumn("apart", F.sqrt("squares_a") * F.sqrt("squares_b"))
     )
     pairs = usable.sparkSession.range(0, len(FEATURES) - 1, numPartitions=1).selectExpr(
         "id AS a", f"explode(sequence(id + 1, {len(FEATURES) - 1})) AS b"
@@ -257,9 +260,7 @@ def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _ranked_features(usable: DataFrame) -> DataFrame:
     """One row per feature, with its class means and its correlation with the label, ranked."""
-    correlation = (
-        f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
-    )
+    correlation = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
     statistics = (
         usable.select(LABEL, each_feature())
         .groupBy("feature_no")

@@ -1,8 +1,10 @@
 """Stratified splits and folds of exact sizes, without shuffling the payments.
 
 Every row gets a lottery ticket: a seeded hash of its id. Once the tickets at which each class's
-parts end are known, a row's part is a comparison with a few literals. The result depends on the ids
-and the seed alone, so it survives any reordering, repartitioning or retry.
+parts begin are known, a row's part is a comparison with a few literals. The result depends on the
+ids and the seed alone, so it survives any reordering, repartitioning or retry.
+
+Finding those tickets reads the ids and labels twice, so it pays to cache these two columns.
 """
 
 import math
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.payments import class_counts, fraud_rate_pct
-from paysift.runtime import cached, small_table
+from paysift.runtime import small_table
 from paysift.schema import CLASSES, FRAUD, LABEL, LEGITIMATE, SEED, ClassSizes
 
 TEST_SHARE = Fraction(1, 5)
@@ -128,22 +130,21 @@ def _deal(
     start. Tickets never tie, because xxHash64 is one-to-one on 64-bit integers.
     """
     ticket = f"xxhash64({seed}L, bigint(txn_id))"
-    slot = f"shiftright(ticket, {64 - SLOT_BITS})"
-    with cached(rows.selectExpr(LABEL, f"{ticket} AS ticket")) as tickets:
-        slotted = tickets.withColumn("slot", F.expr(slot))
-        histogram = slotted.groupBy("slot").agg(*class_counts()).toArrow().sort_by("slot")
-        counts = {
-            LEGITIMATE: histogram["n_legitimate"].to_numpy(),
-            FRAUD: histogram["n_fraud"].to_numpy(),
-        }
-        sizes = {label: int(counts[label].sum()) for label in CLASSES}
-        places = [
-            (label, *_locate(rank, histogram["slot"].to_numpy(), counts[label]))
-            for label, ranks in starts_for(sizes).items()
-            for rank in ranks
-            if rank < sizes[label]
-        ]
-        firsts = _tickets_at(slotted, places)
+    slot = f"shiftright({ticket}, {64 - SLOT_BITS})"
+    slotted = rows.selectExpr(LABEL, f"{ticket} AS ticket", f"{slot} AS slot")
+    histogram = slotted.groupBy("slot").agg(*class_counts()).toArrow().sort_by("slot")
+    counts = {
+        LEGITIMATE: histogram["n_legitimate"].to_numpy(),
+        FRAUD: histogram["n_fraud"].to_numpy(),
+    }
+    sizes = {label: int(counts[label].sum()) for label in CLASSES}
+    places = [
+        (label, *_locate(rank, histogram["slot"].to_numpy(), counts[label]))
+        for label, ranks in starts_for(sizes).items()
+        for rank in ranks
+        if rank < sizes[label]
+    ]
+    firsts = _tickets_at(slotted, places)
     passed = [f"int({LABEL} = {place[0]} AND {ticket} >= {firsts[place]}L)" for place in places]
     return F.expr(" + ".join(passed) or "0"), sizes
 

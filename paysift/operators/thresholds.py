@@ -28,12 +28,15 @@ from paysift.schema import LABEL
 LOWEST_PERCENT = 10
 HIGHEST_PERCENT = 89
 
+REVIEW_COST = 5.0
+"""A stand-in, in euros, for what it costs to look into one alert."""
+
 
 def grid_bin() -> Column:
-    """``bin``: the highest grid threshold, in hundredths, that flags the probability; 9 if none does.
+    """``bin``: the highest grid threshold, in hundredths, that flags the probability, or 9.
 
-    ``floor(100 * p)`` would be one too low at 0.29, 0.57 and 0.58, so the nearest hundredth is taken
-    and then compared.
+    ``floor(100 * p)`` would be one too low at 0.29, 0.57 and 0.58, so the nearest hundredth is
+    taken and then compared.
     """
     nearest = "rint(probability * 100)"
     reached = f"int({nearest}) - int(probability < {nearest} / 100)"
@@ -46,7 +49,7 @@ def score_histogram(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFr
 
 
 def sweep(histogram: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """From a score histogram: the four counts, precision, recall and F1 at each of the thresholds."""
+    """From a score histogram: the four counts, precision, recall and F1 at every threshold."""
     counts = _per_threshold(
         histogram,
         keys,
@@ -86,25 +89,42 @@ def respond_at_best_threshold(scores: DataFrame) -> DataFrame:
 
 
 def amounts_at_stake(scores: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per model and threshold, the euros of fraud caught and missed and of honest spending blocked.
-
-    Scores count only if their payment is known and has a finite amount that is not negative.
-    """
-    amounts = payments.where(all_finite("amount") & (F.col("amount") >= 0)).select("txn_id", "amount")
-    histogram = (
-        scores.join(amounts, "txn_id")
-        .groupBy("model_name", LABEL, grid_bin())
-        .agg(F.sum("amount").alias("amount"))
-    )
+    """Per model and threshold, the euros of fraud caught and missed and of spending blocked."""
     sums = {
         "caught_amount": f"if(flagged AND {LABEL} = 1, amount, 0d)",
         "missed_amount": f"if(NOT flagged AND {LABEL} = 1, amount, 0d)",
         "blocked_amount": f"if(flagged AND {LABEL} = 0, amount, 0d)",
     }
-    totals = _per_threshold(histogram, BY_MODEL, **sums)
+    totals = _per_threshold(_amount_histogram(scores, payments), BY_MODEL, **sums)
     return totals.withColumns({name: rounded_sum(name, 2) for name in sums})
 
 
+def cheapest_thresholds(
+    scores: DataFrame, payments: DataFrame, review_cost: float = REVIEW_COST
+) -> DataFrame:
+    """Each model's threshold with the lowest cost, the lowest on ties, and what it saves.
+
+    Every alert costs a review and every missed fraud its amount; without a model all are missed.
+    """
+    totals = _per_threshold(
+        _amount_histogram(scores, payments),
+        BY_MODEL,
+        n_alerts="if(flagged, n, 0)",
+        missed=f"if(NOT flagged AND {LABEL} = 1, amount, 0d)",
+        at_stake=f"if({LABEL} = 1, amount, 0d)",
+    )
+    cost = F.col("missed") + review_cost * F.col("n_alerts")
+    curve = totals.select(
+        "model_name",
+        "threshold",
+        "n_alerts",
+        rounded_sum("missed", 2).alias("missed_amount"),
+        rounded_sum(cost, 2).alias("total_cost"),
+        rounded_sum(F.col("at_stake") - cost, 2).alias("saving"),
+    )
+    return _first_per_group(curve, BY_MODEL, F.asc("total_cost"), F.asc("threshold"))
+
+
 def backtest(scores: DataFrame, payments: DataFrame) -> DataFrame:
     """Per model and day, the threshold that was best on all earlier days and how it did that day.
 
@@ -128,10 +148,21 @@ def backtest(scores: DataFrame, payments: DataFrame) -> DataFrame:
     return chosen.select(*keys, "threshold", "today.*")
 
 
+def _amount_histogram(scores: DataFrame, payments: DataFrame) -> DataFrame:
+    """Rows and euros per model, class and bin. Only known, finite amounts from 0 up count."""
+    priced = payments.where(all_finite("amount") & (F.col("amount") >= 0))
+    return (
+        scores.join(priced.select("txn_id", "amount"), "txn_id")
+        .groupBy("model_name", LABEL, grid_bin())
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    )
+
+
 def _per_threshold(histogram: DataFrame, keys: Sequence[str], **terms: str) -> DataFrame:
-    """Sum SQL terms over a histogram's bins at every threshold; a term can ask if it is ``flagged``."""
+    """Sum SQL terms over a histogram's bins at every threshold; they can ask for ``flagged``."""
+    grid = f"sequence({LOWEST_PERCENT}, {HIGHEST_PERCENT})"
     return (
-        histogram.selectExpr("*", f"explode(sequence({LOWEST_PERCENT}, {HIGHEST_PERCENT})) AS percent")
+        histogram.selectExpr("*", f"explode({grid}) AS percent")
         .selectExpr("*", "percent / 100d AS threshold", "bin >= percent AS flagged")
         .groupBy(*keys, "threshold")
         .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])

@@ -18,12 +18,12 @@ from paysift.models.training import FRAUD_WEIGHT, Examples, Logistic, examples_o
 from paysift.operators.metrics import CELLS, evaluate
 from paysift.operators.oversampling import minority_label, synthetic_rows
 from paysift.operators.prediction import predictions, routed_predictions
-from paysift.operators.scaling import Census
+from paysift.operators.scaling import SCALED_FEATURES, Census
 from paysift.operators.splitting import stratified_folds
 from paysift.plans.prepare import Holdout
 from paysift.plans.score import last_day, received_before
 from paysift.plans.train import fit_bundle, model_folder
-from paysift.runtime import in_parallel, materialize, small_table
+from paysift.runtime import cached, in_parallel, materialize, small_table
 from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 from paysift.sources.requests import valid_requests
 
@@ -70,9 +70,10 @@ def penalty_search(holdout: Holdout, penalties: Sequence[float] = PENALTIES) ->
         models = in_parallel(spark, lambda c: Logistic(c).fit(examples), penalties)
 
     scores = {f"p{at}": model.probability_column(FEATURES) for at, model in enumerate(models)}
+    mean_losses = [F.avg(log_loss(LABEL, f"1 - {LABEL}", score)) for score in scores]
     losses = [
         train.select([F.sum(model.loss_column(FEATURES, LABEL)) for model in models]),
-        test.withColumns(scores).select([F.avg(log_loss(LABEL, f"1 - {LABEL}", p)) for p in scores]),
+        test.withColumns(scores).select(mean_losses),
     ]
     train_losses, test_losses = in_parallel(spark, lambda figures: figures.first(), losses)
     sides = sum(holdout.train_sizes.values()), sum(holdout.test_sizes.values())
@@ -95,8 +96,10 @@ def out_of_fold_scores(
 
     Scaler and synthetic rows are made within each training side, so neither leaks the fold.
     """
-    rows = usable.withColumn("fold", stratified_folds(usable, folds, seed))
-    census = Census(rows, F.col("fold"))
+    with cached(usable.select("txn_id", LABEL, *SCALED_FEATURES)) as narrow:
+        dealt = stratified_folds(narrow, folds, seed)
+        census = Census(narrow, dealt)
+    rows = usable.withColumn("fold", dealt)
     others = {fold: set(census.parts) - {fold} for fold in census.parts}
     rare_labels = {minority_label(census.sizes(parts)) for parts in others.values()}
     rare = materialize(rows.where(F.col(LABEL).isin(*rare_labels)))

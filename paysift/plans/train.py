@@ -90,8 +90,10 @@ def train_and_select(
 
     report, best = class_report(cards).collect(), None
     for card in cards.collect():
-        bundle = _record_candidate(spark, fitted[names.index(card.model_name)], card, report, output)
-        best = bundle if card.is_best else best
+        candidate = fitted[names.index(card.model_name)]
+        recorded = _record_candidate(spark, candidate, card, report, output)
+        if card.is_best:
+            best = recorded
     if best is None:
         raise ValueError("no candidate caught a single fraud on the test side, so none was kept")
     save_bundle(spark, best, model_folder(output))

@@ -13,7 +13,7 @@ from paysift.operators.prediction import ensemble_size_curve
 from paysift.operators.splitting import stratified_split
 from paysift.plans.prepare import Holdout
 from paysift.plans.train import write_comparison
-from paysift.runtime import in_parallel, materialize, small_table
+from paysift.runtime import cached, in_parallel, materialize, small_table
 from paysift.schema import FEATURES, LABEL, SEED
 
 TREE_COUNTS = (10, 25, 50, 100)
@@ -48,9 +48,11 @@ def search_tree_settings(
     in F1 go to the lower log loss. Each kind's winner is stored as a bundle under ``best``.
     """
     spark = usable.sparkSession
-    train = usable.where(~stratified_split(usable, seed=seed).is_test)
-    validation = stratified_split(train, seed=seed + 1).is_test.alias("is_test")
-    holdout = Holdout.of_marked(train.select("txn_id", *FEATURES, LABEL, validation))
+    with cached(usable.select("txn_id", LABEL)) as ids:
+        is_train = ~stratified_split(ids, seed=seed).is_test
+        is_validation = stratified_split(ids.where(is_train), seed=seed + 1).is_test
+    train = usable.where(is_train).select("txn_id", *FEATURES, LABEL)
+    holdout = Holdout.of_marked(train.withColumn("is_test", is_validation))
     with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
         fitted = in_parallel(spark, lambda learner: learner.fit(examples), grid)
 

@@ -47,6 +47,11 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.bounded_auc(inputs.scores(spark, data_dir))
 
 
+def roc_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC with a 95% confidence interval, to tell real gaps from sampling noise."""
+    return curves.auc_intervals(inputs.scores(spark, data_dir))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the models by F1, mark the best and store the comparison as CSV."""
     return train.publish_leaderboard(inputs.scores(spark, data_dir), inputs.folder(spark, output))
@@ -85,6 +90,11 @@ def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.operating_points(inputs.scores(spark, data_dir))
 
 
+def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score against the true fraud rate, in ten bands of scores."""
+    return calibration.reliability_table(inputs.scores(spark, data_dir))
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monotone map from each model's scores to the fraud rates that they really stand for."""
     return calibration.isotonic_calibration(inputs.scores(spark, data_dir))
@@ -111,6 +121,12 @@ def amount_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.amounts_at_stake(inputs.scores(spark, data_dir), payments)
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's threshold with the lowest cost in missed fraud plus five euros per alert."""
+    payments = PAYMENTS.read(spark, data_dir)
+    return thresholds.cheapest_thresholds(inputs.scores(spark, data_dir), payments)
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model would have done if its threshold had been retuned daily on earlier days."""
     return thresholds.backtest(inputs.scores(spark, data_dir), PAYMENTS.read(spark, data_dir))

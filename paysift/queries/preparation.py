@@ -9,6 +9,7 @@ from paysift.operators.oversampling import APPROXIMATE_RECALL
 from paysift.operators.scaling import Scaler, scaling_quartiles
 from paysift.plans import prepare
 from paysift.queries import inputs
+from paysift.runtime import cached
 from paysift.schema import COMPONENTS, FEATURES, LABEL
 from paysift.sources.splits import SIDES, read_split
 from paysift.sources.tables import PAYMENTS
@@ -47,7 +48,9 @@ def robust_scale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split of the usable payments, with exact sizes for each class."""
     usable = inputs.usable(spark, data_dir)
-    return usable.select("txn_id", LABEL, splitting.stratified_split(usable).side)
+    with cached(usable.select("txn_id", LABEL)) as ids:
+        split = splitting.stratified_split(ids)
+    return usable.select("txn_id", LABEL, split.side)
 
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:

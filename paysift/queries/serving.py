@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.models.bundle import complete_bundles, latest_bundles
-from paysift.operators import drift, explanation, monitoring
-from paysift.operators.outcomes import latest_outcomes
-from paysift.plans import outcomes, score
+from paysift.models.bundle import latest_bundles
+from paysift.operators import drift, explanation, monitoring, outcomes
+from paysift.plans import score
+from paysift.plans.outcomes import merge_reports, read_outcomes
 from paysift.queries import inputs
 from paysift.schema import FEATURES
 from paysift.sources.requests import parse_requests, valid_requests
-from paysift.sources.tables import BUNDLES, REPORTS
+from paysift.sources.tables import BUNDLES, REPORTS, REQUESTS
 from paysift.streaming.replay import in_arrival_order
 
 
@@ -42,20 +42,26 @@ def merge_outcomes(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge the reports, batch by batch, into a table of each request's current true class."""
     output = inputs.folder(spark, output)
     for batch in in_arrival_order(REPORTS.read(spark, data_dir), "report_id"):
-        outcomes.merge_reports(batch, output)
-    return outcomes.read_outcomes(spark, output)
+        merge_reports(batch, output)
+    return read_outcomes(spark, output)
 
 
 def live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's daily precision and recall against the outcomes reported later."""
     valid = valid_requests(inputs.requests(spark, data_dir))
-    known = latest_outcomes(REPORTS.read(spark, data_dir))
+    known = outcomes.latest_outcomes(REPORTS.read(spark, data_dir))
     return monitoring.daily_performance(valid, known, inputs.live(spark, data_dir))
 
 
+def outcome_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days verdicts take for each class, and so how long until a day's recall is final."""
+    known = outcomes.latest_outcomes(REPORTS.read(spark, data_dir))
+    return outcomes.outcome_delays(REQUESTS.read(spark, data_dir), known)
+
+
 def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How flags and risk levels would move if another stored model replaced the live one."""
-    live, shadows = inputs.live(spark, data_dir), complete_bundles(BUNDLES.read(spark, data_dir))[1:]
+    live, *shadows = latest_bundles(BUNDLES.read(spark, data_dir))
     valid = valid_requests(inputs.requests(spark, data_dir))
     return monitoring.shadow_comparison(valid, live, shadows)
 

@@ -42,7 +42,7 @@ _PHRASES = {
 """What ``$name`` stands for in the statements."""
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """One self-contained statement that gives the result of the query of that name."""
     statements: dict[str, str] = {}
 

@@ -64,7 +64,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly per-row work, if it would leave most of them idle.
+    """Deal a scan out to all cores before costly per-row work, if it would leave most idle.
 
     That only happens with a few files of few row groups; a large table is never shuffled.
     """
@@ -81,6 +81,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
 
 
+def fits_broadcast(size: int, row_bytes: int) -> bool:
+    """Whether so many rows of that size may be sent to every executor."""
+    return size * row_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size: int | None = None, row_bytes: int = 600) -> DataFrame:
     """Mark one side of a join for broadcast if its ``size`` in rows is within the bound.
 
@@ -90,7 +95,7 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None, row_bytes: int
     if size is None:
         rows = materialize(rows)
         size = rows.count()
-    return rows.hint("broadcast" if size * row_bytes <= MAX_BROADCAST_BYTES else "merge")
+    return rows.hint("broadcast" if fits_broadcast(size, row_bytes) else "merge")
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
@@ -103,7 +108,7 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one fills the cores another leaves idle."""
+    """Submit independent Spark jobs side by side, so that no core waits for a single one."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]

@@ -21,8 +21,9 @@ REJECTED_SCHEMA = "file_name string, line_no bigint, line_text string, reason st
 _REQUIRED = "array({})".format(", ".join(f"'{external_name(name)}'" for name in EXPORT_COLUMNS))
 _IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 
-# One field and its comma. Matching stops at a quote that is never closed.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+),'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+# One field and its comma: quoted, with a quote that runs on to the end of the line, or bare.
+_FIELD = rf'(?s)({_OPENED}"[^,]*+|".*|[^,]*+),'
 _QUOTED = r'(?s)\A"(.*)"( *)\z'
 
 _SPLIT_LINE = f"""
@@ -46,8 +47,8 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """One row per non-blank data line, with its typed values or the ``reason`` to reject it.
 
     Columns are bound by exact name and others are ignored. Empty and ``NaN`` values become null.
-    ``txn_id`` is unique, at least ``first_id``, and follows from the file names and line numbers, so
-    a retry or rerun gives every line the same id.
+    ``txn_id`` is unique, at least ``first_id``, and follows from the file names and line numbers,
+    so a retry or rerun gives every line the same id.
     """
     files = materialize(_files(lines))
     n_files = files.count()
@@ -64,10 +65,10 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     END"""
     texts = f"transform(transform(places, at -> get(fields, at)), field -> {_unquoted('field')})"
     first_bad = "array_position(transform(numbers, x -> abs(x) < double('inf')), false)"
-    reason = f"""CASE
+    reason = rf"""CASE
         WHEN width = 0 THEN 'header:missing'
         WHEN NOT header_ok THEN 'header:bad_columns'
-        WHEN array_join(fields, ',') <> line_text THEN 'line:open_quote'
+        WHEN element_at(fields, -1) RLIKE r'\A{_OPENED}\z' THEN 'line:open_quote'
         WHEN size(fields) <> width THEN 'line:field_count'
         WHEN {first_bad} > 0 THEN element_at({_REQUIRED}, int({first_bad})) || ':not_number'
         WHEN numbers[{len(INPUTS)}] <> 0 AND numbers[{len(INPUTS)}] <> 1 THEN 'Class:not_binary'
@@ -108,4 +109,5 @@ def _files(lines: DataFrame) -> DataFrame:
 
 
 def _unquoted(field: str) -> str:
-    return f"""if(startswith({field}, '"'), regexp_replace({field}, r'{_QUOTED}', '$1$2'), {field})"""
+    inside = f"regexp_replace({field}, r'{_QUOTED}', '$1$2')"
+    return f"""if(startswith({field}, '"'), {inside}, {field})"""

@@ -1,9 +1,9 @@
 """Read and validate the JSON bodies of scoring requests, entirely in the JVM.
 
 A body is well-formed if it is one strict JSON object, though bare ``NaN``, ``Infinity`` and
-``-Infinity`` are tolerated. Only top-level keys count, case matters, the last of a repeated key wins
-and unknown keys are ignored. A request is valid if ``Time``, ``Amount`` and ``V1`` to ``V28`` are all
-finite numbers, bare or quoted, and the amount is not negative.
+``-Infinity`` are tolerated. Only top-level keys count, case matters, the last of a repeated key
+wins and unknown keys are ignored. A request is valid if ``Time``, ``Amount`` and ``V1`` to ``V28``
+are all finite numbers, bare or quoted, and the amount is not negative.
 """
 
 from collections.abc import Callable
@@ -68,8 +68,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``errors`` lists ``field:reason`` in field order. An input that cannot be read is null. Works on
     streams too, and keeps copies, so that callers can drop them once the rows have become narrow.
     """
-    # Each step is a one-row generator. The optimizer would copy a plain column into every filter and
-    # field access that uses it, and so parse the body again and again.
+    # Each step is a one-row generator. The optimizer would copy a plain column into every filter
+    # and field access that uses it, and so parse the body again and again.
     parsed = (
         requests.select("*", F.explode(F.array(_numbers(F.col("body")))).alias("numbers"))
         .selectExpr(*requests.columns, _VERDICT)

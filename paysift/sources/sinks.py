@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,7 +78,7 @@ class QuarantinedTable:
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
-    """A table, partitioned by day, that takes each ``key`` once however late or often it is offered.
+    """A table, partitioned by day, that takes each ``key`` once however late or often it comes.
 
     Copies of a row share its ``clock`` and so its day. An insert therefore only compares keys with
     the days that it touches, and a stream that writes here needs neither a watermark nor any state.
@@ -106,7 +106,7 @@ class InsertOnlyTable:
         """All rows, or those of some days without listing the files of the others."""
         if days is None:
             return read_or_empty(self.spark, self.path, self.schema)
-        wanted = {f"day={day}" for day in days}.intersection(files.list_names(self.spark, self.path))
+        wanted = {f"day={day}" for day in days} & set(files.list_names(self.spark, self.path))
         if not wanted:
             return small_table(self.spark, [], self.schema)
         folders = [f"{self.path}/{name}" for name in sorted(wanted)]
@@ -137,7 +137,9 @@ class MergedTable:
         self._note_swap(pending=False)
         replace_table(self._balanced(rows), f"{self.folder}/rows", self.partition)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that the updates touch by ``combine(their rows, updates)``."""
         touched = [row[0] for row in updates.select(self.partition).distinct().collect()]
         if not touched:

@@ -1,5 +1,7 @@
 """Running statistics in Spark's own streaming state, which stays small however many rows arrive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from paysift.operators.thresholds import best_of_sweep, score_histogram, sweep
 from paysift.sources.sinks import read_or_empty
 from paysift.streaming.runner import start_stream
 
+STATE_PARTITIONS = 2
+
 
 @dataclass(frozen=True)
 class ClassProfileStream:
@@ -25,10 +29,11 @@ class ClassProfileStream:
         """Start or resume; the stored profile is replaced after every batch."""
 
         def write(profile: DataFrame, _: int) -> None:
-            profile.repartition(1).write.parquet(f"{self.output}/profile", mode="overwrite")
+            profile.coalesce(1).write.parquet(f"{self.output}/profile", mode="overwrite")
 
         profile = class_profile(usable_payments(payments))
-        return start_stream(profile, write, self.output, self.interval, output_mode="complete")
+        with _small_state(payments.sparkSession):
+            return start_stream(profile, write, self.output, self.interval, "complete")
 
     def read(self) -> DataFrame:
         """The stored profile."""
@@ -61,7 +66,8 @@ class BestThresholdStream:
             best.coalesce(1).write.parquet(f"{self.output}/thresholds", mode="overwrite")
 
         histogram = score_histogram(scores.where(is_scored()))
-        return start_stream(histogram, write, self.output, self.interval, output_mode="complete")
+        with _small_state(scores.sparkSession):
+            return start_stream(histogram, write, self.output, self.interval, "complete")
 
     def read(self) -> DataFrame:
         """The stored threshold and metrics of every model seen."""
@@ -70,3 +76,18 @@ class BestThresholdStream:
             " precision double, recall double, f1 double"
         )
         return read_or_empty(self.spark, f"{self.output}/thresholds", schema)
+
+
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the shuffle partitions that it starts with and commits each in every batch.
+
+    The rows are aggregated where they are read, so the few that remain need only a few partitions.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -50,7 +50,7 @@ def empty_dir(spark, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Shrink the size limits, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr("paysift.operators.ranking.ROWS_PER_RANGE", 20)
-    monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_CELL", 12)
+    monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_CELL", 8)
     monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_BLOCK", 16)
     monkeypatch.setattr("paysift.runtime.MAX_BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

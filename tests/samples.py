@@ -220,13 +220,14 @@ ODD_LINES = [
 
 def odd_exports() -> list[dict]:
     header = ",".join(HEADER)
+    misspelt = header.replace("V2,", "v2,").replace(",Class", ", Class")
     plain = [csv_line(at, label=int(at % 4 == 0)) for at in range(12)]
     return [
         *export("plain.csv", [header, *plain, "", "   ", plain[0]]),
         *export("quoted.csv", [",".join(f'"{name}"' for name in HEADER), *plain[:2]]),
         *export("dir/noted [1].csv", [",".join(NOTED), *[line for line, _ in ODD_LINES]]),
         *export("header_only.csv", [header]),
-        *export("lacking.csv", [header.replace("V2,", "v2,").replace(",Class", ", Class"), plain[0]]),
+        *export("lacking.csv", [misspelt, plain[0]]),
         *export("doubled.csv", [header + ",V1", plain[0] + ",1"]),
         *export("headless.csv", plain[:2], first_line=2),
         *export("blank_header.csv", [" ", plain[0]]),
@@ -240,7 +241,7 @@ def linear_classifier(intercept: float = -2.0) -> dict:
 
 
 def tree_classifier(kind: str) -> dict:
-    """Lopsided random trees, one of them a bare leaf, with gaps in their numbers and in no order."""
+    """Lopsided random trees, one of them a bare leaf, numbered with gaps and in no order."""
     generator = np.random.default_rng(len(kind))
     nodes = []
 
@@ -262,7 +263,9 @@ def tree_classifier(kind: str) -> dict:
     return {"kind": kind, "intercept": None if kind == "random_forest" else -0.3, "nodes": nodes}
 
 
-def bundle(name: str, day: int, classifier: dict | None, threshold: float | None, **changes) -> dict:
+def bundle(
+    name: str, day: int, classifier: dict | None, threshold: float | None, **changes
+) -> dict:
     tuned = {"f1": 0.8, "precision": 0.9, "recall": 0.7} if threshold else None
     metrics = {"f1": 0.6, "precision": 0.7, "recall": 0.5, "roc_auc": 0.9}
     return {

@@ -23,7 +23,7 @@ from paysift.sources import files
 from paysift.sources.requests import valid_requests
 from paysift.sources.tables import BUNDLES, PAYMENTS, REQUESTS
 from tests import brute_force, samples
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of
 
 COMPLETE = samples.odd_bundles()[:3]
 
@@ -161,6 +161,20 @@ def test_importance_matches_permutations_of_the_whole_table(spark, bundle, monke
         assert result[feature].shuffled_auc == pytest.approx(expected, abs=0.02)
 
 
+@pytest.mark.parametrize("label", [LABEL, f"1 - {LABEL}"])
+def test_importance_is_the_same_when_the_rare_class_is_too_large_to_broadcast(
+    spark, odd_dir, usable, label, monkeypatch
+):
+    monkeypatch.setattr("paysift.operators.explanation.ROWS_PER_BLOCK", 15)
+    live = live_bundle(BUNDLES.read(spark, odd_dir))
+    rows = usable.selectExpr(f"* EXCEPT ({LABEL})", f"{label} AS {LABEL}")
+    by_broadcast = permutation_importance(rows, live).toArrow()
+
+    monkeypatch.setattr("paysift.runtime.MAX_BROADCAST_BYTES", 0)
+
+    assert_same_table(permutation_importance(rows.repartition(3), live), by_broadcast)
+
+
 def test_importance_is_undefined_without_both_classes(spark, odd_dir, usable):
     live = live_bundle(BUNDLES.read(spark, odd_dir))
 

@@ -21,7 +21,9 @@ def ten_scores(spark):
 
 
 def test_the_scorecard_of_ten_rows(ten_scores):
-    assert rows_of(metrics.scorecard(ten_scores)) == [("m", 2, 1, 2, 5, 0.6667, 0.5, 0.5714, 0.8125)]
+    card = metrics.scorecard(ten_scores)
+
+    assert rows_of(card) == [("m", 2, 1, 2, 5, 0.6667, 0.5, 0.5714, 0.8125)]
 
 
 def test_the_class_report_of_ten_rows(ten_scores):

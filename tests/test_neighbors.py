@@ -33,7 +33,10 @@ def search(spark, points: pd.DataFrame, recall: float = 1.0) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_the_search_by_cells_is_exact(spark, cloud, as_if_large):
+@pytest.mark.parametrize("by_cells", [False, True])
+def test_the_search_is_exact(spark, cloud, by_cells, request):
+    if by_cells:
+        request.getfixturevalue("as_if_large")
     points = pd.DataFrame(CLOUDS[cloud]).rename(index=lambda at: at * 37 % 151 - 70).sort_index()
 
     found = search(spark, points)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from paysift.plans.outcomes import merge_reports, read_outcomes
 from paysift.queries import inputs
-from paysift.queries.sql import reference_sql
+from paysift.queries.sql import duckdb_sql
 from paysift.sources import sinks
 from paysift.sources.tables import EXPORT_LINES, PAYMENTS, REPORTS, REQUESTS, SCORES
 from paysift.streaming import ingest, runner, scoring, statistics
@@ -70,16 +70,17 @@ def test_a_stream_neither_loses_nor_repeats_rows(
     feeds = [shuffled_deliveries(spark, table) for table in tables]
     replay_with_failures(partial(job.start, **options), *feeds)
 
-    assert_same_table(job.read(), run_sql(reference_sql(name), odd_dir))
+    assert_same_table(job.read(), run_sql(duckdb_sql(name), odd_dir))
 
 
 def test_no_export_is_loaded_twice(spark, odd_dir, output, replay_with_failures):
     job = ingest.ExportStream(spark, output)
     lines = EXPORT_LINES.read(spark, odd_dir)
+    deliveries = [lines.where("file_name < 'p'"), lines.where("file_name >= 'p'")]
 
-    replay_with_failures(job.start, [lines.where("file_name < 'p'"), lines.where("file_name >= 'p'")])
+    replay_with_failures(job.start, deliveries)
 
-    assert_same_table(job.read(), run_sql(reference_sql("stream_read_transactions"), odd_dir))
+    assert_same_table(job.read(), run_sql(duckdb_sql("stream_read_transactions"), odd_dir))
     ids = rows_of(job.payments.accepted(), "txn_id")
     assert len(set(ids)) == len(ids)
 
@@ -113,7 +114,7 @@ def test_reports_can_be_merged_in_any_order_and_twice(spark, odd_dir, output):
     for batch in (second, first, second):
         merge_reports(batch, output)
 
-    assert_same_table(read_outcomes(spark, output), run_sql(reference_sql("merge_outcomes"), odd_dir))
+    assert_same_table(read_outcomes(spark, output), run_sql(duckdb_sql("merge_outcomes"), odd_dir))
 
 
 def test_a_merge_that_dies_halfway_through_its_swap_loses_nothing(spark, odd_dir, output):
@@ -129,7 +130,7 @@ def test_a_merge_that_dies_halfway_through_its_swap_loses_nothing(spark, odd_dir
         patch.setattr(sinks, "replace_partitions", losing_a_partition)
         merge_reports(second, output)
 
-    assert_same_table(read_outcomes(spark, output), run_sql(reference_sql("merge_outcomes"), odd_dir))
+    assert_same_table(read_outcomes(spark, output), run_sql(duckdb_sql("merge_outcomes"), odd_dir))
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):

@@ -32,7 +32,9 @@ def test_scratch_folders_are_fresh_and_shared(spark):
     assert first.startswith(runtime.shared_folder(spark))
 
 
-@pytest.mark.parametrize(("row_bytes", "join"), [(8, "BroadcastHashJoin"), (1 << 20, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("row_bytes", "join"), [(8, "BroadcastHashJoin"), (1 << 20, "SortMergeJoin")]
+)
 def test_only_a_side_of_checked_size_is_broadcast(spark, row_bytes, join):
     side = runtime.broadcast_if_small(spark.range(100), row_bytes=row_bytes)
 

@@ -17,7 +17,7 @@ from paysift.plans import train, tune
 from paysift.plans.prepare import prepare_features
 from paysift.plans.tree_search import search_tree_settings
 from paysift.queries import inputs, preparation, training
-from paysift.queries.sql import reference_sql
+from paysift.queries.sql import duckdb_sql
 from paysift.schema import FEATURES, LABEL
 from paysift.sources.splits import read_split
 from paysift.sources.tables import PAYMENTS
@@ -31,9 +31,9 @@ QUICK = (Logistic(), Forest(n_trees=8, max_depth=4), Boosting(n_trees=4, max_dep
 
 def optimum(train_rows: pd.DataFrame, test_rows: pd.DataFrame, **settings):
     """The exact logistic regression's terms, and its probabilities for the test rows."""
-    features = brute_force.scaled(train_rows, train_rows)
+    features, unseen = (brute_force.scaled(rows, train_rows) for rows in (train_rows, test_rows))
     terms = brute_force.fit_logistic(features, train_rows[LABEL], **settings)
-    return terms, brute_force.logistic_probabilities(terms, brute_force.scaled(test_rows, train_rows))
+    return terms, brute_force.logistic_probabilities(terms, unseen)
 
 
 def assert_figures(row, train_rows: pd.DataFrame, test_rows: pd.DataFrame):
@@ -62,7 +62,8 @@ def test_logistic_regression_reaches_the_unique_optimum(spark, folder, request,
     weights = result.loc[[*FEATURES, "intercept"], "weight"]
     np.testing.assert_allclose(weights, optimum(usable, usable)[0], atol=0.002)
     np.testing.assert_allclose(result["odds_ratio"], np.exp(result["weight"]))
-    assert load_bundle(spark, train.model_folder(output)).classifier.intercept == weights["intercept"]
+    stored = load_bundle(spark, train.model_folder(output))
+    assert stored.classifier.intercept == weights["intercept"]
 
 
 def test_training_needs_both_classes(spark, odd_dir, output):
@@ -82,9 +83,9 @@ def test_portable_trees_score_like_the_mllib_model(spark, odd_dir, learner, monk
     with examples_of(*inputs.scaled(spark, odd_dir)) as examples:
         portable = learner.fit(examples)
         scored = models[0].transform(examples.rows)
-        rows = scored.select(vector_to_array("features"), vector_to_array("probability")[1]).collect()
+        rows = scored.select(vector_to_array("features"), vector_to_array("probability")[1])
+        features, expected = zip(*rows.collect(), strict=True)
 
-    features, expected = zip(*rows, strict=True)
     np.testing.assert_allclose(portable.probabilities(np.array(features).T), expected, atol=1e-12)
 
 
@@ -208,14 +209,14 @@ def test_without_history_there_is_no_week_to_test(spark, empty_dir):
 
 def test_retraining_holds_out_the_last_seven_days(spark, odd_dir, output):
     valid, outcomes = (
-        run_sql(reference_sql(name), odd_dir).to_pandas()
+        run_sql(duckdb_sql(name), odd_dir).to_pandas()
         for name in ("valid_requests", "merge_outcomes")
     )
     judged = valid.merge(outcomes, on="request_id")
     last_day = max(row["received_at"] for row in samples.odd_requests()).date()
     recent = judged["received_on"] > last_day - timedelta(days=7)
 
-    live, retrained = training.retrain_with_outcomes(spark, odd_dir, output).orderBy("model").collect()
+    live, retrained = sorted(training.retrain_with_outcomes(spark, odd_dir, output).collect())
 
     assert_figures(retrained, pd.concat([USABLE, judged[~recent]]), judged[recent])
     assert live[:4] == ("live", 0, retrained.test_rows, retrained.test_frauds)

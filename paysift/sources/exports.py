@@ -5,41 +5,36 @@ line. Here each line meets the layout of its own file in a join, and is accepted
 A record is one line; fields are separated by commas and may stand in double quotes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numeric import DECIMAL_TEXT
+from paysift.functions.columns import computed_once
+from paysift.functions.numeric import parse_decimal
 from paysift.operators.ranking import block_offsets
 from paysift.runtime import broadcast_if_small, materialize
 from paysift.schema import INPUTS, LABEL, doubles, external_name
 
-EXPORT_COLUMNS = (*INPUTS, LABEL)
+REQUIRED_NAMES = [external_name(column) for column in (*INPUTS, LABEL)]
 
 ACCEPTED_SCHEMA = f"txn_id bigint, file_name string, {doubles(INPUTS)}, {LABEL} int"
 REJECTED_SCHEMA = "file_name string, line_no bigint, line_text string, reason string"
 
-_REQUIRED = "array({})".format(", ".join(f"'{external_name(name)}'" for name in EXPORT_COLUMNS))
 _IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
+_CLASS = f"numbers[{len(INPUTS)}]"
 
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 # One field and its comma: quoted, with a quote that runs on to the end of the line, or bare.
 _FIELD = rf'(?s)({_OPENED}"[^,]*+|".*|[^,]*+),'
-_QUOTED = r'(?s)\A"(.*)"( *)\z'
-
-_SPLIT_LINE = f"""
-    if(contains(line_text, '"'),
-       regexp_extract_all(line_text || ',', r'{_FIELD}', 1),
-       split(line_text, ','))
-"""
 
 
 def export_shapes(lines: DataFrame) -> DataFrame:
     """Per file: its non-blank data lines, its header's width and the required columns it lacks."""
-    return _files(lines).selectExpr(
+    missing = F.array_except(F.lit(REQUIRED_NAMES), "header")
+    return _files(lines).select(
         "file_name",
         "n_rows",
-        "size(header) AS n_columns",
-        f"array_join(array_except({_REQUIRED}, header), ',') AS missing_columns",
+        F.size("header").alias("n_columns"),
+        F.array_join(missing, ",").alias("missing_columns"),
     )
 
 
@@ -50,36 +45,13 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     ``txn_id`` is unique, at least ``first_id``, and follows from the file names and line numbers,
     so a retry or rerun gives every line the same id.
     """
-    files = materialize(_files(lines))
-    n_files = files.count()
-    layouts = block_offsets(files, "file_name", "n_ids", at_most=n_files).selectExpr(
-        "file_name",
-        f"{first_id}L + n_ids_before - first_line AS id_shift",
-        "size(header) AS width",
-        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
-        f"forall({_REQUIRED}, name -> size(filter(header, h -> h = name)) = 1) AS header_ok",
-    )
-    number = rf"""CASE
-        WHEN text RLIKE r'{DECIMAL_TEXT}' THEN double(text)
-        WHEN trim(text) NOT IN ('', 'NaN') THEN double('nan')
-    END"""
-    texts = f"transform(transform(places, at -> get(fields, at)), field -> {_unquoted('field')})"
-    first_bad = "array_position(transform(numbers, x -> abs(x) < double('inf')), false)"
-    reason = rf"""CASE
-        WHEN width = 0 THEN 'header:missing'
-        WHEN NOT header_ok THEN 'header:bad_columns'
-        WHEN element_at(fields, -1) RLIKE r'\A{_OPENED}\z' THEN 'line:open_quote'
-        WHEN size(fields) <> width THEN 'line:field_count'
-        WHEN {first_bad} > 0 THEN element_at({_REQUIRED}, int({first_bad})) || ':not_number'
-        WHEN numbers[{len(INPUTS)}] <> 0 AND numbers[{len(INPUTS)}] <> 1 THEN 'Class:not_binary'
-    END"""
-    # One-row generators keep the optimizer from repeating a step in each column that uses it.
+    texts = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
     return (
         lines.where(_IS_RECORD)
-        .join(broadcast_if_small(layouts, n_files), "file_name")
-        .selectExpr("*", f"explode(array({_SPLIT_LINE})) AS fields")
-        .selectExpr("*", f"explode(array(transform({texts}, text -> {number}))) AS numbers")
-        .selectExpr("*", f"explode(array({reason})) AS reason")
+        .join(_layouts(lines, first_id), "file_name")
+        .withColumn("fields", computed_once(_fields(F.col("line_text"))))
+        .withColumn("numbers", computed_once(F.transform(texts, _number)))
+        .withColumn("reason", computed_once(_reason()))
         .selectExpr(
             "id_shift + line_no AS txn_id",
             "file_name",
@@ -87,27 +59,74 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
             "line_text",
             "reason",
             *[f"numbers[{at}] AS {name}" for at, name in enumerate(INPUTS)],
-            f"if(reason IS NULL, int(numbers[{len(INPUTS)}]), NULL) AS {LABEL}",
+            f"if(reason IS NULL, int({_CLASS}), NULL) AS {LABEL}",
         )
     )
 
 
 def _files(lines: DataFrame) -> DataFrame:
     """One row per file, with its ``header`` names: none if line 1 is absent or blank."""
-    header = f"transform({_SPLIT_LINE}, name -> {_unquoted('name')})"
+    first = F.col("first_text")
+    header = F.when(F.trim(first) != "", F.transform(_fields(first), _unquoted))
     return (
         lines.groupBy("file_name")
         .agg(
             F.expr(f"count_if({_IS_RECORD}) AS n_rows"),
-            F.expr("min(line_no) AS first_line"),
+            F.expr("min(line_no) AS first_no"),
             F.expr("max(line_no) - min(line_no) + 1 AS n_ids"),
-            F.expr("get(collect_list(if(line_no = 1, line_text, NULL)), 0) AS line_text"),
+            F.expr("get(collect_list(if(line_no = 1, line_text, NULL)), 0) AS first_text"),
         )
-        .withColumn("header", F.expr(f"if(trim(line_text) <> '', {header}, array())"))
-        .drop("line_text")
+        .withColumn("header", header.otherwise(F.array()))
+        .drop("first_text")
     )
 
 
-def _unquoted(field: str) -> str:
-    inside = f"regexp_replace({field}, r'{_QUOTED}', '$1$2')"
-    return f"""if(startswith({field}, '"'), {inside}, {field})"""
+def _layouts(lines: DataFrame, first_id: int) -> DataFrame:
+    """Per file, where its required columns stand and where its block of ids begins."""
+    files = materialize(_files(lines))
+    n_files = files.count()
+
+    def place(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    def named_once(name: Column) -> Column:
+        return F.size(F.array_remove("header", name)) == F.size("header") - 1
+
+    layouts = block_offsets(files, "file_name", "n_ids", at_most=n_files).select(
+        "file_name",
+        F.expr(f"{first_id}L + n_ids_before - first_no AS id_shift"),
+        F.size("header").alias("width"),
+        F.transform(F.lit(REQUIRED_NAMES), place).alias("places"),
+        F.forall(F.lit(REQUIRED_NAMES), named_once).alias("header_ok"),
+    )
+    return broadcast_if_small(layouts, n_files)
+
+
+def _fields(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(field, r'(?s)\A"(.*)"( *)\z', "$1$2")
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _number(text: Column) -> Column:
+    """Null for a value that is left out, and not finite for one that is no number."""
+    return F.when(~F.trim(text).isin("", "NaN"), parse_decimal(text))
+
+
+def _reason() -> Column:
+    """The first thing that is wrong with a line, or null."""
+    finite = F.expr("transform(numbers, x -> abs(x) < double('inf'))")
+    first_bad = F.array_position(finite, False).cast("int")
+    bad_name = F.element_at(F.lit(REQUIRED_NAMES), first_bad)
+    return (
+        F.when(F.col("width") == 0, "header:missing")
+        .when(~F.col("header_ok"), "header:bad_columns")
+        .when(F.element_at("fields", -1).rlike(rf"\A{_OPENED}\z"), "line:open_quote")
+        .when(F.size("fields") != F.col("width"), "line:field_count")
+        .when(first_bad > 0, F.concat(bad_name, F.lit(":not_number")))
+        .when(F.expr(f"{_CLASS} <> 0 AND {_CLASS} <> 1"), "Class:not_binary")
+    )

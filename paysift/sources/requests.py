@@ -6,11 +6,10 @@ wins and unknown keys are ignored. A request is valid if ``Time``, ``Amount`` an
 are all finite numbers, bare or quoted, and the amount is not negative.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.functions.columns import computed_once, let
 from paysift.functions.numeric import parse_decimal
 from paysift.operators.features import with_hour
 from paysift.schema import COMPONENTS, external_name
@@ -33,6 +32,7 @@ _ERRORS = f"""
         WHEN x < 0 AND field = 'Amount' THEN field || ':negative'
     END))
 """
+# A one-row generator, so computed once. Valid requests skip the search for errors.
 _VERDICT = f"""
     inline(array(if(
         forall(numbers, x -> {_IS_FINITE}) AND numbers[{FIELDS.index("Amount")}] >= 0,
@@ -68,10 +68,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``errors`` lists ``field:reason`` in field order. An input that cannot be read is null. Works on
     streams too, and keeps copies, so that callers can drop them once the rows have become narrow.
     """
-    # Each step is a one-row generator. The optimizer would copy a plain column into every filter
-    # and field access that uses it, and so parse the body again and again.
     parsed = (
-        requests.select("*", F.explode(F.array(_numbers(F.col("body")))).alias("numbers"))
+        requests.withColumn("numbers", computed_once(_numbers(F.col("body"))))
         .selectExpr(*requests.columns, _VERDICT)
         .selectExpr(
             *requests.columns,
@@ -134,9 +132,4 @@ def _read_fields(body: Column, field_type: str, bare_non_numbers: bool) -> Colum
     def as_array(item: Column) -> Column:
         return F.when(item.isNotNull(), F.array(*[item[field] for field in FIELDS]))
 
-    return _once(_once(document, first_item), as_array)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return let(let(document, first_item), as_array)

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +77,18 @@ class QuarantinedTable:
         )
 
 
+class Extent(NamedTuple):
+    """The days and the range of keys that a batch covers; the keys are None if it is empty."""
+
+    days: list[date]
+    lowest: int | None
+    highest: int | None
+
+    def spans(self, key: str) -> Column:
+        """A filter by which scans skip the files whose keys all lie outside the batch's range."""
+        return F.col(key).between(self.lowest, self.highest)
+
+
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """A table, partitioned by day, that takes each ``key`` once however late or often it comes.
@@ -90,17 +103,16 @@ class InsertOnlyTable:
     key: str
     clock: str
 
-    def insert(self, rows: DataFrame) -> list[date]:
-        """Append the rows whose key is new, and return the days of all the rows offered."""
+    def insert(self, rows: DataFrame) -> Extent:
+        """Append the rows whose key is new, and return the extent of all the rows offered."""
         offered = rows.selectExpr(*_names(self.schema), f"date({self.clock}) AS day")
-        days, lowest, highest = offered.agg(
-            F.collect_set("day"), F.min(self.key), F.max(self.key)
-        ).first()
-        if days:
-            known = self.read(days).select(self.key).where(F.col(self.key).between(lowest, highest))
+        bounds = offered.agg(F.collect_set("day"), F.min(self.key), F.max(self.key))
+        extent = Extent(*bounds.first())
+        if extent.days:
+            known = self.read(extent.days).select(self.key).where(extent.spans(self.key))
             new = offered.distinct().join(known, self.key, "left_anti")
             new.write.parquet(self.path, mode="append", partitionBy="day")
-        return days
+        return extent
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the files of the others."""

@@ -16,14 +16,24 @@ from paysift.functions.payments import is_labelled
 from paysift.models.bundle import Bundle
 from paysift.operators.monitoring import with_responses
 from paysift.plans.score import REJECT_SCHEMA, RESPONSE_FIELDS, RESPONSE_SCHEMA
-from paysift.runtime import in_parallel
+from paysift.runtime import cached, in_parallel
 from paysift.sources.requests import parse_requests, reasons, valid_requests
-from paysift.sources.sinks import InsertOnlyTable, read_or_empty, replace_partitions
+from paysift.sources.sinks import InsertOnlyTable, MergedTable
 from paysift.sources.tables import REPORTS
 from paysift.streaming.runner import start_stream
 
 VERDICT_DAYS = 7
 
+# The hourly counts, each with the condition that it counts.
+_COUNTS = {
+    "n_requests": "true",
+    "n_rejected": "risk_level IS NULL",
+    "n_low": "risk_level = 'LOW'",
+    "n_medium": "risk_level = 'MEDIUM'",
+    "n_high": "risk_level = 'HIGH'",
+    "n_flagged": "is_fraud",
+}
+
 
 @dataclass(frozen=True)
 class ScoringStream:
@@ -76,33 +86,38 @@ class RiskWindowStream:
     output: str
     interval: str | None = None
 
+    @property
+    def hours(self) -> MergedTable:
+        """The counts, each row with the last batch that was added to it."""
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        schema = f"window_start timestamp_ntz, {counts}, batch_id bigint, year int"
+        return MergedTable(self.spark, f"{self.output}/hours", schema, partition="year")
+
     def start(self, requests: DataFrame, bundle: Bundle) -> StreamingQuery:
-        """Start or resume counting. A late request has the hours of its own day counted again."""
+        """Start or resume counting. A batch adds the requests that it was the first to bring."""
         seen = InsertOnlyTable(
             self.spark,
             f"{self.output}/requests",
-            "request_id bigint, event_time timestamp_ntz, risk_level string, is_fraud boolean",
+            "request_id bigint, received_at timestamp_ntz, sent_at timestamp_ntz,"
+            " risk_level string, is_fraud boolean, batch_id bigint",
             key="request_id",
-            clock="event_time",
+            clock="received_at",
         )
 
-        def write(batch: DataFrame, _: int) -> None:
-            days = seen.insert(batch)
-            hours = _hourly_counts(seen.read(days)).withColumn("day", F.to_date("window_start"))
-            replace_partitions(hours, f"{self.output}/hours", "day")
+        def write(batch: DataFrame, batch_id: int) -> None:
+            extent = seen.insert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            new = seen.read(extent.days).where(F.col("batch_id") == batch_id)
+            with cached(_hourly_counts(new)) as additions:
+                self.hours.merge(additions, _add_once)
 
-        answered = with_responses(parse_requests(requests), bundle).selectExpr(
-            "request_id", "coalesce(sent_at, received_at) AS event_time", "risk_level", "is_fraud"
+        answered = with_responses(parse_requests(requests), bundle).select(
+            "request_id", "received_at", "sent_at", "risk_level", "is_fraud"
         )
         return start_stream(answered, write, self.output, self.interval)
 
     def read(self) -> DataFrame:
         """The stored counts, one row per hour that holds a request."""
-        schema = (
-            "window_start timestamp_ntz, n_requests bigint, n_rejected bigint, n_low bigint,"
-            " n_medium bigint, n_high bigint, n_flagged bigint"
-        )
-        return read_or_empty(self.spark, f"{self.output}/hours", schema)
+        return self.hours.read().select("window_start", *_COUNTS)
 
 
 @dataclass(frozen=True)
@@ -138,11 +153,11 @@ class OutcomeJoinStream:
                 flags: batch.where("report_id IS NULL").select(flag_columns),
                 verdicts: batch.where("report_id IS NOT NULL").select(reports.columns),
             }
-            flag_days, verdict_days = in_parallel(spark, lambda log: log.insert(new[log]), new)
-            later = verdicts.read({day + offset for day in flag_days for offset in week})
-            earlier = flags.read({day - offset for day in verdict_days for offset in week})
-            found = _match(new[flags], later).unionByName(_match(earlier, new[verdicts]))
-            self.matches.insert(found)
+            of_flags, of_verdicts = in_parallel(spark, lambda log: log.insert(new[log]), new)
+            later = verdicts.read({day + offset for day in of_flags.days for offset in week})
+            earlier = flags.read({day - offset for day in of_verdicts.days for offset in week})
+            waiting = _match(new[flags].distinct(), later.where(of_flags.spans("request_id")))
+            self.matches.insert(waiting.unionByName(_match(earlier, new[verdicts].distinct())))
 
         flagged = with_responses(valid_requests(requests), bundle).select(flag_columns)
         both = flagged.unionByName(reports.where(is_labelled()), allowMissingColumns=True)
@@ -159,19 +174,23 @@ def _request_table(spark: SparkSession, path: str, schema: str) -> InsertOnlyTab
 
 
 def _hourly_counts(answered: DataFrame) -> DataFrame:
-    return answered.groupBy(F.window("event_time", "1 hour")["start"].alias("window_start")).agg(
-        F.expr("count(*) AS n_requests"),
-        F.expr("count_if(risk_level IS NULL) AS n_rejected"),
-        F.expr("count_if(risk_level = 'LOW') AS n_low"),
-        F.expr("count_if(risk_level = 'MEDIUM') AS n_medium"),
-        F.expr("count_if(risk_level = 'HIGH') AS n_high"),
-        F.expr("count_if(is_fraud) AS n_flagged"),
-    )
+    """A request without the caller's time counts in the hour of its arrival."""
+    hour = F.window(F.coalesce("sent_at", "received_at"), "1 hour")["start"]
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()]
+    hours = answered.groupBy(hour.alias("window_start"), "batch_id").agg(*counts)
+    return hours.withColumn("year", F.year("window_start"))
+
+
+def _add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Add a batch's counts to the stored hours, unless an earlier try at the batch already has."""
+    pending = additions.join(stored, ["window_start", "batch_id"], "left_anti")
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    hours = stored.unionByName(pending).groupBy("window_start", "year")
+    return hours.agg(*sums, F.max("batch_id").alias("batch_id"))
 
 
 def _match(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row per timely verdict; a request has only one flag, so nothing multiplies."""
     in_time = f"reported_at BETWEEN received_at AND received_at + INTERVAL {VERDICT_DAYS} DAYS"
     verdict = "if(is_fraud, if(class_label = 1, 'tp', 'fp'), if(class_label = 1, 'fn', 'tn'))"
-    # Without their copies flags are unique, so the join cannot multiply the reports.
-    matched = verdicts.join(flags.dropDuplicates(["request_id"]), "request_id")
-    return matched.where(in_time).withColumn("verdict", F.expr(verdict))
+    return verdicts.join(flags, "request_id").where(in_time).withColumn("verdict", F.expr(verdict))

@@ -43,12 +43,9 @@ class LinearClassifier:
 
     def probability_column(self, features: Sequence[str]) -> Column:
         """The fraud probability, given SQL for each feature."""
-        return F.expr(f"1d / (1d + exp(-({self._margin_sql(features)})))")
-
-    def loss_column(self, features: Sequence[str], label: str) -> Column:
-        """The unclipped log loss that training minimises, exact even for extreme log odds."""
-        against = F.expr(f"(1 - 2 * {label}) * ({self._margin_sql(features)})")
-        return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+        terms = [f"{double_sql(w)} * {x}" for w, x in zip(self.weights, features, strict=True)]
+        margin = " + ".join([double_sql(self.intercept), *terms])
+        return F.expr(f"1d / (1d + exp(-({margin})))")
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The fraud probability of each payment in the matrix."""
@@ -63,10 +60,6 @@ class LinearClassifier:
         """A JSON document for :func:`classifier_from_json`."""
         return {"kind": self.kind, "intercept": self.intercept, "weights": list(self.weights)}
 
-    def _margin_sql(self, features: Sequence[str]) -> str:
-        terms = [f"{double_sql(w)} * {x}" for w, x in zip(self.weights, features, strict=True)]
-        return " + ".join([double_sql(self.intercept), *terms])
-
     def _margins(self, features: np.ndarray) -> np.ndarray:
         # Term by term, as in the column: a matrix product may round equal payments differently.
         margins = np.full(features.shape[1], self.intercept)

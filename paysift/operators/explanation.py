@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paysift.functions.arrays import stack_columns
+from paysift.functions.arrays import stack_columns, stack_lists
+from paysift.functions.columns import computed_once
 from paysift.functions.payments import feature_name
 from paysift.models.bundle import Bundle
 from paysift.models.classifiers import Classifier
@@ -32,7 +33,7 @@ def explain_alerts(valid: DataFrame, bundle: Bundle) -> DataFrame:
 
     def without_each_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = stack_columns(batch.select(FEATURES).columns)
+            features = stack_lists(batch["features"]).T.copy()
             without = classifier.swapped_probabilities(features, np.zeros_like(features))
             yield pa.record_batch(
                 {
@@ -44,15 +45,14 @@ def explain_alerts(valid: DataFrame, bundle: Bundle) -> DataFrame:
                 }
             )
 
-    alerts = bundle.scaler.apply(valid.where(bundle.probability() >= bundle.threshold))
-    explained = (
-        alerts.select("request_id", *FEATURES)
-        .distinct()
-        .mapInArrow(
-            without_each_feature,
-            "request_id bigint, feature_no bigint, feature_value double, probability double,"
-            " probability_without double",
-        )
+    scored = valid.withColumn("probability", computed_once(bundle.probability()))
+    alerts = scored.where(F.col("probability") >= bundle.threshold).selectExpr(
+        "request_id", f"array({', '.join(bundle.scaler.features_sql())}) AS features"
+    )
+    explained = alerts.distinct().mapInArrow(
+        without_each_feature,
+        "request_id bigint, feature_no bigint, feature_value double, probability double,"
+        " probability_without double",
     )
     return explained.select(
         "request_id",

@@ -274,12 +274,12 @@ def _ranked_features(usable: DataFrame) -> DataFrame:
             ),
         )
     )
+    order = "round(correlation, 12) NULLS LAST, feature"  # Float noise must not break ties.
     return (
         _for_every(FEATURES, statistics)
         .selectExpr(
             "*",
-            "if(correlation IS NULL, NULL,"
-            " row_number() OVER (ORDER BY correlation NULLS LAST, feature)) AS position",
+            f"if(correlation IS NULL, NULL, row_number() OVER (ORDER BY {order})) AS position",
             "count(correlation) OVER () AS n_ranked",
         )
         .selectExpr(

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.decisions import exact_metrics, log_loss
@@ -65,23 +65,27 @@ def compare_imbalance_fixes(
 
 def penalty_search(holdout: Holdout, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Per ``c``: the minimised ``objective``, the length of the weights and the test log loss."""
-    spark, train, test = holdout.train.sparkSession, holdout.scaled_train, holdout.scaled_test
-    with examples_of(train, holdout.train_sizes) as examples:
-        models = in_parallel(spark, lambda c: Logistic(c).fit(examples), penalties)
-
-    scores = {f"p{at}": model.probability_column(FEATURES) for at, model in enumerate(models)}
-    mean_losses = [F.avg(log_loss(LABEL, f"1 - {LABEL}", score)) for score in scores]
-    losses = [
-        train.select([F.sum(model.loss_column(FEATURES, LABEL)) for model in models]),
-        test.withColumns(scores).select(mean_losses),
-    ]
-    train_losses, test_losses = in_parallel(spark, lambda figures: figures.first(), losses)
+    spark = holdout.train.sparkSession
+    with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
+        bundles = in_parallel(
+            spark, lambda c: fit_bundle(Logistic(c), examples, holdout.scaler), penalties
+        )
+
+    def per_model(rows: DataFrame, figure: Column) -> dict[int, float]:
+        repeated = rows.selectExpr("*", f"explode(sequence(0, {len(bundles) - 1})) AS model")
+        scored = routed_predictions(repeated, "model", dict(enumerate(bundles)))
+        return dict(scored.groupBy("model").agg(figure).collect())
+
+    # The unclipped loss that training minimises, in a form that is exact for extreme log odds.
+    own_loss = f"greatest((1 - 2 * {LABEL}) * log_odds, 0d) + log1p(exp(-abs(log_odds)))"
+    train_losses = per_model(holdout.train, F.expr(f"sum({own_loss})"))
+    test_losses = per_model(holdout.test, F.avg(log_loss(LABEL, f"1 - {LABEL}")))
     sides = sum(holdout.train_sizes.values()), sum(holdout.test_sizes.values())
-    norms = [math.hypot(*model.weights) for model in models]
+    norms = [math.hypot(*bundle.classifier.weights) for bundle in bundles]
     return small_table(
         spark,
         [
-            (c, *sides, c * train_losses[at] + norms[at] ** 2 / 2, norms[at], test_losses[at])
+            (c, *sides, c * train_losses[at] + norms[at] ** 2 / 2, norms[at], test_losses.get(at))
             for at, c in enumerate(penalties)
         ],
         "c double, train_rows bigint, test_rows bigint, objective double, weight_norm double,"
@@ -155,14 +159,14 @@ def retrain_with_outcomes(
     The requests of the last seven days are the test side. The new bundle is stored untuned.
     """
     is_test = ~received_before(last_day(requests) - timedelta(days=TEST_DAYS - 1))
-    judged = (
+    labelled = (
         valid_requests(requests)
         .select("request_id", *FEATURES, is_test.alias("is_test"))
         .dropDuplicates(["request_id"])
         .join(outcomes.select("request_id", LABEL), "request_id")
     )
     history = usable.selectExpr(*FEATURES, LABEL, "false AS is_test")
-    holdout = Holdout.of_marked(history.unionByName(judged.drop("request_id")))
+    holdout = Holdout.of_marked(history.unionByName(labelled.drop("request_id")))
     with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
         retrained = fit_bundle(Logistic(), examples, holdout.scaler)
     save_bundle(usable.sparkSession, retrained, model_folder(output))

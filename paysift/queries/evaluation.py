@@ -1,4 +1,4 @@
-"""Judging models by the scores that they gave to held-out payments."""
+"""Evaluating models by the scores that they gave to held-out payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -23,7 +23,8 @@ def read_transactions(spark: SparkSession, data_dir: str, output: str | None = N
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's JSON body as typed columns, with null for whatever cannot be read."""
     parsed = parse_requests(inputs.requests(spark, data_dir))
-    return parsed.selectExpr("request_id", "well_formed", *REQUEST_COLUMNS).distinct()
+    typed = parsed.selectExpr("request_id", "well_formed", *REQUEST_COLUMNS)
+    return typed.dropDuplicates(["request_id"])
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

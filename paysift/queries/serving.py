@@ -17,7 +17,7 @@ def preprocess_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's features as the live model sees them, in training order."""
     valid = valid_requests(inputs.requests(spark, data_dir))
     scaled = inputs.live(spark, data_dir).scaler.apply(valid)
-    return scaled.selectExpr("request_id", *FEATURES).distinct()
+    return scaled.selectExpr("request_id", *FEATURES).dropDuplicates(["request_id"])
 
 
 def score_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -25,6 +25,12 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(session_on("yarn", {}))
 
 
+def test_a_local_session_gets_one_folder_of_its_own():
+    session = session_on("local[2]", {})
+
+    assert runtime.shared_folder(session) == runtime.shared_folder(session)
+
+
 def test_scratch_folders_are_fresh_and_shared(spark):
     first, second = (runtime.scratch_folder(spark, "test") for _ in range(2))
 

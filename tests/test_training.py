@@ -212,13 +212,13 @@ def test_retraining_holds_out_the_last_seven_days(spark, odd_dir, output):
         run_sql(duckdb_sql(name), odd_dir).to_pandas()
         for name in ("valid_requests", "merge_outcomes")
     )
-    judged = valid.merge(outcomes, on="request_id")
+    known = valid.merge(outcomes, on="request_id")
     last_day = max(row["received_at"] for row in samples.odd_requests()).date()
-    recent = judged["received_on"] > last_day - timedelta(days=7)
+    recent = known["received_on"] > last_day - timedelta(days=7)
 
     live, retrained = sorted(training.retrain_with_outcomes(spark, odd_dir, output).collect())
 
-    assert_figures(retrained, pd.concat([USABLE, judged[~recent]]), judged[recent])
+    assert_figures(retrained, pd.concat([USABLE, known[~recent]]), known[recent])
     assert live[:4] == ("live", 0, retrained.test_rows, retrained.test_frauds)
     assert "best_threshold" not in load_bundle(spark, train.model_folder(output)).meta
 

@@ -46,7 +46,7 @@ def train_on_all(usable: DataFrame, learner: Learner, output: str) -> Bundle:
 
 def train_and_predict(holdout: Holdout, learner: Learner, output: str) -> DataFrame:
     """Fit one learner on the train side, store the bundle and score the test side with it."""
-    with examples_of(holdout.scaled_train, holdout.train_sizes) as examples:
+    with examples_of(holdout.scaled_train, holdout.train_sizes, by_id=True) as examples:
         bundle = fit_bundle(learner, examples, holdout.scaler)
     save_bundle(holdout.train.sparkSession, bundle, model_folder(output))
     scored = holdout.test.select("txn_id", LABEL, bundle.probability())

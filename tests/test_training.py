@@ -22,7 +22,7 @@ from paysift.schema import FEATURES, LABEL
 from paysift.sources.splits import read_split
 from paysift.sources.tables import PAYMENTS
 from tests import brute_force, samples
-from tests.compare import rows_of, run_sql
+from tests.compare import plan_of, rows_of, run_sql
 
 USABLE = brute_force.usable(samples.odd_payments())
 HELD_OUT = USABLE.index.isin([row["txn_id"] for row in samples.odd_scores()])
@@ -66,6 +66,13 @@ def test_logistic_regression_reaches_the_unique_optimum(spark, folder, request,
     assert stored.classifier.intercept == weights["intercept"]
 
 
+def test_a_large_training_set_is_not_shuffled(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("paysift.runtime.MAX_ROWS_PER_TASK", 10)
+
+    with examples_of(*inputs.scaled(spark, odd_dir)) as examples:
+        assert "Exchange" not in plan_of(examples.rows)
+
+
 def test_training_needs_both_classes(spark, odd_dir, output):
     with pytest.raises(ValueError, match="both classes"):
         train.train_on_all(inputs.usable(spark, odd_dir).where(f"{LABEL} = 0"), Logistic(), output)

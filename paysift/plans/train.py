@@ -46,7 +46,7 @@ def train_on_all(usable: DataFrame, learner: Learner, output: str) -> Bundle:
 
 def train_and_predict(holdout: Holdout, learner: Learner, output: str) -> DataFrame:
     """Fit one learner on the train side, store the bundle and score the test side with it."""
-    with examples_of(holdout.scaled_train, holdout.train_sizes, by_id=True) as examples:
+    with examples_of(holdout.scaled_train, holdout.train_sizes, fixed_layout=True) as examples:
         bundle = fit_bundle(learner, examples, holdout.scaler)
     save_bundle(holdout.train.sparkSession, bundle, model_folder(output))
     scored = holdout.test.select("txn_id", LABEL, bundle.probability())
@@ -67,7 +67,7 @@ def train_and_select(
         raise ValueError(f"candidates must be of different kinds, but are {names}")
     scaler, train = load_scaler(spark, prepared), read_split(spark, prepared, "train")
     sizes = class_sizes(train)
-    with examples_of(train, sizes) as examples:
+    with examples_of(train, sizes, fixed_layout=True) as examples:
         fitted = in_parallel(spark, lambda each: fit_bundle(each, examples, scaler), candidates)
 
     for_scaled_rows = [replace(bundle, scaler=Scaler()) for bundle in fitted]

@@ -53,7 +53,7 @@ def search_tree_settings(
         is_validation = stratified_split(ids.where(is_train), seed=seed + 1).is_test
     train = usable.where(is_train).select("txn_id", *FEATURES, LABEL)
     holdout = Holdout.of_marked(train.withColumn("is_test", is_validation))
-    with examples_of(holdout.scaled_train, holdout.train_sizes, by_id=True) as examples:
+    with examples_of(holdout.scaled_train, holdout.train_sizes, fixed_layout=True) as examples:
         fitted = in_parallel(spark, lambda learner: learner.fit(examples), grid)
 
     bundles = [Bundle.untuned(str(at), trees, holdout.scaler) for at, trees in enumerate(fitted)]

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from paysift.models import training as learners
 from paysift.models.bundle import load_bundle
 from paysift.models.training import CANDIDATES, Boosting, Forest, Logistic, examples_of
+from paysift.operators.features import with_hour
 from paysift.plans import train, tune
 from paysift.plans.prepare import prepare_features
 from paysift.plans.tree_search import search_tree_settings
@@ -73,6 +74,23 @@ def test_a_large_training_set_is_not_shuffled(spark, odd_dir, monkeypatch):
         assert "Exchange" not in plan_of(examples.rows)
 
 
+def test_the_fixed_layout_ignores_storage_and_spreads_a_crowd_of_copies(spark, monkeypatch):
+    monkeypatch.setattr("paysift.runtime.MIN_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(learners, "COPIES_PER_LOT", 7)
+    payments = samples.clean_payments(390, 10) + [samples.payment(5_000)] * 800
+
+    def layout(records: list[dict], partitions: int) -> pd.DataFrame:
+        rows = with_hour(samples.as_frame(spark, PAYMENTS, records)).repartition(partitions)
+        with examples_of(rows, {0: 1_190, 1: 10}, fixed_layout=True) as examples:
+            return examples.rows.selectExpr("*", "spark_partition_id() AS task").toPandas()
+
+    first = layout(payments, 1)
+
+    assert first.equals(layout(payments[::-1], 5))
+    assert first[LABEL].value_counts().to_dict() == {0: 1_190, 1: 10}
+    assert first["task"].value_counts().max() < 450
+
+
 def test_training_needs_both_classes(spark, odd_dir, output):
     with pytest.raises(ValueError, match="both classes"):
         train.train_on_all(inputs.usable(spark, odd_dir).where(f"{LABEL} = 0"), Logistic(), output)

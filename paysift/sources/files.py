@@ -18,6 +18,12 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -32,6 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it is there, and return its full URI."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a fresh name under ``parent``; it is removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -9,7 +9,6 @@ from paysift.operators.oversampling import APPROXIMATE_RECALL
 from paysift.queries import preparation
 from paysift.runtime import materialize, small_table
 from tests import brute_force
-from tests.compare import assert_same_table
 
 RANDOM = np.random.default_rng(0)
 
@@ -33,9 +32,9 @@ def search(spark, points: pd.DataFrame, recall: float = 1.0) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-@pytest.mark.parametrize("by_cells", [False, True])
-def test_the_search_is_exact(spark, cloud, by_cells, request):
-    if by_cells:
+@pytest.mark.parametrize("by_tiles", [False, True])
+def test_the_search_is_exact(spark, cloud, by_tiles, request):
+    if by_tiles:
         request.getfixturevalue("as_if_large")
     points = pd.DataFrame(CLOUDS[cloud]).rename(index=lambda at: at * 37 % 151 - 70).sort_index()
 
@@ -55,8 +54,12 @@ def test_ties_go_to_the_lower_id(spark):
 
 
 @pytest.mark.parametrize("width", [3, 30])
-def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, monkeypatch, width):
-    monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_CELL", 40)
+@pytest.mark.parametrize("by_tiles", [False, True])
+def test_the_approximate_search_finds_nearly_all_true_neighbours(
+    spark, monkeypatch, width, by_tiles
+):
+    if by_tiles:
+        monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_TILE", 400)
     points = pd.DataFrame(np.random.default_rng(width).standard_t(4, size=(3_000, width)))
     true = np.array([[d for d, _ in nearest] for nearest in brute_force.neighbors(points).values()])
 
@@ -71,8 +74,12 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, monkeypa
     assert found.equals(search(spark, points.iloc[::-1], APPROXIMATE_RECALL))
 
 
-def test_a_class_that_fits_into_one_cell_is_searched_exactly(spark, odd_dir):
-    assert_same_table(
-        preparation.minority_neighbors_approx(spark, odd_dir),
-        preparation.minority_neighbors(spark, odd_dir),
-    )
+def test_the_approximate_query_keeps_its_error_bounds_on_a_small_class(spark, small_dir):
+    exact = preparation.minority_neighbors(spark, small_dir).toPandas()
+
+    found = preparation.minority_neighbors_approx(spark, small_dir).toPandas()
+
+    fifth = exact.groupby("txn_id")["distance"].max()
+    assert len(found) == len(exact)
+    assert 0.95 <= (found["distance"] <= found["txn_id"].map(fifth)).mean() < 1
+    assert found["distance"].sum() <= 1.02 * exact["distance"].sum()

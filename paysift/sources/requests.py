@@ -23,6 +23,12 @@ MALFORMED = "body:malformed"
 # Spellings of infinity that Spark's JSON reader accepts and a request may not use.
 _FOREIGN_INFINITIES = r"INF|\+Infinity"
 
+# The reader's limits on depth and length can be lifted, but for that on the length of a key. This
+# matches every string, and its two groups hold all of a value but only the start of a key.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING = rf'"({_CHARACTER}{{0,64}}+)(?:{_CHARACTER}*+(?="\s*+:)|({_CHARACTER}*+))"'
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
 _FIELD_NAMES = ", ".join(f"'{field}'" for field in FIELDS)
 _IS_FINITE = "abs(x) < double('inf')"
 _ERRORS = f"""
@@ -99,9 +105,8 @@ def _numbers(body: Column) -> Column:
     after one typed read; only the others are read again as text.
     """
     typed = _read_fields(body, "double", bare_non_numbers=False)
-    as_text = _read_fields(
-        F.regexp_replace(body, _FOREIGN_INFINITIES, "?"), "string", bare_non_numbers=True
-    )
+    readable = F.regexp_replace(F.regexp_replace(body, _STRING, '"$1$2"'), _FOREIGN_INFINITIES, "?")
+    as_text = let(readable, lambda text: _read_fields(text, "string", bare_non_numbers=True))
     return F.coalesce(typed, F.transform(as_text, parse_decimal))
 
 
@@ -121,6 +126,7 @@ def _read_fields(body: Column, field_type: str, bare_non_numbers: bool) -> Colum
             "columnNameOfCorruptRecord": "corrupt",
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": str(bare_non_numbers).lower(),
+            **_NO_LIMITS,
         },
     )
 

@@ -27,7 +27,9 @@ from paysift.operators.quantiles import (
     ranked_values,
     value_counts,
 )
-from paysift.schema import COMPONENTS, FEATURES, INPUTS, LABEL
+from paysift.operators.ranking import running_totals
+from paysift.runtime import fits_broadcast
+from paysift.schema import COMPONENTS, FEATURES, FRAUD, INPUTS, LABEL
 
 TOP_FEATURES = 5
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -137,9 +139,14 @@ def feature_separation(usable: DataFrame) -> DataFrame:
     """Each feature's exact AUC and Kolmogorov-Smirnov distance between the two classes.
 
     Both are decided at the values that some fraud has: the gap between the classes' distributions
-    peaks either just before or just at such a value.
+    peaks either just before or just at such a value. So each task only counts its rows at and
+    between the frauds' values, unless those are too many to send to every task.
     """
-    steps = cumulative_classes(usable.select(LABEL, each_feature()), ["feature_no"], "value")
+    frauds = usable.where(F.col(LABEL) == FRAUD).select(*FEATURES)
+    if fits_broadcast(frauds.count(), row_bytes=8 * len(FEATURES)):
+        steps = _steps_around(np.sort(stack_columns(frauds.toArrow().columns)), usable)
+    else:
+        steps = cumulative_classes(usable.select(LABEL, each_feature()), ["feature_no"], "value")
     shares = steps.where("n_fraud > 0 AND n_legitimate_total > 0").selectExpr(
         "feature_no",
         "n_fraud * (n_legitimate_before + n_legitimate / 2) AS wins",
@@ -290,6 +297,31 @@ def _ranked_features(usable: DataFrame) -> DataFrame:
     )
 
 
+def _steps_around(edges: np.ndarray, usable: DataFrame) -> DataFrame:
+    """``cumulative_classes`` of each feature, with the values between two of its edges as one."""
+    edges = np.column_stack([edges, np.full(len(edges), np.inf)])
+
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(edges), 2 * edges.shape[1], 2), np.int64)
+        for batch in batches:
+            labels = batch[LABEL].to_numpy()
+            for at, values in enumerate(stack_columns(batch.select(FEATURES).columns)):
+                edge = np.searchsorted(edges[at], values)
+                np.add.at(counts[at].ravel(), 4 * edge + 2 * (edges[at, edge] == values) + labels, 1)
+        features, slots = counts.any(axis=2).nonzero()
+        columns = [features.astype(np.int32), slots, *counts[features, slots].T]
+        yield pa.record_batch(columns, names=["feature_no", "slot", "n_legitimate", "n_fraud"])
+
+    classes = ["n_fraud", "n_legitimate"]
+    counted = (
+        usable.select(*FEATURES, LABEL)
+        .mapInArrow(count_slots, "feature_no int, slot bigint, n_legitimate bigint, n_fraud bigint")
+        .groupBy("feature_no", "slot")
+        .agg(*[F.sum(name).alias(name) for name in classes])
+    )
+    return running_totals(counted, ["feature_no"], "slot", classes, at_most=2 * edges.size)
+
+
 def _for_every(columns: Sequence[str], by_number: DataFrame) -> DataFrame:
     """Name the rows of a result with one row per ``feature_no``; absent features get nulls."""
     numbers = by_number.sparkSession.range(0, len(columns), numPartitions=1)

@@ -1,7 +1,7 @@
 """What a model's answers depend on, found by changing one feature at a time."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,9 @@ from paysift.models.bundle import Bundle
 from paysift.models.classifiers import Classifier
 from paysift.operators.metrics import evaluate
 from paysift.operators.oversampling import minority_label
+from paysift.operators.ranking import block_offsets
 from paysift.operators.splitting import class_sizes
-from paysift.runtime import fits_broadcast, small_table
+from paysift.runtime import fits_broadcast, materialize, small_table
 from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 
 PERMUTATIONS = 5
@@ -69,8 +70,7 @@ def permutation_importance(
 ) -> DataFrame:
     """Per feature, how far the model's exact AUC falls on average when its values are permuted.
 
-    The rows are dealt at random into blocks and values are permuted within each, so that a row may
-    get its value from any other and one shuffle serves all permutations. Each AUC spans all rows.
+    Every permutation and every AUC spans all rows, and one shuffle serves all permutations.
     """
     sizes = class_sizes(usable)
     if not all(sizes.values()):
@@ -79,15 +79,13 @@ def permutation_importance(
             [(feature, None, None, None) for feature in FEATURES],
             "feature string, base_auc double, shuffled_auc double, importance double",
         )
-    n_blocks = math.ceil(sum(sizes.values()) / ROWS_PER_BLOCK)
-    block = f"pmod(xxhash64({seed}L, 'block', txn_id), {n_blocks}) AS block"
-    scaled = bundle.scaler.apply(usable)
-    blocks = scaled.selectExpr(block, "txn_id", *FEATURES, LABEL).groupBy("block")
-    trials = _Trials(bundle.classifier, permutations, seed)
+    trials = _Trials(bundle.classifier, permutations)
+    blocks = _blocks_with_donors(bundle.scaler.apply(usable), sizes, permutations, seed)
     if fits_broadcast(min(sizes.values()), row_bytes=8 * trials.count):
         aucs = _aucs_against_rare_class(blocks, trials, sizes)
     else:
-        aucs = evaluate(_trial_scores(blocks, trials, CLASSES), ["trial"])
+        scores = [_trial_scores(blocks[label], trials, label) for label in CLASSES]
+        aucs = evaluate(scores[0].union(scores[1]), ["trial"])
     return (
         aucs.selectExpr("*", "max(if(trial = 0, roc_auc, NULL)) OVER () AS base_auc")
         .where("trial > 0")
@@ -99,61 +97,79 @@ def permutation_importance(
     )
 
 
+def _blocks_with_donors(
+    scaled: DataFrame, sizes: ClassSizes, permutations: int, seed: int
+) -> dict[int, GroupedData]:
+    """Per class, blocks of its rows (``turn`` 0) with the rows whose values they take (from 1).
+
+    The rows are numbered in a seeded random order, the rare class first. A permutation sends row
+    ``i`` to row ``(a * i + b) mod n``, with a random ``b`` and a random ``a`` that is prime to ``n``.
+    """
+    rare, total = minority_label(sizes), sum(sizes.values())
+    draw = f"struct({LABEL} != {rare}, xxhash64({seed}L, 'order', txn_id), txn_id) AS draw"
+    rows = scaled.selectExpr(draw, "1L AS place", *FEATURES)
+    numbered = block_offsets(rows, "draw", "place", at_most=total)
+    generator, receivers = np.random.default_rng(seed), ["place_before"]
+    while len(receivers) <= permutations:
+        a, b = generator.integers(total, size=2)
+        if math.gcd(a, total) == 1:
+            receivers.append(f"bigint((CAST(place_before AS decimal(19)) * {a} + {b}) % {total})")
+    dealt = materialize(numbered.select("place_before", *FEATURES)).selectExpr(
+        f"posexplode(array({', '.join(receivers)})) AS (turn, receiver)", *FEATURES
+    )
+    dealt = dealt.withColumn("block", F.expr(f"receiver DIV {ROWS_PER_BLOCK}"))
+    to_rare = F.col("receiver") < sizes[rare]
+    sides = {rare: dealt.where(to_rare), 1 - rare: dealt.where(~to_rare)}
+    return {label: side.groupBy("block") for label, side in sides.items()}
+
+
 @dataclass(frozen=True)
 class _Trials:
     """Trial 0 scores the rows as they are; then comes each feature in each permutation."""
 
     classifier: Classifier
     permutations: int
-    seed: int
 
     @property
     def count(self) -> int:
         return 1 + self.permutations * len(FEATURES)
 
-    def scores(self, block: pa.Table, label: int) -> np.ndarray:
-        """Per trial, the scores of a block's rows of one class; the same on every call."""
-        block = block.sort_by("txn_id")
-        generator = np.random.default_rng([self.seed, block["block"][0].as_py()])
-        donors = stack_columns(block.select(FEATURES).columns)
-        chosen = block[LABEL].to_numpy() == label
-        features = donors.compress(chosen, axis=1)
-        scores = [self.classifier.probabilities(features)]
-        for _ in range(self.permutations):
-            swaps = donors.take(generator.permutation(block.num_rows)[chosen], axis=1)
-            scores.append(self.classifier.swapped_probabilities(features, swaps))
-        return np.vstack(scores)
-
-
-def _trial_scores(blocks: GroupedData, trials: _Trials, labels: Sequence[int]) -> DataFrame:
-    """One row per trial and payment of the given classes."""
-
-    def one_class(block: pa.Table, label: int) -> pa.Table:
-        scores = trials.scores(block, label)
+    def scores(self, block: pa.Table) -> np.ndarray:
+        """Per trial, the scores of a block's rows."""
+        block = block.sort_by([("turn", "ascending"), ("receiver", "ascending")])
+        turns = np.hsplit(stack_columns(block.select(FEATURES).columns), 1 + self.permutations)
+        features, *donors = map(np.ascontiguousarray, turns)
+        swapped = [self.classifier.swapped_probabilities(features, swaps) for swaps in donors]
+        return np.vstack([self.classifier.probabilities(features), *swapped])
+
+
+def _trial_scores(blocks: GroupedData, trials: _Trials, label: int) -> DataFrame:
+    """One row per trial and payment of one class's blocks."""
+
+    def each_trial(block: pa.Table) -> pa.Table:
+        scores = trials.scores(block)
         trial = np.arange(trials.count).repeat(scores.shape[1])
         columns = [trial, np.full(scores.size, label), scores.ravel()]
         return pa.table(columns, names=["trial", LABEL, "probability"])
 
-    def all_classes(block: pa.Table) -> pa.Table:
-        return pa.concat_tables(one_class(block, label) for label in labels)
+    return blocks.applyInArrow(each_trial, f"trial bigint, {LABEL} bigint, probability double")
 
-    return blocks.applyInArrow(all_classes, f"trial bigint, {LABEL} bigint, probability double")
 
-
-def _aucs_against_rare_class(blocks: GroupedData, trials: _Trials, sizes: ClassSizes) -> DataFrame:
+def _aucs_against_rare_class(
+    blocks: dict[int, GroupedData], trials: _Trials, sizes: ClassSizes
+) -> DataFrame:
     """Send the rare class's scores to every block, so that the other class's are never shuffled."""
     rare = minority_label(sizes)
-    listed = _trial_scores(blocks, trials, [rare]).drop(LABEL).toArrow().sort_by("trial")
+    listed = _trial_scores(blocks[rare], trials, rare).drop(LABEL).toArrow().sort_by("trial")
     rare_scores = np.sort(listed["probability"].to_numpy().reshape(trials.count, -1))
 
     def rare_wins(block: pa.Table) -> pa.Table:
-        other_scores = np.sort(trials.scores(block, 1 - rare))
         wins = [
             (others.searchsorted(own, "left") + others.searchsorted(own, "right")).sum() / 2
-            for own, others in zip(rare_scores, other_scores, strict=True)
+            for own, others in zip(rare_scores, np.sort(trials.scores(block)), strict=True)
         ]
         return pa.table({"trial": np.arange(trials.count), "wins": wins})
 
     share = F.sum("wins") / float(math.prod(sizes.values()))
-    wins = blocks.applyInArrow(rare_wins, "trial bigint, wins double")
+    wins = blocks[1 - rare].applyInArrow(rare_wins, "trial bigint, wins double")
     return wins.groupBy("trial").agg((share if rare == FRAUD else 1 - share).alias("roc_auc"))

@@ -56,13 +56,13 @@ def block_offsets(
 ) -> DataFrame:
     """Give each row a block of ``size`` numbers, from ``<size>_before``, without gaps or overlaps.
 
-    The blocks depend on the keys and sizes alone, and no global sort is needed.
+    The blocks follow the order of the keys, however many rows there are.
     """
     if at_most <= ROWS_PER_RANGE:
         totals = _window_totals(rows, [], unique_key, [size])
     else:
-        ranged = rows.withColumn(RANGE, F.expr(f"pmod(xxhash64({unique_key}), {MAX_RANGES})"))
-        totals = _ranged_totals(ranged, [], unique_key, [size])
+        ranged = rows.repartitionByRange(unique_key).withColumn(RANGE, F.spark_partition_id())
+        totals = _ranged_totals(materialize(ranged), [], unique_key, [size])
     return totals.drop(f"{size}_total")
 
 

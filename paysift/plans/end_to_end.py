@@ -1,19 +1,19 @@
 """From raw CSV exports to answered requests, in five stages that hand over through stored files."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.models.bundle import Bundle, load_bundle
-from paysift.models.training import CANDIDATES, Learner
+from paysift.models.training import CANDIDATES
 from paysift.plans.ingest import load_exports, payments_table
 from paysift.plans.prepare import prepare_features
 from paysift.plans.score import RESPONSE_FIELDS, responses_table, score_requests
-from paysift.plans.train import model_folder, train_and_select
+from paysift.plans.train import Candidates, model_folder, train_and_select
 from paysift.plans.tune import tune_threshold
+from paysift.runtime import fingerprint
 from paysift.sources import files
 from paysift.sources.splits import read_split
 
@@ -26,7 +26,7 @@ class Workflow:
 
     spark: SparkSession
     output: str
-    candidates: Sequence[Learner] = CANDIDATES
+    candidates: Candidates = CANDIDATES
     recall: float = 1.0
 
     @property
@@ -64,7 +64,8 @@ class Workflow:
         """Run all stages and return the answers, with the name of the model that gave them.
 
         ``progress.json`` lists the finished stages. A run that was cut short is resumed after the
-        last of them unless ``resume`` is off; after a complete run, the next one starts afresh.
+        last of them if its lines and settings were the same, unless ``resume`` is off. After a
+        complete run, the next one starts afresh.
         """
         stages = {
             "load": lambda: self.load(lines),
@@ -74,15 +75,17 @@ class Workflow:
             "score": lambda: self.score(requests),
         }
         spark, progress = self.spark, f"{self.output}/progress.json"
-        finished = files.read_json(spark, progress) if files.exists(spark, progress) else []
-        if not resume or finished == list(stages):
-            finished = []
-            files.write_json(spark, progress, finished)
-        for name in list(stages)[len(finished) :]:
+        inputs = {"lines": fingerprint(lines), "settings": repr((self.candidates, self.recall))}
+        earlier = files.read_json(spark, progress) if files.exists(spark, progress) else {}
+        same_run = "inputs" in earlier and earlier["inputs"] == inputs
+        done = len(earlier["finished"]) % len(stages) if resume and same_run else 0
+        finished = list(stages)[:done]
+        files.write_json(spark, progress, {"inputs": inputs, "finished": finished})
+        for name in list(stages)[done:]:
             logger.info("stage %s under %s", name, self.output)
             stages[name]()
             finished.append(name)
-            files.write_json(spark, progress, finished)
+            files.write_json(spark, progress, {"inputs": inputs, "finished": finished})
 
         model_name = F.lit(self.bundle().meta["model_name"]).alias("model_name")
         responses = responses_table(spark, self.output).accepted()

@@ -6,7 +6,6 @@ The fits of one experiment are independent, and are submitted side by side.
 import math
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from paysift.functions.decisions import exact_metrics, log_loss
 from paysift.functions.payments import WEEK_SECONDS, elapsed_periods
 from paysift.models.bundle import Bundle, save_bundle
-from paysift.models.training import FRAUD_WEIGHT, Examples, Logistic, examples_of
+from paysift.models.training import EXAMPLE_BYTES, FRAUD_WEIGHT, Examples, Logistic, examples_of
 from paysift.operators.metrics import CELLS, evaluate
 from paysift.operators.oversampling import minority_label, synthetic_rows
 from paysift.operators.prediction import predictions, routed_predictions
@@ -23,7 +22,7 @@ from paysift.operators.splitting import stratified_folds
 from paysift.plans.prepare import Holdout
 from paysift.plans.score import last_day, received_before
 from paysift.plans.train import fit_bundle, model_folder
-from paysift.runtime import cached, in_parallel, materialize, small_table
+from paysift.runtime import cached, in_parallel, materialize, small_table, staged
 from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 from paysift.sources.requests import valid_requests
 
@@ -103,7 +102,7 @@ def out_of_fold_scores(
     with cached(usable.select("txn_id", LABEL, *SCALED_FEATURES)) as narrow:
         dealt = stratified_folds(narrow, folds, seed)
         census = Census(narrow, dealt)
-    rows = usable.withColumn("fold", dealt)
+    rows = staged(usable.select("txn_id", *FEATURES, LABEL, dealt.alias("fold")), "fold")
     others = {fold: set(census.parts) - {fold} for fold in census.parts}
     rare_labels = {minority_label(census.sizes(parts)) for parts in others.values()}
     rare = materialize(rows.where(F.col(LABEL).isin(*rare_labels)))
@@ -115,16 +114,20 @@ def out_of_fold_scores(
         with _balanced_examples(train, synthetic, sizes) as examples:
             return fit_bundle(Logistic(), examples, scaler)
 
-    bundles = dict(zip(others, in_parallel(usable.sparkSession, fit_without, others), strict=True))
+    cached_bytes = 2 * max(census.sizes().values()) * EXAMPLE_BYTES
+    fitted = in_parallel(usable.sparkSession, fit_without, others, cached_bytes)
+    bundles = dict(zip(others, fitted, strict=True))
     return routed_predictions(rows, "fold", bundles).select("txn_id", LABEL, "fold", "probability")
 
 
 def walk_forward(usable: DataFrame) -> DataFrame:
     """Per week, how a model trained on all earlier weeks does on it.
 
-    Weeks whose history lacks one of the classes are left out.
+    Weeks whose history lacks one of the classes are left out. The rows are stored once by week,
+    so a fit reads only the weeks before its own.
     """
-    rows = usable.withColumn("week", elapsed_periods(WEEK_SECONDS))
+    week_no = elapsed_periods(WEEK_SECONDS).alias("week")
+    rows = staged(usable.select(*FEATURES, LABEL, week_no), "week")
     census = Census(rows, F.col("week"))
     earlier = {week: census.parts[:at] for at, week in enumerate(census.parts)}
     weeks = [week for week in earlier if all(census.sizes(earlier[week]).values())]
@@ -134,7 +137,9 @@ def walk_forward(usable: DataFrame) -> DataFrame:
         with examples_of(scaler.apply(rows.where(F.col("week") < week)), sizes) as examples:
             return fit_bundle(Logistic(), examples, scaler)
 
-    bundles = dict(zip(weeks, in_parallel(usable.sparkSession, fit_before, weeks), strict=True))
+    cached_bytes = sum(census.sizes().values()) * EXAMPLE_BYTES
+    fitted = in_parallel(usable.sparkSession, fit_before, weeks, cached_bytes)
+    bundles = dict(zip(weeks, fitted, strict=True))
     trained_on = small_table(
         usable.sparkSession,
         [(week, sum(census.sizes(earlier[week]).values())) for week in weeks],
@@ -158,7 +163,7 @@ def retrain_with_outcomes(
 
     The requests of the last seven days are the test side. The new bundle is stored untuned.
     """
-    is_test = ~received_before(last_day(requests) - timedelta(days=TEST_DAYS - 1))
+    is_test = ~received_before(last_day(requests) + 1 - TEST_DAYS)
     labelled = (
         valid_requests(requests)
         .select("request_id", *FEATURES, is_test.alias("is_test"))

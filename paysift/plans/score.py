@@ -1,7 +1,5 @@
 """Answer a table of scoring requests, and keep stored answers current when the model changes."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +68,13 @@ def rescore(
     requests: DataFrame,
     bundle: Bundle,
     table: MergedTable,
-    through: date,
+    through: int,
     days: int = RESCORED_DAYS,
 ) -> None:
     """Answer the requests of the last days anew and merge the answers into the table by request.
 
-    Rows remember the merge that wrote them, so a repeat of it leaves them as they are.
+    ``through`` is a day's number, as from :func:`last_day`. Rows remember the merge that wrote
+    them, so a repeat of it leaves them as they are.
     """
     merge_id = F.lit(f"{bundle.name} at {bundle.threshold} through {through}")
 
@@ -94,20 +93,22 @@ def rescore(
         ]
         return both.select("request_id", "received_on", *merged)
 
-    end = through + timedelta(days=1)
-    recent = requests.where(received_before(end) & ~received_before(end - timedelta(days=days)))
+    recent = requests.where(received_before(through + 1) & ~received_before(through + 1 - days))
     with cached(_decisions(recent, bundle)) as updates:
         table.merge(updates, upsert)
 
 
-def last_day(requests: DataFrame) -> date:
-    """The day on which the latest request arrived, valid or not; any day if there is none."""
-    return requests.selectExpr("date(max(received_at))").first()[0] or date(1970, 1, 1)
+def last_day(requests: DataFrame) -> int:
+    """The day on which the latest request arrived, valid or not; any day if there is none.
+
+    Days are counted from 1970, because Python's dates end where Spark's do not.
+    """
+    return requests.selectExpr("unix_date(date(max(received_at)))").first()[0] or 0
 
 
-def received_before(day: date) -> Column:
+def received_before(day: int) -> Column:
     """Whether a request arrived before a day began, in a form that scans can skip files by."""
-    return F.expr(f"received_at < TIMESTAMP_NTZ '{day}'")
+    return F.expr(f"received_at < CAST(date_from_unix_date({day}) AS timestamp_ntz)")
 
 
 def _decisions(requests: DataFrame, bundle: Bundle) -> DataFrame:

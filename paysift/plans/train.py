@@ -2,10 +2,10 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.decisions import METRICS, default_flag
@@ -23,15 +23,21 @@ from paysift.sources.splits import read_split
 
 logger = logging.getLogger(__name__)
 
+Candidates = Mapping[str, Learner] | Sequence[Learner]
+"""Learners under any names, or a list of learners that go by the names of their kinds."""
+
 
 def model_folder(output: str) -> str:
     """Where a training job stores the bundle that it has settled on."""
     return f"{output}/model"
 
 
-def fit_bundle(learner: Learner, examples: Examples, scaler: Scaler) -> Bundle:
+def fit_bundle(
+    learner: Learner, examples: Examples, scaler: Scaler, name: str | None = None
+) -> Bundle:
     """Fit one learner and pack it, untuned, with the scaler of its examples and its settings."""
-    return Bundle.untuned(learner.name, learner.fit(examples), scaler, params=asdict(learner))
+    name = learner.name if name is None else name
+    return Bundle.untuned(name, learner.fit(examples), scaler, params=asdict(learner))
 
 
 def train_on_all(usable: DataFrame, learner: Learner, output: str) -> Bundle:
@@ -54,44 +60,52 @@ def train_and_predict(holdout: Holdout, learner: Learner, output: str) -> DataFr
 
 
 def train_and_select(
-    spark: SparkSession, prepared: str, output: str, candidates: Sequence[Learner] = CANDIDATES
+    spark: SparkSession, prepared: str, output: str, candidates: Candidates = CANDIDATES
 ) -> DataFrame:
     """Fit every candidate on the splits in ``prepared`` and compare them on the test side.
 
-    Each candidate's bundle and ``evaluation.json`` go under ``candidates``, the comparison to
-    ``comparison`` as CSV, and the bundle with the highest rounded F1 to ``model``; the earlier
-    candidate wins a tie. That bundle is untuned, whatever threshold its predecessor had.
+    Each training adds a folder under ``runs``, with every candidate's bundle and
+    ``evaluation.json``. The comparison goes to ``comparison`` as CSV, and the bundle with the highest
+    rounded F1 to ``model``; the earlier candidate wins a tie. That bundle is untuned, whatever
+    threshold its predecessor had.
     """
-    names = [learner.name for learner in candidates]
-    if len(set(names)) < len(names):
-        raise ValueError(f"candidates must be of different kinds, but are {names}")
+    learners = _by_name(candidates)
+    names = list(learners)
     scaler, train = load_scaler(spark, prepared), read_split(spark, prepared, "train")
     sizes = class_sizes(train)
     with examples_of(train, sizes, fixed_layout=True) as examples:
-        fitted = in_parallel(spark, lambda each: fit_bundle(each, examples, scaler), candidates)
+        fitted = in_parallel(
+            spark, lambda name: fit_bundle(learners[name], examples, scaler, name), names
+        )
+
+    def of_model(values: list[str]) -> Column:
+        return F.map_from_arrays(F.lit(names), F.lit(values))[F.col("model_name")]
 
     for_scaled_rows = [replace(bundle, scaler=Scaler()) for bundle in fitted]
     scores = predictions(read_split(spark, prepared, "test"), for_scaled_rows, [LABEL])
     cards = scorecard(scores.withColumnRenamed("bundle_name", "model_name"))
     cards = materialize(rank_models(cards, names))
-    params = F.lit([json.dumps(bundle.meta["params"]) for bundle in fitted])
     comparison = cards.orderBy("position").select(
         "model_name",
+        of_model([bundle.classifier.kind for bundle in fitted]).alias("kind"),
         F.lit(sum(sizes.values())).cast("bigint").alias("train_rows"),
         F.expr("tp + fp + fn + tn AS test_rows"),
         F.expr("tp + fn AS test_frauds"),
         *CELLS,
         *METRICS,
         "roc_auc",
+        "position",
         "is_best",
-        F.map_from_arrays(F.lit(names), params)[F.col("model_name")].alias("params"),
+        of_model([json.dumps(bundle.meta["params"]) for bundle in fitted]).alias("params"),
     )
     write_comparison(comparison, output)
 
+    earlier = [int(name) for name in files.list_names(spark, f"{output}/runs") if name.isdecimal()]
+    training_no = max(earlier, default=0) + 1
     report, best = class_report(cards).collect(), None
     for card in cards.collect():
         candidate = fitted[names.index(card.model_name)]
-        recorded = _record_candidate(spark, candidate, card, report, output)
+        recorded = _record_candidate(spark, candidate, card, report, output, training_no)
         if card.is_best:
             best = recorded
     if best is None:
@@ -101,6 +115,15 @@ def train_and_select(
     return comparison
 
 
+def logged_runs(spark: SparkSession, output: str) -> DataFrame:
+    """One row per candidate of every training under ``output``, with its settings and results."""
+    schema = (
+        "training_no int, model_name string, kind string, params string,"
+        " metrics map<string, double>, confusion_matrix array<array<bigint>>"
+    )
+    return spark.read.json(f"{files.glob_escaped(output)}/runs/*/*/evaluation.json", schema)
+
+
 def publish_leaderboard(scores: DataFrame, output: str) -> DataFrame:
     """Rank models by the F1 of their held-out scores and store the ranking under ``comparison``."""
     ranking = (
@@ -117,15 +140,32 @@ def write_comparison(ordered: DataFrame, output: str) -> None:
     ordered.coalesce(1).write.csv(f"{output}/comparison", mode="overwrite", header=True, escape='"')
 
 
+def _by_name(candidates: Candidates) -> Mapping[str, Learner]:
+    if isinstance(candidates, Mapping):
+        return candidates
+    named = {learner.name: learner for learner in candidates}
+    if len(named) < len(candidates):
+        raise ValueError("candidates of one kind need names; pass a mapping of names to learners")
+    return named
+
+
 def _record_candidate(
-    spark: SparkSession, bundle: Bundle, card: Row, report: Sequence[Row], output: str
+    spark: SparkSession,
+    bundle: Bundle,
+    card: Row,
+    report: Sequence[Row],
+    output: str,
+    training_no: int,
 ) -> Bundle:
     """Store a candidate with its test results, and return it with its metrics filled in."""
-    folder = f"{output}/candidates/{bundle.name}"
+    folder = f"{output}/runs/{training_no:04d}/{files.folder_name(bundle.name)}"
     metrics = {metric: card[metric] for metric in (*METRICS, "roc_auc")}
     bundle = replace(bundle, meta={**bundle.meta, "metrics": metrics})
     save_bundle(spark, bundle, folder)
     evaluation = {
+        "training_no": training_no,
+        "kind": bundle.classifier.kind,
+        **bundle.meta,
         "confusion_matrix": [[card.tn, card.fp], [card.fn, card.tp]],
         "class_report": [line.asDict() for line in report if line.model_name == bundle.name],
     }

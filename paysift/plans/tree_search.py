@@ -20,9 +20,9 @@ TREE_COUNTS = (10, 25, 50, 100)
 
 GRID = (
     *[
-        Boosting(n_trees, max_depth, learning_rate, fraud_weight)
-        for n_trees, learning_rate in ((100, 0.1), (25, 0.4))
+        Boosting(max_depth=max_depth, learning_rate=learning_rate, fraud_weight=fraud_weight)
         for max_depth in (6, 3)
+        for learning_rate in (0.1, 0.4)
         for fraud_weight in (1.0, FRAUD_WEIGHT)
     ],
     *[
@@ -31,7 +31,7 @@ GRID = (
         for fraud_weight in (1.0, FRAUD_WEIGHT)
     ],
 )
-"""The default candidates and their neighbours; four times the rate needs a quarter of the trees."""
+"""The default candidates and their neighbours, each with the full number of trees."""
 
 
 def search_tree_settings(

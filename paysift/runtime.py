@@ -1,6 +1,8 @@
 """How jobs use the cluster: shared scratch space, reuse of results, broadcasts and concurrency."""
 
+import atexit
 import math
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +25,7 @@ MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 MAX_CONCURRENT_JOBS = 8
+CACHE_BYTES_PER_CORE = 256 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,7 +34,7 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a folder that lasts until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -39,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="paysift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -55,6 +59,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, partition: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that later scans skip columns and partitions."""
+    folder = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
+    rows.write.parquet(folder, partitionBy=partition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the rows' values that depends neither on their order nor on their storage."""
+    digest = F.xxhash64(*rows.columns).cast("decimal(28, 0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(digest)).first())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions read them."""
@@ -77,12 +94,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if 2 * busy > cores else rows.repartition(cores)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(rows: int, cores: int) -> int:
     """Enough tasks for so many rows to fill the cores, but none nearly empty or too large."""
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), cores)
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
 
 
+def fixed_task_count(rows: int) -> int:
+    """A number of tasks that the rows alone decide: 8 for 160,000 and 80 for 16 million."""
+    return task_count(rows, cores=math.ceil(math.sqrt(8 * rows / MIN_ROWS_PER_TASK)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(size: int, row_bytes: int) -> bool:
     """Whether so many rows of that size may be sent to every executor."""
     return size * row_bytes <= MAX_BROADCAST_BYTES
@@ -108,9 +135,16 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
 
 
 def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    cached_bytes: int = 0,
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that no core waits for a single one."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Submit independent Spark jobs side by side, so that no core waits for a single one.
+
+    Of jobs that each keep ``cached_bytes`` on the executors, only as many run as have room.
+    """
+    room = CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism // max(cached_bytes, 1)
+    with ThreadPoolExecutor(min(max(room, 1), MAX_CONCURRENT_JOBS)) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]

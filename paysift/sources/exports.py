@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from paysift.functions.columns import computed_once
 from paysift.functions.numeric import parse_decimal
+from paysift.operators.joins import join_spread
 from paysift.operators.ranking import block_offsets
-from paysift.runtime import broadcast_if_small, materialize
+from paysift.runtime import fits_broadcast, materialize
 from paysift.schema import INPUTS, LABEL, doubles, external_name
 
 REQUIRED_NAMES = [external_name(column) for column in (*INPUTS, LABEL)]
@@ -47,8 +48,7 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     """
     texts = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
     return (
-        lines.where(_IS_RECORD)
-        .join(_layouts(lines, first_id), "file_name")
+        _records_with_layouts(lines, first_id)
         .withColumn("fields", computed_once(_fields(F.col("line_text"))))
         .withColumn("numbers", computed_once(F.transform(texts, _number)))
         .withColumn("reason", computed_once(_reason()))
@@ -81,8 +81,8 @@ def _files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame, first_id: int) -> DataFrame:
-    """Per file, where its required columns stand and where its block of ids begins."""
+def _records_with_layouts(lines: DataFrame, first_id: int) -> DataFrame:
+    """The data lines, each with where its file's columns stand and where the file's ids begin."""
     files = materialize(_files(lines))
     n_files = files.count()
 
@@ -99,7 +99,10 @@ def _layouts(lines: DataFrame, first_id: int) -> DataFrame:
         F.transform(F.lit(REQUIRED_NAMES), place).alias("places"),
         F.forall(F.lit(REQUIRED_NAMES), named_once).alias("header_ok"),
     )
-    return broadcast_if_small(layouts, n_files)
+    records = lines.where(_IS_RECORD)
+    if fits_broadcast(n_files, row_bytes=600):
+        return records.join(F.broadcast(layouts), "file_name")
+    return join_spread(records, layouts, ["file_name"], "inner", like=lines)
 
 
 def _fields(line: Column) -> Column:

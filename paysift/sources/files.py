@@ -1,5 +1,6 @@
 """Small files, such as metadata and markers, on any file system that Spark can reach."""
 
+import hashlib
 import json
 import re
 import uuid
@@ -18,6 +19,14 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def folder_name(name: str) -> str:
+    """A short and safe folder name for any text; different texts get different ones."""
+    if re.fullmatch(r"[a-z][a-z0-9_]{0,63}", name):
+        return name
+    hint = "_".join(re.findall(r"[a-z0-9]+", name.lower()))[:32]
+    return f"{hint or 'name'}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same place on every machine."""
     system, location = _locate(spark, path)
@@ -54,6 +63,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free, on the same file system."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
     system, location = _locate(spark, path)

@@ -1,11 +1,15 @@
 """Scratch space, broadcasts and the spreading of small scans."""
 
+import math
+import threading
 from types import SimpleNamespace
 
 import pytest
 
 from paysift import runtime
-from tests.compare import plan_of
+from paysift.operators.joins import join_spread
+from paysift.operators.ranking import block_offsets
+from tests.compare import plan_of, rows_of
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -52,3 +56,32 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, output, n_files, sh
     spark.range(0, 160, numPartitions=n_files).write.parquet(output)
 
     assert ("Exchange" in plan_of(runtime.spread(spark.read.parquet(output)))) == shuffled
+
+
+@pytest.mark.parametrize("at_most", [300, math.inf])
+def test_blocks_follow_the_order_of_their_keys_at_any_size(spark, at_most):
+    rows = spark.range(300).selectExpr("string(id) AS name", "id % 4 AS size")
+
+    blocks = rows_of(block_offsets(rows, "name", "size", at_most))
+
+    ends = [before + size for _, size, before in blocks]
+    assert [before for _, _, before in blocks] == [0, *ends[:-1]]
+
+
+def test_a_hot_key_is_joined_in_several_tasks(spark, as_if_large):
+    rows = spark.range(0, 3_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 3_000, 2).selectExpr("id AS key", "-id AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = join_spread(rows, table, ["key"]).selectExpr("*", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    assert sorted(row[:3] for row in joined) == rows_of(rows.join(table, "key", "left"))
+    assert len({row[3] for row in joined if row.key == 0}) > 1
+
+
+def test_jobs_that_fill_the_cache_run_one_at_a_time(spark):
+    threads = runtime.in_parallel(spark, lambda _: threading.get_ident(), range(6), 1 << 50)
+
+    assert len(set(threads)) == 1

@@ -1,22 +1,26 @@
 """Learners and experiments, against an independent solver and on held-out rows."""
 
 import json
+import re
 from dataclasses import asdict
 from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from paysift.models import training as learners
 from paysift.models.bundle import load_bundle
+from paysift.models.classifiers import TreeEnsemble
 from paysift.models.training import CANDIDATES, Boosting, Forest, Logistic, examples_of
+from paysift.models.trees import NODE_SCHEMA
 from paysift.operators.features import with_hour
-from paysift.plans import train, tune
+from paysift.plans import experiments, train, tune
 from paysift.plans.prepare import prepare_features
-from paysift.plans.tree_search import search_tree_settings
+from paysift.plans.tree_search import GRID, TREE_COUNTS, search_tree_settings
 from paysift.queries import inputs, preparation, training
 from paysift.queries.sql import duckdb_sql
 from paysift.schema import FEATURES, LABEL
@@ -49,7 +53,8 @@ def assert_figures(row, train_rows: pd.DataFrame, test_rows: pd.DataFrame):
 def test_the_default_candidates():
     assert [asdict(learner) for learner in CANDIDATES[1:]] == [
         {"n_trees": 100, "max_depth": 10, "fraud_weight": 1, "seed": 42},
-        {"n_trees": 100, "max_depth": 6, "learning_rate": 0.1, "fraud_weight": 577, "seed": 42},
+        {"n_trees": 100, "max_depth": 6, "learning_rate": 0.1, "fraud_weight": 577, "seed": 42}
+        | {"max_bins": 32, "min_leaf_share": 0.0},
     ]
 
 
@@ -91,6 +96,26 @@ def test_the_fixed_layout_ignores_storage_and_spreads_a_crowd_of_copies(spark, m
     assert first["task"].value_counts().max() < 450
 
 
+def test_the_trees_are_the_same_on_any_number_of_cores(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("paysift.runtime.MIN_ROWS_PER_TASK", 50)
+    scaled, sizes = inputs.scaled(spark, odd_dir)
+
+    def forest_on(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with examples_of(scaled, sizes, fixed_layout=True) as examples:
+            assert plan_of(examples.rows).partition("Initial Plan")[0].count("Exchange") <= 1
+            return QUICK[1].fit(examples)
+
+    assert forest_on(2) == forest_on(4)
+
+
+def test_a_holdout_scans_only_the_side_and_columns_asked_for(spark, odd_dir):
+    plan = plan_of(inputs.holdout(spark, odd_dir).train.select("amount"))
+
+    assert "ReadSchema: struct<amount:double>" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT is_test", plan)
+
+
 def test_training_needs_both_classes(spark, odd_dir, output):
     with pytest.raises(ValueError, match="both classes"):
         train.train_on_all(inputs.usable(spark, odd_dir).where(f"{LABEL} = 0"), Logistic(), output)
@@ -151,7 +176,8 @@ def test_selection_keeps_the_best_candidate_and_drops_an_old_threshold(spark, od
 
     result = train.train_and_select(spark, output, output, QUICK).toPandas()
 
-    pd.testing.assert_frame_equal(pd.read_csv(next(Path(output).glob("comparison/*.csv"))), result)
+    stored = pd.read_csv(next(Path(output).glob("comparison/*.csv")), dtype={"position": "int32"})
+    pd.testing.assert_frame_equal(stored, result)
     assert result["f1"].is_monotonic_decreasing
     assert result["is_best"].tolist() == [True, False, False]
     best, kept, rows = result.iloc[0], load_bundle(spark, folder), test.toPandas()
@@ -159,11 +185,44 @@ def test_selection_keeps_the_best_candidate_and_drops_an_old_threshold(spark, od
     assert kept.meta["params"] == json.loads(best.params)
     scores = kept.classifier.probabilities(rows[list(FEATURES)].to_numpy().T)
     assert round(brute_force.auc(rows[LABEL], scores), 4) == kept.recorded("metrics", "roc_auc")
-    report = json.loads(Path(output, "candidates", best.model_name, "evaluation.json").read_text())
+    report = json.loads(Path(output, "runs/0002", best.model_name, "evaluation.json").read_text())
     assert report["confusion_matrix"] == pd.crosstab(rows[LABEL], scores > 0.5).to_numpy().tolist()
     assert len(report["class_report"]) == 5
 
 
+def test_named_candidates_of_one_kind_are_compared_and_every_run_is_kept(spark, odd_dir, output):
+    stump, forest = Forest(n_trees=8, max_depth=1), QUICK[1]
+    named = {"../stumps": stump, "größer": forest, "the same again": forest}
+
+    first = training.train_named_candidates(spark, odd_dir, output, named).toPandas()
+    kept = load_bundle(spark, train.model_folder(output))
+    second = train.train_and_select(spark, f"{output}/prepared", output, {"alone": forest}).first()
+
+    by_name = first.set_index("model_name")
+    assert first["position"].tolist() == [1, 2, 3] and set(first["kind"]) == {"random_forest"}
+    assert by_name["position"]["größer"] + 1 == by_name["position"]["the same again"]
+    assert by_name["roc_auc"]["größer"] == second.roc_auc
+    assert kept.meta["model_name"] == first["model_name"][0]
+    logged = rows_of(train.logged_runs(spark, output), "training_no", "model_name")
+    assert logged == [*[(1, name) for name in sorted(named)], (2, "alone")]
+
+
+def test_unnamed_candidates_of_one_kind_are_refused(spark, output):
+    with pytest.raises(ValueError, match="need names"):
+        train.train_and_select(spark, output, output, [Forest(), Forest(max_depth=3)])
+
+
+def test_the_selection_query_records_all_three_kinds(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr(training, "CANDIDATES", QUICK)
+
+    result = training.train_and_select(spark, odd_dir, output).toPandas()
+
+    assert set(result["model_name"]) == {learner.name for learner in CANDIDATES}
+    assert (result.eval("tp + fp + fn + tn") == result["test_rows"]).all()
+    assert result["f1"].tolist() == result.eval("2 * tp / (2 * tp + fp + fn)").round(4).tolist()
+    assert len(list(Path(output).glob("runs/0001/*/classifier.json"))) == 3
+
+
 def test_selection_fails_if_no_candidate_catches_a_fraud(spark, odd_dir, output):
     prepare_features(PAYMENTS.read(spark, odd_dir).where("amount < 1000"), output)
 
@@ -228,6 +287,21 @@ def test_each_week_is_scored_by_a_model_of_the_earlier_weeks(spark, odd_dir):
         assert_figures(row, USABLE[weeks < row.week], USABLE[weeks == row.week])
 
 
+def test_each_weekly_fit_reads_only_earlier_partitions(spark, monkeypatch):
+    payments = [samples.payment(at, int(at % 4 == 0), time_s=at * 20_000.0) for at in range(90)]
+    plans = []
+
+    def noting_the_plan(scaled, sizes):
+        plans.append(plan_of(scaled))
+        return examples_of(scaled, sizes)
+
+    monkeypatch.setattr(experiments, "examples_of", noting_the_plan)
+    experiments.walk_forward(with_hour(samples.as_frame(spark, PAYMENTS, payments)))
+
+    bounds = [re.search(r"PartitionFilters: \[[^\]]*week#\d+L < (\d)", plan)[1] for plan in plans]
+    assert sorted(bounds) == ["1", "2"]
+
+
 def test_without_history_there_is_no_week_to_test(spark, empty_dir):
     assert training.walk_forward_training(spark, empty_dir).count() == 0
 
@@ -259,3 +333,20 @@ def test_the_tree_search_stores_the_winner_of_each_kind(spark, odd_dir, output):
         stored = load_bundle(spark, f"{output}/best/{name}")
         assert winner.f1 == tried["f1"].max() == stored.recorded("metrics", "f1") > 0.3
         assert stored.classifier.n_trees == stored.meta["params"]["n_trees"] == winner.n_trees
+
+
+def test_the_default_grid_tries_every_tree_count_at_every_rate(spark, odd_dir, output, monkeypatch):
+    # Made-up ensembles of the right size stand in for the twelve slow fits.
+    def stand_in(learner, _):
+        nodes = [{"tree_no": at, "node_no": 0, "leaf": 0.6} for at in range(learner.n_trees)]
+        return TreeEnsemble(learner.name, 0.0, pa.Table.from_pylist(nodes, NODE_SCHEMA))
+
+    monkeypatch.setattr(Boosting, "fit", stand_in)
+    monkeypatch.setattr(Forest, "fit", stand_in)
+
+    result = training.tune_tree_settings(spark, odd_dir, output).toPandas()
+
+    settings = ["model_name", "max_depth", "learning_rate", "fraud_weight"]
+    counts = result.groupby(settings, dropna=False)["n_trees"].agg(sorted)
+    assert counts.tolist() == [list(TREE_COUNTS)] * len(GRID)
+    assert set(result["learning_rate"].dropna()) == {0.1, 0.4}

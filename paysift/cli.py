@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.plans.end_to_end import Workflow
 from paysift.plans.ingest import payments_table, write_summary
+from paysift.plans.train import logged_runs
 from paysift.queries.catalog import QUERIES
 from paysift.session import build_session
 from paysift.sources.lines import read_lines
 from paysift.sources.requests import read_request_files
 from paysift.sources.tables import REQUESTS
 from paysift.streaming.ingest import ExportStream
+from paysift.streaming.json_lines import JsonLinesStream
+from paysift.streaming.runner import parquet_stream
 from paysift.streaming.scoring import ScoringStream
 
 Arguments = argparse.Namespace
@@ -68,6 +71,13 @@ def train(args: Arguments) -> None:
     Workflow(build_session(), args.output).train()
 
 
+def runs(args: Arguments) -> None:
+    """List the candidates of all trainings so far, with their settings and test results."""
+    logged = logged_runs(build_session(), args.output).orderBy("training_no", "model_name")
+    for row in logged.toLocalIterator():
+        print(json.dumps(row.asDict()))
+
+
 def tune(args: Arguments) -> None:
     """Tune the kept model's decision threshold on the test side."""
     Workflow(build_session(), args.output).tune()
@@ -86,12 +96,15 @@ def score(args: Arguments) -> None:
 
 
 def serve(args: Arguments) -> None:
-    """Answer the requests that land in a Parquet folder, each once, under 'stream'."""
+    """Answer the requests that land in a folder, each once; JSON lines get JSON answers."""
     spark = build_session()
     bundle = Workflow(spark, args.output).bundle()
-    requests = spark.readStream.schema(REQUESTS.schema).parquet(args.requests)
-    job = ScoringStream(spark, f"{args.output}/stream", args.interval)
-    job.start(requests, bundle).awaitTermination()
+    if args.json_lines:
+        job = JsonLinesStream(spark, f"{args.output}/json_stream", args.interval)
+        job.watch(args.requests, bundle).awaitTermination()
+    else:
+        job = ScoringStream(spark, f"{args.output}/stream", args.interval)
+        job.start(parquet_stream(spark, args.requests, REQUESTS.schema), bundle).awaitTermination()
 
 
 def run(args: Arguments) -> None:
@@ -125,10 +138,11 @@ COMMANDS: dict[Callable[[Arguments], None], Sequence[str]] = {
     summarize: ("--output",),
     prepare: ("--output", "--recall"),
     train: ("--output",),
+    runs: ("--output",),
     tune: ("--output",),
     status: ("--output",),
     score: ("--requests", "--json-lines", "--output"),
-    serve: ("--requests", "--output", "--interval"),
+    serve: ("--requests", "--json-lines", "--output", "--interval"),
     queries: (),
     query: ("name", "--data", "--save"),
 }

@@ -3,8 +3,10 @@
 Keeping the three together means that a model can never meet another model's scaler or threshold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 from paysift.functions.decisions import DEFAULT_THRESHOLD
 from paysift.models.classifiers import Classifier, classifier_from_json
 from paysift.operators.scaling import Scaler
+from paysift.runtime import materialize
 from paysift.sources import files
 
 PIECES = ("classifier", "scaler", "meta")
 
-MAX_BUNDLES = 256
-"""Models are held in memory to be applied, so a job refuses a table with more than this many."""
+BUNDLES_PER_GROUP = 32
+"""Models are held in memory to be applied, so a job works through a table so many at a time."""
 
 
 class IncompleteBundleError(LookupError):
@@ -35,8 +38,8 @@ class Bundle:
     """A named model.
 
     ``meta`` holds ``model_name`` and ``metrics`` and, once the threshold has been tuned,
-    ``best_threshold`` and ``tuned_metrics``. Only :func:`all_bundles` gives bundles whose lost
-    pieces are None.
+    ``best_threshold`` and ``tuned_metrics``. Only :func:`per_bundle_group` gives bundles whose
+    lost pieces are None.
     """
 
     name: str
@@ -122,22 +125,28 @@ def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bu
     )
 
 
-def all_bundles(table: DataFrame) -> list[Bundle]:
-    """Every bundle in a bundles table, complete or not, newest first."""
-    bundles = _newest(table, MAX_BUNDLES + 1)
-    if len(bundles) > MAX_BUNDLES:
-        raise ValueError(f"select at most {MAX_BUNDLES} bundles for one job")
-    return bundles
+def per_bundle_group(table: DataFrame, apply: Callable[[list[Bundle]], DataFrame]) -> DataFrame:
+    """The union of ``apply`` over all bundles of a table, in bounded groups and newest first.
 
+    A group's result is stored before the next group is read, so its models can be let go.
+    """
+    names = (row[0] for row in _newest_first(table).select("bundle_name").toLocalIterator())
+    results: list[DataFrame] = []
+    while group := list(islice(names, BUNDLES_PER_GROUP)):
+        if results:
+            results[-1] = materialize(results[-1])
+        results.append(apply(_newest(table.where(F.col("bundle_name").isin(group)), len(group))))
+    return reduce(DataFrame.union, results) if results else apply([])
 
-def complete_bundles(table: DataFrame) -> list[Bundle]:
-    """The bundles that have all their pieces, newest first."""
-    return all_bundles(_complete(table))
 
+def complete(table: DataFrame) -> DataFrame:
+    """The rows of a bundles table that have all their pieces."""
+    return table.where(" AND ".join(f"{piece} IS NOT NULL" for piece in PIECES))
 
-def latest_bundles(table: DataFrame, count: int | None = None) -> list[Bundle]:
-    """The live bundle and then the complete ones before it, all or up to ``count`` in total."""
-    bundles = complete_bundles(table) if count is None else _newest(_complete(table), count)
+
+def latest_bundles(table: DataFrame, count: int) -> list[Bundle]:
+    """The live bundle and then the complete ones before it, up to ``count`` in total."""
+    bundles = _newest(complete(table), count)
     if not bundles:
         raise LookupError("there is no complete bundle to score with")
     return bundles
@@ -148,12 +157,12 @@ def live_bundle(table: DataFrame) -> Bundle:
     return latest_bundles(table, 1)[0]
 
 
-def _complete(table: DataFrame) -> DataFrame:
-    return table.where(" AND ".join(f"{piece} IS NOT NULL" for piece in PIECES))
+def _newest_first(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.desc("saved_at"), F.desc("bundle_name"))
 
 
 def _newest(table: DataFrame, count: int) -> list[Bundle]:
-    rows = table.orderBy(F.desc("saved_at"), F.desc("bundle_name")).limit(count).toArrow()
+    rows = _newest_first(table).limit(count).toArrow()
     return [_from_row(row) for batch in rows.to_batches() for row in batch.to_struct_array()]
 
 

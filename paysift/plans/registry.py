@@ -1,13 +1,19 @@
 """Move bundles from a table into folders of their own, and check that they come back working."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.models.bundle import IncompleteBundleError, all_bundles, load_bundle, save_bundle
+from paysift.models.bundle import (
+    Bundle,
+    IncompleteBundleError,
+    complete,
+    load_bundle,
+    per_bundle_group,
+    save_bundle,
+)
 from paysift.operators.prediction import predictions
 from paysift.runtime import small_table
+from paysift.sources import files
 
 _STATUS = (
     "bundle_name string, missing string, loadable boolean, is_live boolean, model_name string,"
@@ -16,8 +22,8 @@ _STATUS = (
 
 
 def bundle_folder(output: str, name: str) -> str:
-    """A bundle's folder. Its name is escaped, so that no name can point outside ``output``."""
-    return f"{output}/bundle-{quote(name, safe='')}"
+    """A bundle's folder. No name is too long for it, and none can point outside ``output``."""
+    return f"{output}/bundle-{files.folder_name(name)}"
 
 
 def export_bundles(table: DataFrame, usable: DataFrame, output: str) -> DataFrame:
@@ -26,19 +32,27 @@ def export_bundles(table: DataFrame, usable: DataFrame, output: str) -> DataFram
     A bundle that loads also scores the given payments, so that ``mean_probability`` can be compared
     with that of the original. One that does not load has its ``missing`` pieces listed.
     """
-    spark = table.sparkSession
+    live = complete(table).selectExpr("max(struct(saved_at, bundle_name)).bundle_name").first()[0]
+    return per_bundle_group(table, lambda bundles: _export_group(bundles, live, usable, output))
+
+
+def _export_group(
+    bundles: list[Bundle], live: str | None, usable: DataFrame, output: str
+) -> DataFrame:
+    spark = usable.sparkSession
     statuses, reloaded = [], []
-    for original in all_bundles(table):
-        name, folder = original.name, bundle_folder(output, original.name)
+    for original in bundles:
+        folder = bundle_folder(output, original.name)
+        files.write_json(spark, f"{folder}/name.json", original.name)
         save_bundle(spark, original, folder)
+        name = files.read_json(spark, f"{folder}/name.json")
         try:
             bundle = load_bundle(spark, folder, name)
         except IncompleteBundleError as error:
             statuses.append((name, ",".join(error.missing), False, False, None, None, None))
             continue
-        is_live = not reloaded
         model_name, tuned_f1 = bundle.meta["model_name"], bundle.recorded("tuned_metrics", "f1")
-        statuses.append((name, "", True, is_live, model_name, bundle.threshold, tuned_f1))
+        statuses.append((name, "", True, name == live, model_name, bundle.threshold, tuned_f1))
         reloaded.append(bundle)
 
     scored = (

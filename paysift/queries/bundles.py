@@ -1,10 +1,12 @@
 """Applying the stored models to the labelled payments, and looking inside them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.decisions import default_flag
-from paysift.models.bundle import complete_bundles
-from paysift.models.classifiers import TreeEnsemble
+from paysift.models.bundle import complete, per_bundle_group
+from paysift.models.classifiers import BOOSTED_TREES, RANDOM_FOREST
 from paysift.operators import explanation, prediction
 from paysift.operators.features import scorable_payments
 from paysift.plans import registry
@@ -22,23 +24,24 @@ def model_bundle(spark: SparkSession, data_dir: str, output: str | None = None)
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable payment's fraud probability and default label under each complete bundle."""
     payments = scorable_payments(spread(PAYMENTS.read(spark, data_dir)))
-    bundles = complete_bundles(BUNDLES.read(spark, data_dir))
-    return prediction.predictions(payments, bundles, ["txn_id"]).select(
+    score = partial(prediction.predictions, payments, keep=["txn_id"])
+    return per_bundle_group(complete(BUNDLES.read(spark, data_dir)), score).select(
         "bundle_name", "txn_id", "probability", default_flag().cast("int").alias("predicted")
     )
 
 
 def evaluate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete bundle's metrics on the usable payments, at 0.5 and at its stored threshold."""
-    bundles = complete_bundles(BUNDLES.read(spark, data_dir))
-    return prediction.evaluate_bundles(inputs.spread_usable(spark, data_dir), bundles)
+    evaluate = partial(prediction.evaluate_bundles, inputs.spread_usable(spark, data_dir))
+    return per_bundle_group(complete(BUNDLES.read(spark, data_dir)), evaluate)
 
 
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the loss and errors of each stored tree model change as its trees are added."""
-    bundles = complete_bundles(BUNDLES.read(spark, data_dir))
-    ensembles = [bundle for bundle in bundles if isinstance(bundle.classifier, TreeEnsemble)]
-    return prediction.ensemble_size_curve(inputs.spread_usable(spark, data_dir), ensembles)
+    table = complete(BUNDLES.read(spark, data_dir))
+    ensembles = table.where(table["classifier.kind"].isin(RANDOM_FOREST, BOOSTED_TREES))
+    curve = partial(prediction.ensemble_size_curve, inputs.spread_usable(spark, data_dir))
+    return per_bundle_group(ensembles, curve)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Answering scoring requests, and watching over the answers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.models.bundle import latest_bundles
+from paysift.models.bundle import complete, latest_bundles, per_bundle_group
 from paysift.operators import drift, explanation, monitoring, outcomes
 from paysift.plans import score
 from paysift.plans.outcomes import merge_reports, read_outcomes
@@ -10,7 +12,7 @@ from paysift.queries import inputs
 from paysift.schema import FEATURES
 from paysift.sources.requests import parse_requests, valid_requests
 from paysift.sources.tables import BUNDLES, REPORTS, REQUESTS
-from paysift.streaming.replay import in_arrival_order
+from paysift.streaming.replay import DELIVERIES, in_arrival_order
 
 
 def preprocess_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +43,9 @@ def rescore_and_merge(spark: SparkSession, data_dir: str, output: str | None = N
 def merge_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the reports, batch by batch, into a table of each request's current true class."""
     output = inputs.folder(spark, output)
-    for batch in in_arrival_order(REPORTS.read(spark, data_dir), "report_id"):
-        merge_reports(batch, output)
+    reports = in_arrival_order(REPORTS.read(spark, data_dir), "report_id")
+    for delivery in range(DELIVERIES):
+        merge_reports(reports.where(f"delivery = {delivery}").drop("delivery"), output)
     return read_outcomes(spark, output)
 
 
@@ -61,9 +64,10 @@ def outcome_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How flags and risk levels would move if another stored model replaced the live one."""
-    live, *shadows = latest_bundles(BUNDLES.read(spark, data_dir))
+    live, table = inputs.live(spark, data_dir), complete(BUNDLES.read(spark, data_dir))
+    shadows = table.where(table["bundle_name"] != live.name)
     valid = valid_requests(inputs.requests(spark, data_dir))
-    return monitoring.shadow_comparison(valid, live, shadows)
+    return per_bundle_group(shadows, partial(monitoring.shadow_comparison, valid, live))
 
 
 def top_risk_queue(spark: SparkSession, data_dir: str) -> DataFrame:

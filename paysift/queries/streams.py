@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a whole stored table in several deliveries.
 
-The job is stopped and resumed between deliveries, and its final output is returned.
+The job is stopped and resumed between deliveries, and its final output is returned. With an
+``output`` folder the sinks, checkpoint and inbox are kept there, and a second call resumes.
 """
 
 from functools import partial
@@ -8,59 +9,65 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.queries import inputs
-from paysift.runtime import scratch_folder
 from paysift.sources.tables import PAYMENTS, REPORTS, SCORES
 from paysift.streaming.ingest import ExportStream
-from paysift.streaming.replay import in_arrival_order, replay
+from paysift.streaming.replay import in_arrival_order, in_whole_groups, replay
 from paysift.streaming.scoring import OutcomeJoinStream, RiskWindowStream, ScoringStream
 from paysift.streaming.statistics import BestThresholdStream, ClassProfileStream
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score requests as they arrive, each once, and send invalid ones to a reject table."""
-    job = ScoringStream(spark, scratch_folder(spark, "stream"))
-    replay(partial(job.start, bundle=inputs.live(spark, data_dir)), _requests(spark, data_dir))
+    job = ScoringStream(spark, inputs.folder(spark, output))
+    start = partial(job.start, bundle=inputs.live(spark, data_dir))
+    replay(start, job.output, _requests(spark, data_dir))
     return job.read()
 
 
-def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Volume, rejects, risk levels and flags of the request stream, hour by hour."""
-    job = RiskWindowStream(spark, scratch_folder(spark, "stream"))
-    replay(partial(job.start, bundle=inputs.live(spark, data_dir)), _requests(spark, data_dir))
+    job = RiskWindowStream(spark, inputs.folder(spark, output))
+    start = partial(job.start, bundle=inputs.live(spark, data_dir))
+    replay(start, job.output, _requests(spark, data_dir))
     return job.read()
 
 
-def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match scored requests with the verdicts of the next seven days, to surface errors early."""
-    job = OutcomeJoinStream(spark, scratch_folder(spark, "stream"))
-    replay(
-        partial(job.start, bundle=inputs.live(spark, data_dir)),
-        _requests(spark, data_dir),
-        in_arrival_order(REPORTS.read(spark, data_dir), "report_id"),
-    )
+    job = OutcomeJoinStream(spark, inputs.folder(spark, output))
+    start = partial(job.start, bundle=inputs.live(spark, data_dir))
+    reports = in_arrival_order(REPORTS.read(spark, data_dir), "report_id")
+    replay(start, job.output, _requests(spark, data_dir), reports)
     return job.read()
 
 
-def stream_read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_read_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append CSV exports to the payments table as they land; count what became of each file."""
-    job = ExportStream(spark, scratch_folder(spark, "stream"))
-    replay(job.start, in_arrival_order(inputs.export_lines(spark, data_dir), "hash(file_name)"))
+    job = ExportStream(spark, inputs.folder(spark, output))
+    exports = in_whole_groups(inputs.export_lines(spark, data_dir), "file_name")
+    replay(job.start, job.output, exports, whole=True)
     return job.read()
 
 
-def stream_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each feature's statistics per class current as labelled payments arrive."""
-    job = ClassProfileStream(spark, scratch_folder(spark, "stream"))
-    replay(job.start, in_arrival_order(PAYMENTS.read(spark, data_dir), "txn_id"))
+    job = ClassProfileStream(spark, inputs.folder(spark, output))
+    replay(job.start, job.output, in_arrival_order(PAYMENTS.read(spark, data_dir), "txn_id"))
     return job.read()
 
 
-def stream_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_threshold(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each model's best threshold current as labelled scores arrive."""
-    job = BestThresholdStream(spark, scratch_folder(spark, "stream"))
-    replay(job.start, in_arrival_order(SCORES.read(spark, data_dir), "txn_id"))
+    job = BestThresholdStream(spark, inputs.folder(spark, output))
+    replay(job.start, job.output, in_arrival_order(SCORES.read(spark, data_dir), "txn_id"))
     return job.read()
 
 
-def _requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_arrival_order(inputs.requests(spark, data_dir), "request_id")

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,17 +13,21 @@ from paysift.runtime import small_table
 from paysift.sources import files
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The schema's columns of a Parquet table, or no rows if it has not been written yet."""
+def read_or_empty(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """The schema's columns of a table, or no rows if it has not been written yet."""
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).selectExpr(*_names(schema))
+        return spark.read.load(path, file_format, schema).selectExpr(*_names(schema))
     return small_table(spark, [], schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, *partitions: str, file_format: str = "parquet"
+) -> None:
     """Replace the partitions that the rows fall into, and leave the table's others alone."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
+    writer.save(path, file_format, mode="overwrite", partitionBy=list(partitions))
 
 
 def replace_table(rows: DataFrame, path: str, *partitions: str) -> None:
@@ -78,9 +82,9 @@ class QuarantinedTable:
 
 
 class Extent(NamedTuple):
-    """The days and the range of keys that a batch covers; the keys are None if it is empty."""
+    """A batch's days, counted from 1970, and its range of keys, which is None if it is empty."""
 
-    days: list[date]
+    days: list[int]
     lowest: int | None
     highest: int | None
 
@@ -106,22 +110,26 @@ class InsertOnlyTable:
     def insert(self, rows: DataFrame) -> Extent:
         """Append the rows whose key is new, and return the extent of all the rows offered."""
         offered = rows.selectExpr(*_names(self.schema), f"date({self.clock}) AS day")
-        bounds = offered.agg(F.collect_set("day"), F.min(self.key), F.max(self.key))
+        bounds = offered.agg(F.collect_set(F.unix_date("day")), F.min(self.key), F.max(self.key))
         extent = Extent(*bounds.first())
         if extent.days:
             known = self.read(extent.days).select(self.key).where(extent.spans(self.key))
             new = offered.distinct().join(known, self.key, "left_anti")
-            new.write.parquet(self.path, mode="append", partitionBy="day")
+            new.hint("rebalance", "day").write.parquet(self.path, mode="append", partitionBy="day")
         return extent
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some days without listing the files of the others."""
         if days is None:
             return read_or_empty(self.spark, self.path, self.schema)
-        wanted = {f"day={day}" for day in days} & set(files.list_names(self.spark, self.path))
-        if not wanted:
+        stored = {
+            np.datetime64(name.removeprefix("day=")).astype(int): f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if name.startswith("day=")
+        }
+        folders = [stored[day] for day in sorted(days) if day in stored]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        folders = [f"{self.path}/{name}" for name in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
@@ -153,10 +161,11 @@ class MergedTable:
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that the updates touch by ``combine(their rows, updates)``."""
-        touched = [row[0] for row in updates.select(self.partition).distinct().collect()]
+        name = F.col(self.partition).cast("string")
+        touched = [row[0] for row in updates.select(name).distinct().collect()]
         if not touched:
             return
-        stored = self.read().where(F.col(self.partition).isin(touched))
+        stored = self.read().where(name.isin(touched))
         merged = self._balanced(combine(stored, updates))
         replace_table(merged, f"{self.folder}/staged", self.partition)
         self._note_swap(pending=True)

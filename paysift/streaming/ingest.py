@@ -10,15 +10,8 @@ from paysift.functions.payments import is_usable
 from paysift.plans.ingest import payments_table
 from paysift.schema import FRAUD, LABEL
 from paysift.sources.exports import parse_exports
-from paysift.sources.files import glob_escaped
-from paysift.sources.lines import read_lines
 from paysift.sources.sinks import QuarantinedTable
-from paysift.streaming.runner import start_stream
-
-IDS_PER_BATCH = 1 << 40
-"""Each batch numbers its payments in a block of its own, so ids never collide across batches."""
-
-FILES_PER_BATCH = 10_000
+from paysift.streaming.runner import IDS_PER_BATCH, start_on_text_files, start_stream
 
 
 @dataclass(frozen=True)
@@ -39,23 +32,8 @@ class ExportStream:
         return start_stream(lines, self._load, self.output, self.interval)
 
     def watch(self, folder: str) -> StreamingQuery:
-        """Start or resume loading the CSV files that appear in a folder.
-
-        The stream carries only the new files' paths, so a huge file is still read in parallel.
-        """
-
-        def load_files(batch: DataFrame, batch_id: int) -> None:
-            paths = [glob_escaped(row.path) for row in batch.collect()]
-            if paths:
-                self._load(read_lines(self.spark, paths), batch_id)
-
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFilesPerTrigger", FILES_PER_BATCH)
-            .load(folder)
-        )
-        return start_stream(arrivals.select("path"), load_files, self.output, self.interval)
+        """Start or resume loading the CSV files that appear in a folder."""
+        return start_on_text_files(self.spark, folder, self._load, self.output, self.interval)
 
     def read(self) -> DataFrame:
         """Per file: its accepted and rejected lines, and the usable payments and frauds."""

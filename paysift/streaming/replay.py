@@ -1,42 +1,71 @@
 """Play stored tables through a streaming job, to backfill its output or to rehearse a change."""
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysift.runtime import scratch_folder
+from paysift.runtime import fingerprint
+from paysift.sources import files
+from paysift.sources.sinks import replace_table
+from paysift.streaming.runner import parquet_stream
 
 DELIVERIES = 3
+MAX_ROWS_PER_DELIVERY = 500_000_000
 
 
-def in_arrival_order(table: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut a table into deliveries of similar size along a never-null SQL expression.
+def in_arrival_order(table: DataFrame, arrival: str, count: int = DELIVERIES) -> DataFrame:
+    """Add ``delivery``, from 0, cutting a table into similar parts along a never-null column.
 
-    Every row is in exactly one delivery, and rows with the same value travel together.
+    Rows with the same value travel together.
     """
-    order = F.expr(arrival)
     shares = [at / count for at in range(1, count)]
-    cuts = table.select(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
-    reached = [F.lit(False), *[order <= cut for cut in cuts], F.lit(True)]
-    return [table.where(up_to & ~before) for before, up_to in pairwise(reached)]
+    cuts = table.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    passed = [(F.col(arrival) > cut).cast("int") for cut in cuts]
+    return table.withColumn("delivery", sum(passed, F.lit(0)))
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) -> None:
-    """Land the feeds' deliveries one at a time, and let the job catch up after each.
+def in_whole_groups(table: DataFrame, key: str) -> DataFrame:
+    """Add ``delivery``, keeping each key's rows together; a larger table gets more deliveries."""
+    count = max(DELIVERIES, math.ceil(table.count() / MAX_ROWS_PER_DELIVERY))
+    return table.withColumn("delivery", F.pmod(F.xxhash64(key), F.lit(count)))
+
+
+def replay(
+    start: Callable[..., StreamingQuery], output: str, *feeds: DataFrame, whole: bool = False
+) -> None:
+    """Land the feeds one ``delivery`` at a time, and let the job catch up after each.
 
     ``start`` gets one stream per feed. It is called anew after every delivery, so the job resumes
-    from its checkpoint each time, just as it does after an outage.
+    from its checkpoint each time, just as it does after an outage. A large delivery is taken in
+    several batches, unless it must stay ``whole``.
+
+    Each feed is written once, to ``<output>/waiting``, and a delivery lands by moving to
+    ``<output>/inbox``. So a second call goes on where the first stopped and repeats nothing. It
+    refuses feeds with other rows, which would be mixed up with the earlier ones.
     """
-    spark = feeds[0][0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
-    streams = [
-        spark.readStream.schema(feed[0].schema).parquet(inbox)
-        for feed, inbox in zip(feeds, inboxes, strict=True)
-    ]
-    for deliveries in zip(*feeds, strict=True):
-        for delivery, inbox in zip(deliveries, inboxes, strict=True):
-            delivery.write.parquet(inbox, mode="append")
+    spark = feeds[0].sparkSession
+    folders = [(f"{output}/waiting/{at}", f"{output}/inbox/{at}") for at in range(len(feeds))]
+    streams = []
+    for feed, (waiting, inbox) in zip(feeds, folders, strict=True):
+        rows = feed.drop("delivery")
+        if not files.exists(spark, inbox):
+            replace_table(feed, waiting, "delivery")
+            files.make_folder(spark, inbox)
+        else:
+            stored = spark.read.schema(rows.schema).parquet(waiting, inbox, recursiveFileLookup=True)
+            if fingerprint(stored) != fingerprint(rows):
+                raise ValueError(f"{output} holds the replay of other rows; choose a new folder")
+        streams.append(parquet_stream(spark, inbox, rows.schema, bounded=not whole))
+
+    names = {name for waiting, _ in folders for name in files.list_names(spark, waiting)}
+    due = [name for name in names if name.startswith("delivery=")]
+    for name in sorted(due, key=lambda name: int(name.removeprefix("delivery="))):
+        for waiting, inbox in folders:
+            if files.exists(spark, f"{waiting}/{name}"):
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        start(*streams).awaitTermination()
+    if not due:
         start(*streams).awaitTermination()

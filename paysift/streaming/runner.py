@@ -2,10 +2,58 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paysift.runtime import cached
+from paysift.sources.files import glob_escaped
+from paysift.sources.lines import read_lines
+
+BATCH_BYTES_PER_CORE = 32 << 20
+"""How much Parquet one batch takes from a backlog. A batch is cached, so it must fit in memory."""
+
+FILES_PER_BATCH = 10_000
+
+IDS_PER_BATCH = 1 << 40
+"""Each batch numbers its rows in a block of its own, so ids never collide across batches."""
+
+
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, bounded: bool = True
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under a folder."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if bounded:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    return reader.parquet(folder)
+
+
+def start_on_text_files(
+    spark: SparkSession,
+    folder: str,
+    write_lines: Callable[[DataFrame, int], None],
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """:func:`start_stream` on the numbered lines of the whole text files that land in a folder.
+
+    The stream carries only the new files' paths, so a huge file is still read in parallel.
+    """
+
+    def write_files(batch: DataFrame, batch_id: int) -> None:
+        paths = [glob_escaped(row.path) for row in batch.collect()]
+        if paths:
+            write_lines(read_lines(spark, paths), batch_id)
+
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .load(folder)
+    )
+    return start_stream(arrivals.select("path"), write_files, output, interval)
 
 
 def start_stream(

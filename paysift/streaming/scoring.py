@@ -6,7 +6,6 @@ of their own output tables that it touches.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +145,7 @@ class OutcomeJoinStream:
             spark, f"{output}/reports", REPORTS.schema, key="report_id", clock="reported_at"
         )
         flag_columns = ["request_id", "received_at", "is_fraud"]
-        week = [timedelta(days=count) for count in range(VERDICT_DAYS + 1)]
+        week = range(VERDICT_DAYS + 1)
 
         def write(batch: DataFrame, _: int) -> None:
             new = {
@@ -157,6 +156,8 @@ class OutcomeJoinStream:
             later = verdicts.read({day + offset for day in of_flags.days for offset in week})
             earlier = flags.read({day - offset for day in of_verdicts.days for offset in week})
             waiting = _match(new[flags].distinct(), later.where(of_flags.spans("request_id")))
+            judged = new[verdicts].agg(F.min("request_id"), F.max("request_id")).first()
+            earlier = earlier.where(F.col("request_id").between(*judged))
             self.matches.insert(waiting.unionByName(_match(earlier, new[verdicts].distinct())))
 
         flagged = with_responses(valid_requests(requests), bundle).select(flag_columns)

@@ -1,7 +1,6 @@
 """Running statistics in Spark's own streaming state, which stays small however many rows arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +30,8 @@ class ClassProfileStream:
         def write(profile: DataFrame, _: int) -> None:
             profile.coalesce(1).write.parquet(f"{self.output}/profile", mode="overwrite")
 
-        profile = class_profile(usable_payments(payments))
-        with _small_state(payments.sparkSession):
-            return start_stream(profile, write, self.output, self.interval, "complete")
+        profile = class_profile(usable_payments(_with_small_state(payments)))
+        return start_stream(profile, write, self.output, self.interval, "complete")
 
     def read(self) -> DataFrame:
         """The stored profile."""
@@ -65,9 +63,8 @@ class BestThresholdStream:
             )
             best.coalesce(1).write.parquet(f"{self.output}/thresholds", mode="overwrite")
 
-        histogram = score_histogram(scores.where(is_scored()))
-        with _small_state(scores.sparkSession):
-            return start_stream(histogram, write, self.output, self.interval, "complete")
+        histogram = score_histogram(_with_small_state(scores).where(is_scored()))
+        return start_stream(histogram, write, self.output, self.interval, "complete")
 
     def read(self) -> DataFrame:
         """The stored threshold and metrics of every model seen."""
@@ -78,16 +75,20 @@ class BestThresholdStream:
         return read_or_empty(self.spark, f"{self.output}/thresholds", schema)
 
 
-@contextmanager
-def _small_state(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the shuffle partitions that it starts with and commits each in every batch.
+def _with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, with the caller's settings but few shuffle partitions.
 
-    The rows are aggregated where they are read, so the few that remain need only a few partitions.
+    A stream keeps the partitions that it starts with and commits each in every batch. The rows are
+    aggregated where they are read, so the few that remain need only a few.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_PARTITIONS)
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)

@@ -17,15 +17,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(sample_root):
     """About a thousand payments."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{sample_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def small_dir(sample_root):
     """About ten thousand payments, with enough frauds to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture
@@ -50,8 +57,9 @@ def empty_dir(spark, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Shrink the size limits, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr("paysift.operators.ranking.ROWS_PER_RANGE", 20)
-    monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_CELL", 8)
+    monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_TILE", 8)
     monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_BLOCK", 16)
+    monkeypatch.setattr("paysift.models.bundle.BUNDLES_PER_GROUP", 2)
     monkeypatch.setattr("paysift.runtime.MAX_BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")

@@ -8,16 +8,17 @@ import pytest
 
 from paysift.models.bundle import (
     IncompleteBundleError,
-    complete_bundles,
+    latest_bundles,
     live_bundle,
     load_bundle,
     save_bundle,
 )
+from paysift.operators import explanation
 from paysift.operators.explanation import explain_alerts, permutation_importance
 from paysift.operators.features import usable_payments
 from paysift.operators.monitoring import with_responses
 from paysift.plans.tune import tune_threshold
-from paysift.queries.bundles import model_bundle
+from paysift.queries.bundles import model_bundle, predict
 from paysift.schema import FEATURES, LABEL
 from paysift.sources import files
 from paysift.sources.requests import valid_requests
@@ -63,7 +64,7 @@ def test_loading_names_the_missing_pieces(spark, odd_dir, output):
 
 
 def test_a_save_that_is_cut_short_leaves_no_mixed_bundle(spark, odd_dir, output, monkeypatch):
-    new, old, _ = complete_bundles(BUNDLES.read(spark, odd_dir))
+    new, old, _ = latest_bundles(BUNDLES.read(spark, odd_dir), 3)
     save_bundle(spark, old, output)
     write_json = files.write_json
 
@@ -92,6 +93,30 @@ def test_no_bundle_name_leads_out_of_the_output_folder(spark, odd_dir, tmp_path,
     assert len(list(Path(output).glob("*/meta.json"))) == len(samples.odd_bundles())
 
 
+def test_very_long_names_are_stored_and_kept_apart(spark, tmp_path, output):
+    names = ["模型" * 150, "模型" * 150 + "2", "A", "a", ""]
+    bundles = [samples.bundle(name, 1, samples.linear_classifier(), None) for name in names]
+    contents = {BUNDLES: bundles, PAYMENTS: samples.clean_payments(3, 1)}
+
+    result = model_bundle(spark, samples.write_folder(tmp_path / "data", contents), output)
+
+    assert rows_of(result, "bundle_name", "n_scored") == [(name, 4) for name in sorted(names)]
+
+
+def test_any_number_of_bundles_is_scored(spark, tmp_path):
+    intercepts = {f"model {at}": at / 100 for at in range(257)}
+    bundles = [
+        samples.bundle(name, 1, samples.linear_classifier(intercept), None)
+        for name, intercept in intercepts.items()
+    ]
+    data_dir = samples.write_folder(tmp_path, {BUNDLES: bundles, PAYMENTS: [samples.payment(1)]})
+
+    scores = dict(rows_of(predict(spark, data_dir), "bundle_name", "probability"))
+
+    log_odds = {name: np.log(score / (1 - score)) for name, score in scores.items()}
+    assert {name: x - log_odds["model 0"] for name, x in log_odds.items()} == pytest.approx(intercepts)
+
+
 def test_tuning_keeps_the_other_metadata_and_can_be_repeated(spark, odd_dir, usable, output):
     live = live_bundle(BUNDLES.read(spark, odd_dir))
     save_bundle(spark, replace(live, meta={**live.meta, "owner": "risk team"}), output)
@@ -161,6 +186,28 @@ def test_importance_matches_permutations_of_the_whole_table(spark, bundle, monke
         assert result[feature].shuffled_auc == pytest.approx(expected, abs=0.02)
 
 
+def test_each_permutation_spans_all_rows_whatever_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(explanation, "ROWS_PER_BLOCK", 10)
+    payments = [samples.payment(at, int(at < 20), v1=float(at)) for at in range(200)]
+    usable = usable_payments(samples.as_frame(spark, PAYMENTS, payments))
+
+    blocks = explanation._blocks_with_donors(usable, {0: 180, 1: 20}, permutations=5, seed=42)
+
+    first, second = (side.agg({"v1": "count"}) for side in blocks.values())
+    assert set(rows_of(first.union(second))) == {(block, 60) for block in range(20)}
+    schema = "turn int, receiver bigint, v1 double"
+    first, second = (
+        side.applyInArrow(lambda block: block.select(["turn", "receiver", "v1"]), schema)
+        for side in blocks.values()
+    )
+    own, *donated = np.array(rows_of(first.union(second)))[:, 2].reshape(6, 200)
+    assert set(own[:20]) == set(range(20))
+    for values in donated:
+        assert sorted(values) == list(range(200))
+        donors = np.argsort(own)[values.astype(int)]
+        assert (donors // 10 != np.arange(200) // 10).mean() > 0.7
+
+
 @pytest.mark.parametrize("label", [LABEL, f"1 - {LABEL}"])
 def test_importance_is_the_same_when_the_rare_class_is_too_large_to_broadcast(
     spark, odd_dir, usable, label, monkeypatch

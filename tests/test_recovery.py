@@ -1,17 +1,21 @@
 """Streams and merges under late rows, copies across batches, and failures at the worst moment."""
 
+import json
 import random
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysift.plans.outcomes import merge_reports, read_outcomes
-from paysift.queries import inputs
+from paysift.queries import inputs, streams
 from paysift.queries.sql import duckdb_sql
 from paysift.sources import sinks
-from paysift.sources.tables import EXPORT_LINES, PAYMENTS, REPORTS, REQUESTS, SCORES
+from paysift.sources.tables import BUNDLES, EXPORT_LINES, PAYMENTS, REPORTS, REQUESTS, SCORES
 from paysift.streaming import ingest, runner, scoring, statistics
+from paysift.streaming.json_lines import JsonLinesStream
 from paysift.streaming.replay import in_arrival_order, replay
 from tests import samples
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -24,10 +28,15 @@ def shuffled_deliveries(spark, table):
     return [samples.as_frame(spark, table, records[part::2]) for part in range(2)]
 
 
+def as_feed(deliveries):
+    first, second = (rows.selectExpr("*", f"{at} AS delivery") for at, rows in enumerate(deliveries))
+    return first.union(second)
+
+
 @pytest.fixture
-def replay_with_failures(monkeypatch):
+def replay_with_failures(monkeypatch, output):
     """Replay so that every batch fails once, after its writes and before Spark has noted them."""
-    failed = set()
+    failed, start_stream = set(), runner.start_stream
 
     def failing_once(stream, write_batch, *arguments, **options):
         def write_then_fail(batch, batch_id):
@@ -36,7 +45,7 @@ def replay_with_failures(monkeypatch):
                 failed.add(batch_id)
                 raise OSError("power cut")
 
-        return runner.start_stream(stream, write_then_fail, *arguments, **options)
+        return start_stream(stream, write_then_fail, *arguments, **options)
 
     def replay_job(start, *feeds):
         def fail_then_restart(*streams):
@@ -44,9 +53,9 @@ def replay_with_failures(monkeypatch):
                 start(*streams).awaitTermination()
             return start(*streams)
 
-        replay(fail_then_restart, *feeds)
+        replay(fail_then_restart, output, *map(as_feed, feeds))
 
-    for module in (ingest, scoring, statistics):
+    for module in (ingest, runner, scoring, statistics):
         monkeypatch.setattr(module, "start_stream", failing_once)
     return replay_job
 
@@ -102,10 +111,76 @@ def test_a_watched_folder_loads_each_new_file_under_its_own_header(spark, tmp_pa
 def test_deliveries_hold_every_row_once(spark, odd_dir):
     reports = REPORTS.read(spark, odd_dir)
 
-    first, second, third = in_arrival_order(reports, "report_id")
+    feed = in_arrival_order(reports, "report_id")
+
+    assert_same_table(feed.drop("delivery"), reports)
+    sizes = dict(feed.groupBy("delivery").count().collect())
+    assert sorted(sizes) == [0, 1, 2] and min(sizes.values()) > reports.count() / 5
+
+
+@pytest.mark.parametrize("query", [streams.stream_class_profile, streams.stream_read_transactions])
+def test_a_second_replay_into_the_same_folder_changes_nothing(
+    spark, odd_dir, tiny_dir, output, query
+):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    first = query(spark, odd_dir, output).toArrow()
+    commits = sorted(Path(output).glob("checkpoint/commits/[0-9]*"))
+
+    assert_same_table(query(spark, odd_dir, output), first)
+
+    assert sorted(Path(output).glob("checkpoint/commits/[0-9]*")) == commits != []
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    with pytest.raises(ValueError, match="other rows"):
+        query(spark, tiny_dir, output)
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    job = statistics.ClassProfileStream(spark, output)
+    backlog = PAYMENTS.read(spark, odd_dir).repartition(3).selectExpr("*", "0 AS delivery")
 
-    assert_same_table(first.union(second).union(third), reports)
-    assert min(first.count(), second.count(), third.count()) > reports.count() / 5
+    replay(job.start, output, backlog)
+
+    assert len(list(Path(output).glob("checkpoint/commits/[0-9]*"))) == 3
+    assert len(list(Path(output).glob("checkpoint/state/0/[0-9]*"))) == statistics.STATE_PARTITIONS
+    assert_same_table(job.read(), run_sql(duckdb_sql("stream_class_profile"), odd_dir))
+
+
+def test_dates_at_both_ends_of_the_calendar_are_matched(spark, tmp_path):
+    times = [datetime.min, samples.START, datetime.max]
+    requests = [samples.request(at, samples.body(), received_at=t) for at, t in enumerate(times)]
+    reports = [samples.report(9 - at, at, 0, 1) | {"reported_at": t} for at, t in enumerate(times)]
+    tables = {REQUESTS: requests, REPORTS: reports, BUNDLES: samples.odd_bundles()}
+
+    matches = streams.stream_outcome_join(spark, samples.write_folder(tmp_path, tables))
+
+    assert rows_of(matches, "request_id", "report_id") == [(0, 9), (1, 8), (2, 7)]
+
+
+def test_json_lines_keep_their_ids_through_failures(
+    spark, odd_dir, tmp_path, output, replay_with_failures
+):
+    inbox, job = tmp_path / "inbox", JsonLinesStream(spark, output)
+    inbox.mkdir()
+    live, good = inputs.live(spark, odd_dir), " " + samples.body()
+
+    for delivery in "ba":
+        (inbox / f"{delivery}1.jsonl").write_text(f"{good}\n  \n\n{good}\n")
+        (inbox / f"{delivery}2.jsonl").write_text(f"{{\n{samples.body(Amount='-1')}")
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job.watch(str(inbox), live).awaitTermination()
+        before_restart = rows_of(job.read())
+        job.watch(str(inbox), live).awaitTermination()
+        assert rows_of(job.read()) == before_restart
+
+    lines = job.read().toPandas()
+    assert lines["line_id"].is_unique and (lines["line_text"] == good).sum() == 4
+    counts = {"": 4, "Amount:negative": 2, "body:malformed": 2}
+    assert lines["reasons"].value_counts().to_dict() == counts
+    files = Path(output).glob("answers/*/*.json")
+    answers = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    fields = ["line_id", "is_fraud", "fraud_probability", "threshold_used", "risk_level"]
+    assert [list(answer) for answer in answers] == [fields] * 4
 
 
 def test_reports_can_be_merged_in_any_order_and_twice(spark, odd_dir, output):

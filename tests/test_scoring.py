@@ -1,12 +1,15 @@
 """Validating and answering requests. All bodies are made up, many of them corrupted on purpose."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from paysift.functions.decisions import response
-from paysift.models.bundle import complete_bundles
+from paysift.models.bundle import latest_bundles
 from paysift.operators.monitoring import shadow_comparison, with_responses
 from paysift.plans import score
+from paysift.queries.serving import rescore_and_merge
 from paysift.runtime import small_table
 from paysift.sources.requests import parse_requests, read_request_files, valid_requests
 from paysift.sources.tables import BUNDLES, REQUESTS
@@ -17,7 +20,7 @@ from tests.compare import plan_of, rows_of
 @pytest.fixture
 def bundles(spark, odd_dir):
     """A forest, boosted trees and a linear model."""
-    return complete_bundles(BUNDLES.read(spark, odd_dir))
+    return latest_bundles(BUNDLES.read(spark, odd_dir), 3)
 
 
 def test_each_odd_body_is_answered_or_quarantined_with_its_reasons(spark, bundles, output):
@@ -40,6 +43,24 @@ def test_quoted_numbers_are_read_and_the_last_of_a_repeated_key_wins(spark):
     assert (row.well_formed, row.amount, row.v1, row.v2, row.v3) == (True, 150.0, 0.5, -7.0, None)
 
 
+def test_no_size_or_depth_makes_strict_json_malformed(spark):
+    cases = [
+        (samples.body(V1="0." + "1" * 1_200), []),
+        (samples.body(V1="9" * 1_200), ["V1:not_number"]),
+        (samples.body(extra="9" * 1_200), []),
+        (samples.body(extra="[" * 5_000 + "]" * 5_000, V1='"2"'), []),
+        (samples.body(extra="[" * 5_000 + "]" * 4_999), ["body:malformed"]),
+        (samples.body(**{"k" * 60_000: "1"}), []),
+        (samples.body(**{"V1" + " " * 60_000: '"x"'}, memo='"' + r'\":' * 30_000 + '"'), []),
+        (samples.body(**{"k" * 60_000 + "\t": "1"}), ["body:malformed"]),
+    ]
+    records = [samples.request(at, text) for at, (text, _) in enumerate(cases)]
+
+    parsed = parse_requests(samples.as_frame(spark, REQUESTS, records))
+
+    assert rows_of(parsed, "request_id", "errors") == [(at, e) for at, (_, e) in enumerate(cases)]
+
+
 def test_flag_and_risk_level_use_the_unrounded_probability(spark):
     cases = [
         (0.00005, 0.5, False, 0.0, "LOW"),
@@ -86,6 +107,22 @@ def test_repeating_a_rescore_changes_nothing(spark, odd_dir, bundles, output):
     }
 
 
+@pytest.mark.parametrize(
+    ("times", "actions"),
+    [
+        ([samples.START, datetime(9999, 12, 30), datetime.max], ["kept", "updated", "inserted"]),
+        ([datetime.min, datetime(1, 1, 2)], ["updated", "inserted"]),
+    ],
+)
+def test_a_rescore_works_at_both_ends_of_the_calendar(spark, tmp_path, times, actions):
+    requests = [samples.request(at, samples.body(), received_at=t) for at, t in enumerate(times)]
+    data_dir = samples.write_folder(tmp_path, {REQUESTS: requests, BUNDLES: samples.odd_bundles()})
+
+    merged = rescore_and_merge(spark, data_dir)
+
+    assert rows_of(merged, "request_id", "last_action") == list(enumerate(actions))
+
+
 def test_a_lone_bundle_has_no_shadows(spark, odd_dir, bundles):
     valid = valid_requests(REQUESTS.read(spark, odd_dir))
 

@@ -10,6 +10,7 @@ from paysift import cli
 from paysift.models.training import Forest, Logistic
 from paysift.plans.end_to_end import Workflow
 from paysift.plans.score import responses_table
+from paysift.queries import training
 from paysift.queries.catalog import QUERIES
 from paysift.sources.tables import EXPORT_LINES, REQUESTS
 from paysift.streaming.scoring import ScoringStream
@@ -34,16 +35,36 @@ def requests(spark):
     return samples.as_frame(spark, REQUESTS, records)
 
 
-def test_a_run_that_was_cut_short_resumes_after_its_last_stage(spark, requests, output):
+@pytest.fixture
+def lines(spark):
+    return samples.as_frame(spark, EXPORT_LINES, samples.export("a.csv", LINES))
+
+
+@pytest.fixture
+def stages_run(caplog):
+    """Gives the stages that have begun since it was last called."""
+    caplog.set_level("INFO", "paysift.plans.end_to_end")
+
+    def since_last_call():
+        names = [record.args[0] for record in caplog.records if record.msg.startswith("stage")]
+        caplog.clear()
+        return names
+
+    return since_last_call
+
+
+def test_a_run_that_was_cut_short_resumes_after_its_last_stage(
+    spark, lines, requests, output, stages_run
+):
     workflow = Workflow(spark, output, QUICK)
-    lines = samples.as_frame(spark, EXPORT_LINES, samples.export("a.csv", LINES))
     with pytest.raises(Exception, match="body"):
         workflow.run(lines, requests.drop("body"))
-    finished = json.loads(Path(output, "progress.json").read_text())
+    finished = json.loads(Path(output, "progress.json").read_text())["finished"]
+    stages_run()
 
-    answers = workflow.run(lines.limit(0), requests).orderBy("request_id").toPandas()
+    answers = workflow.run(lines.repartition(3), requests).orderBy("request_id").toPandas()
 
-    assert finished == ["load", "prepare", "train", "tune"]
+    assert (finished, stages_run()) == (["load", "prepare", "train", "tune"], ["score"])
     assert brute_force.auc(LABELS, answers["fraud_probability"]) > 0.85
     assert set(answers["model_name"]) == {workflow.bundle().meta["model_name"]}
     assert set(answers["threshold_used"]) == {workflow.bundle().meta["best_threshold"]}
@@ -51,6 +72,25 @@ def test_a_run_that_was_cut_short_resumes_after_its_last_stage(spark, requests,
         workflow.run(lines.limit(0), requests)
 
 
+def test_a_rerun_with_other_exports_starts_again_at_loading(
+    spark, tmp_path, output, stages_run, monkeypatch
+):
+    monkeypatch.setattr(training, "Workflow", partial(Workflow, candidates=QUICK[:1]))
+    requests = [samples.request(at, text) for at, text in enumerate(BODIES)]
+
+    def run_on(name: str, export: list[str]):
+        tables = {EXPORT_LINES: samples.export("a.csv", export), REQUESTS: requests}
+        data_dir = samples.write_folder(tmp_path / name, tables)
+        return training.files_to_decisions(spark, data_dir, output)
+
+    with pytest.raises(ValueError, match="two rows"):
+        run_on("without frauds", [line for line in LINES if not line.endswith(",1")])
+    assert stages_run() == ["load", "prepare"]
+
+    assert run_on("whole", LINES).count() == len(LABELS)
+    assert stages_run() == ["load", "prepare", "train", "tune", "score"]
+
+
 def test_the_stages_run_one_by_one_from_real_files(
     spark, requests, tmp_path, output, monkeypatch, capsys
 ):
@@ -71,7 +111,10 @@ def test_the_stages_run_one_by_one_from_real_files(
     run("tune")
     run("score", "--requests", tmp_path / "requests.jsonl", "--json-lines")
     run("serve", "--requests", tmp_path / "inbox")
+    run("serve", "--requests", tmp_path / "*.jsonl", "--json-lines")
 
+    assert len(run("runs").splitlines()) == len(QUICK)
+    assert spark.read.json(f"{output}/json_stream/answers").count() == len(LABELS)
     batch, stream = responses_table(spark, output), ScoringStream(spark, f"{output}/stream")
     assert batch.accepted().count() == len(LABELS)
     assert rows_of(batch.accepted()) == rows_of(stream.responses.read().drop("received_at"))

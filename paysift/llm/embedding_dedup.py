@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.components import unite, with_component_minimum
-from paysift.llm.execution import join_spread, runs, shuffle_partitions, with_part_counts
+from paysift.llm.execution import runs, with_part_counts
 from paysift.llm.product_codes import CapFilters
 from paysift.llm.vectors import common_dimension, directions, is_sound, matrix
-from paysift.runtime import materialize
+from paysift.operators.joins import join_spread
+from paysift.runtime import materialize, shuffle_partitions
 
 VECTORS_PER_PART = 512
 

@@ -1,21 +1,17 @@
-"""Ways of spreading work that the corpus operators share: text kernels, samples and hot keys."""
+"""Ways of spreading work that the corpus operators share: text kernels, samples and groups."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from paysift.runtime import broadcast_if_small
 
-HOT_SHARE = 0.002
-"""A key that holds this share of a table's rows is spread over several tasks."""
-
 TEXTS_PER_BATCH = 256
 
 
@@ -45,39 +41,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks into which the session deals a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """At most ``size`` of the ``total`` rows, chosen by a hash of ``key`` whatever their layout."""
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
     return rows.where(draw * total < 1.2 * size + 100).orderBy(draw, key).limit(size)
 
 
-def join_spread(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Join rows to a table with one row per key, dealing each hot key over a third of all tasks.
-
-    The hot keys come from one pass of a bounded sketch over ``rows``, or over ``like``, a table that
-    is cheaper to scan and in which the same keys are frequent.
-    """
-    tag = f"xxhash64({', '.join(keys)})"
-    tags = (rows if like is None else like).selectExpr(f"{tag} AS tag")
-    hot = ", ".join(f"{value}L" for value in tags.stat.freqItems(["tag"], HOT_SHARE).first()[0])
-    tasks = math.ceil(shuffle_partitions(rows.sparkSession) / 3)
-    ways = F.expr(f"IF({tag} IN ({hot or 'NULL'}), {tasks}, 1)")
-    salted = rows.withColumn("salt", F.spark_partition_id() % ways)
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
-
-
 def with_part_counts(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
     """Add ``parts``: into how many parts of about ``rows_per_part`` a row's group must be cut."""
     parts = F.ceil(F.count("*") / rows_per_part).alias("parts")

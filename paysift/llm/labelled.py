@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.execution import bounded_sample, shuffle_partitions
-from paysift.runtime import broadcast_if_small, materialize
+from paysift.llm.execution import bounded_sample
+from paysift.runtime import broadcast_if_small, materialize, shuffle_partitions
 
 FOLDS = 4
 MAX_SAMPLE_TASKS = 32

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.execution import shuffle_partitions, unused_name
-from paysift.runtime import materialize
+from paysift.llm.execution import unused_name
+from paysift.runtime import materialize, shuffle_partitions
 from paysift.schema import SEED
 
 UNPLACED = -1

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.execution import bounded_sample, runs, shuffle_partitions
+from paysift.llm.execution import bounded_sample, runs
 from paysift.llm.router import Router, balanced_partition, train_router
 from paysift.llm.vectors import common_dimension, directions, is_sound, matrix
-from paysift.runtime import materialize
+from paysift.runtime import materialize, shuffle_partitions
 from paysift.schema import SEED
 
 GRAPH_DEGREE = 10

@@ -19,13 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from paysift.llm.components import unite, with_component_minimum
-from paysift.llm.execution import (
-    expand_ranges,
-    join_spread,
-    per_text,
-    unused_name,
-    with_part_counts,
-)
+from paysift.llm.execution import expand_ranges, per_text, unused_name, with_part_counts
+from paysift.operators.joins import join_spread
 from paysift.runtime import materialize
 
 BITS = 64

@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysift.llm import warc_format
-from paysift.llm.execution import join_spread, shuffle_partitions
 from paysift.llm.warc_format import END_OF_RECORD, Draft, format_head, parse_head, split_head
-from paysift.runtime import materialize
+from paysift.operators.joins import join_spread
+from paysift.runtime import materialize, shuffle_partitions
 from paysift.sources import files
 
 RECORDS_PER_ARCHIVE = 100_000

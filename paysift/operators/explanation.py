@@ -103,7 +103,8 @@ def _blocks_with_donors(
     """Per class, blocks of its rows (``turn`` 0) with the rows whose values they take (from 1).
 
     The rows are numbered in a seeded random order, the rare class first. A permutation sends row
-    ``i`` to row ``(a * i + b) mod n``, with a random ``b`` and a random ``a`` that is prime to ``n``.
+    ``i`` to row ``(a * i + b) mod n``, with a random ``b`` and a random ``a`` that is prime to
+    ``n``.
     """
     rare, total = minority_label(sizes), sum(sizes.values())
     draw = f"struct({LABEL} != {rare}, xxhash64({seed}L, 'order', txn_id), txn_id) AS draw"

@@ -307,7 +307,8 @@ def _steps_around(edges: np.ndarray, usable: DataFrame) -> DataFrame:
             labels = batch[LABEL].to_numpy()
             for at, values in enumerate(stack_columns(batch.select(FEATURES).columns)):
                 edge = np.searchsorted(edges[at], values)
-                np.add.at(counts[at].ravel(), 4 * edge + 2 * (edges[at, edge] == values) + labels, 1)
+                slot = 2 * edge + (edges[at, edge] == values)
+                np.add.at(counts[at].ravel(), 2 * slot + labels, 1)
         features, slots = counts.any(axis=2).nonzero()
         columns = [features.astype(np.int32), slots, *counts[features, slots].T]
         yield pa.record_batch(columns, names=["feature_no", "slot", "n_legitimate", "n_fraud"])

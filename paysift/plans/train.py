@@ -65,9 +65,9 @@ def train_and_select(
     """Fit every candidate on the splits in ``prepared`` and compare them on the test side.
 
     Each training adds a folder under ``runs``, with every candidate's bundle and
-    ``evaluation.json``. The comparison goes to ``comparison`` as CSV, and the bundle with the highest
-    rounded F1 to ``model``; the earlier candidate wins a tie. That bundle is untuned, whatever
-    threshold its predecessor had.
+    ``evaluation.json``. The comparison goes to ``comparison`` as CSV, and the bundle with the
+    highest rounded F1 to ``model``; the earlier candidate wins a tie. That bundle is untuned,
+    whatever threshold its predecessor had.
     """
     learners = _by_name(candidates)
     names = list(learners)

@@ -52,7 +52,7 @@ class JsonLinesStream:
                     "answers": answered.where("is_valid").select("line_id", *RESPONSE_FIELDS),
                     "rejects": answered.where("NOT is_valid").drop("is_valid", *RESPONSE_FIELDS),
                 }
-                in_parallel(self.spark, lambda sink: self._write(sink, sides[sink], batch_id), sides)
+                in_parallel(self.spark, lambda side: self._write(*side, batch_id), sides.items())
 
         return start_on_text_files(self.spark, folder, answer, self.output, self.interval)
 

@@ -55,8 +55,8 @@ def replay(
             replace_table(feed, waiting, "delivery")
             files.make_folder(spark, inbox)
         else:
-            stored = spark.read.schema(rows.schema).parquet(waiting, inbox, recursiveFileLookup=True)
-            if fingerprint(stored) != fingerprint(rows):
+            reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+            if fingerprint(reader.parquet(waiting, inbox)) != fingerprint(rows):
                 raise ValueError(f"{output} holds the replay of other rows; choose a new folder")
         streams.append(parquet_stream(spark, inbox, rows.schema, bounded=not whole))
 

@@ -114,7 +114,8 @@ def test_any_number_of_bundles_is_scored(spark, tmp_path):
     scores = dict(rows_of(predict(spark, data_dir), "bundle_name", "probability"))
 
     log_odds = {name: np.log(score / (1 - score)) for name, score in scores.items()}
-    assert {name: x - log_odds["model 0"] for name, x in log_odds.items()} == pytest.approx(intercepts)
+    shifts = {name: value - log_odds["model 0"] for name, value in log_odds.items()}
+    assert shifts == pytest.approx(intercepts)
 
 
 def test_tuning_keeps_the_other_metadata_and_can_be_repeated(spark, odd_dir, usable, output):

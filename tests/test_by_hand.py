@@ -87,7 +87,7 @@ SHARP = "model_name = 'sharp'"
             [("v2", True, False), ("v3", False, True)],
         ),
         ("live_performance", "true", "n_scored n_pending tp fp fn tn", [(4, 1, 1, 1, 1, 0)]),
-        ("top_risk_queue", "position < 3", "request_id fraud_probability", [(0, 0.8808), (1, 0.7311)]),
+        ("top_risk_queue", "true", "position request_id", [(1, 0), (2, 1), (3, 2), (4, 3)]),
         (
             "reject_report",
             "true",

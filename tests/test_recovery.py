@@ -29,8 +29,8 @@ def shuffled_deliveries(spark, table):
 
 
 def as_feed(deliveries):
-    first, second = (rows.selectExpr("*", f"{at} AS delivery") for at, rows in enumerate(deliveries))
-    return first.union(second)
+    first, second = deliveries
+    return first.selectExpr("*", "0 AS delivery").union(second.selectExpr("*", "1 AS delivery"))
 
 
 @pytest.fixture

@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training: archive, extract, filter, mix and pack.
 
-Documents are ``(doc_id, text)``, pages ``(page_id, url, html)`` and vectors ``(vec_id, embedding)``.
-Operators read only the columns that they name, so other columns never disturb them. Nothing else in
-the library depends on this subpackage.
+Documents are ``(doc_id, text)``, pages ``(page_id, url, html)`` and vectors ``(vec_id,
+embedding)``. Operators read only the columns that they name, so other columns never disturb them.
+Nothing else in the library depends on this subpackage.
 """

@@ -24,9 +24,10 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each linked node but the smallest of its component, which is the root.
 
-    ``links`` has the integer columns ``node`` and ``other``. Every node points to smaller ones. Each
-    step ties a node's parents to the smallest of them and then skips a generation, so the number of
-    steps grows with the logarithm of the longest path. Every step is stored in the shared folder.
+    ``links`` has the integer columns ``node`` and ``other``. Every node points to smaller ones.
+    Each step ties a node's parents to the smallest of them and then skips a generation, so the
+    number of steps grows with the logarithm of the longest path. Every step is stored in the shared
+    folder.
     """
     ordered = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
     edges = materialize(ordered.where("node != parent").distinct())

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: join on spherical-cap filters, then verify every cosine.
 
 Equal vectors are merged first. The join on filters moves only numbers, and drops the many filters
-that a single vector passes. Filters with the same smallest member make one meeting, so that a vector
-travels a few times rather than once per filter. A crowded meeting is cut into tiles. A pair counts
-in the first meeting that it shares, and tasks return totals per vector, never the pairs themselves.
+that a single vector passes. Filters with the same smallest member make one meeting, so that a
+vector travels a few times rather than once per filter. A crowded meeting is cut into tiles. A pair
+counts in the first meeting that it shares, and tasks return totals per vector, never the pairs
+themselves.
 """
 
 import itertools

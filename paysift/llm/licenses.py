@@ -148,6 +148,7 @@ def _verified(bands: DataFrame) -> DataFrame:
         bands.withColumn("walk", F.expr(walk))
         .withColumn("first_word", F.expr("bigint(anchors[0].place)"))
         .withColumn("last_word", F.expr("bigint(walk.place + width - 1)"))
-        .withColumn("similarity", F.expr("walk.matched / greatest(size, last_word - first_word + 1)"))
+        .withColumn("longer", F.expr("greatest(size, last_word - first_word + 1)"))
+        .withColumn("similarity", F.expr("walk.matched / longer"))
         .where("similarity >= min_similarity")
     )

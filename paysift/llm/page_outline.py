@@ -38,14 +38,15 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe toolbar widget".split()
+    " navbar navigation newsletter notice pagination popup promo related replies reply share"
+    " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
 OUTSIDE_ARTICLE = 0.25
 """The credit of text that lies outside the element which the page itself calls its article."""
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,8 +54,8 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 class Node:
     """All of a page's elements that have one name and one parent node.
 
-    ``style`` lists the names of their child elements. ``credit``, from 0 to 1, is how far the markup
-    allows that their text is part of the article.
+    ``style`` lists the names of their child elements. ``credit``, from 0 to 1, is how far the
+    markup allows that their text is part of the article.
     """
 
     parent: int
@@ -82,8 +83,9 @@ class _Open(NamedTuple):
 def outline(html: bytes) -> tuple[list[Node], list[Block]]:
     """The nodes, parents first, and the blocks in page order; any bytes make a page."""
     reader = _Reader()
-    # The parser refuses marked sections that it does not know; browsers take them as comments.
-    reader.feed(html.decode("utf-8-sig", errors="replace").replace("<![", "<!-["))
+    # The parser refuses unknown marked sections, which browsers take as comments, and huge numbers.
+    text = html.decode("utf-8-sig", errors="replace").replace("<![", "<!-[")
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", text))
     reader.close()
     reader.end_block()
     reader.give_credit()

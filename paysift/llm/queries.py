@@ -1,7 +1,8 @@
 """Ready-made corpus jobs over a data folder, each with its production settings.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding,
+label).
 """
 
 import os
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language posterior, and its rate and copies in a mix at the target weights."""
+    """Each document's language posterior, and its rate and copies in the target mix."""
     docs = read_table(spark, data_dir, "documents")
     return language_mixture(docs).plan(docs)
 

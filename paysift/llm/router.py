@@ -16,7 +16,9 @@ TRAINING_BATCH = 512
 LEARNING_RATE = 0.05
 
 
-def balanced_partition(neighbors: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
+def balanced_partition(
+    neighbors: np.ndarray, parts: int, random: np.random.Generator
+) -> np.ndarray:
     """The part of each node, such that few edges are cut and no part is a tenth above the mean.
 
     Row ``i`` of ``neighbors`` lists the nodes nearest to node ``i``. Recursive spectral bisection

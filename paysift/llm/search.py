@@ -61,7 +61,7 @@ class PartitionIndex:
     sizes: np.ndarray
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Search each query's ``probes`` likeliest partitions, or more if they hold too few rows."""
+        """Search each query's ``probes`` likeliest partitions, or more if those are too small."""
         router, sizes = self.router, self.sizes
 
         @F.arrow_udf("array<int>")

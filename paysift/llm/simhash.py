@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -58,7 +58,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     Repeated rows are all returned. A null id links but names no component, so a component of only
     such rows has a null id. An empty table gives an empty result.
     """
-    grouped = _with_leaders(docs, shingle_words, radius)
+    prints, leaders = _fingerprints_and_leaders(docs, shingle_words, radius)
+    grouped = join_spread(prints, leaders, ["node"], "inner")
     return grouped.selectExpr("row.doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
 
 
@@ -75,15 +76,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return single.where(F.col(place) == 1).join(kept, key, "left_semi").drop(key, place)
 
 
-def _row_key():
+def _row_key() -> Column:
     """Tells apart the different texts of a repeated id, and sorts null ids last."""
     return F.expr("struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS digest)")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    return join_spread(*_fingerprints_and_leaders(docs, shingle_words, radius), ["node"], "inner")
-
-
 def _fingerprints_and_leaders(
     docs: DataFrame, shingle_words: int, radius: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +185,8 @@ def _plant_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         forests = [Forest.plant(mask, nodes.values.to_numpy()) for mask, nodes in shards]
         nodes = pa.array([forest.nodes for forest in forests], pa.list_(pa.int64()))
         edges = pa.array([forest.edges for forest in forests], pa.list_(pa.int64()))
-        yield batch.drop_columns("nodes").append_column("nodes", nodes).append_column("edges", edges)
+        keys = batch.drop_columns("nodes")
+        yield keys.append_column("nodes", nodes).append_column("edges", edges)
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

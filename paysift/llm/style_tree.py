@@ -31,6 +31,7 @@ MAX_PRESENTATION_SHARE = 0.25
 REPEATED_TEXT = 0.1
 """The importance of text that stands on every page. It is not 0, as a site may hold only copies."""
 
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _PROFILE = """struct<layout long, nodes array<struct<path long, parent int, credit double>>,
     features array<struct<node int, feature int, size int, linked int>>>"""
 _BLOCKS = "struct<layout long, blocks array<struct<node int, text string>>>"
@@ -65,7 +66,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFram
 
 
 def _site() -> Column:
-    host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)", 1))
+    host = F.lower(F.regexp_extract("url", _HOST, 1))
     return F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64(F.lit(0), "html"))
 
 
@@ -116,11 +117,11 @@ def _verdicts(profiles: DataFrame, tree: DataFrame, min_importance: float) -> Da
         .selectExpr("site", "layout", "posexplode(nodes) AS (number, node)")
         .select("site", "layout", "number", "node.*")
     )
-    figures = ("number", "parent", "credit", "styles", "presentation", "content", "chars", "unlinked")
+    figures = "struct(number, parent, credit, styles, presentation, content, chars, unlinked)"
     return (
         join_spread(layouts, tree, ["site", "path"], "inner")
         .groupBy("site", "layout")
-        .agg(F.sort_array(F.collect_list(F.struct(*figures))).alias("nodes"))
+        .agg(F.sort_array(F.collect_list(F.expr(figures))).alias("nodes"))
         .select("site", "layout", prune("nodes").alias("kept"))
     )
 
@@ -145,7 +146,8 @@ def kept_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
     for number, node in enumerate(nodes):
         share = min(1 - ATTENUATION ** node["styles"], MAX_PRESENTATION_SHARE)
         composite = share * node["presentation"] + (1 - share) * mass[number] / (chars[number] or 1)
-        branches.append(number == 0 or (branches[node["parent"]] and stays(composite, mass[number])))
+        important = stays(composite, mass[number])
+        branches.append(number == 0 or (branches[node["parent"]] and important))
     return [alive and stays(*own) for alive, *own in zip(branches, content, own_mass, strict=True)]
 
 

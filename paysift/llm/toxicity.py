@@ -52,7 +52,7 @@ SEED_TEXTS = 20
 STEM_LENGTHS = (4, 5, 6)
 WORDS_PER_STEM = 3
 TERM_PRIOR, TERM_LIFT = 0.002, 100
-"""Before any label: the share of terms that are toxic, and how much likelier toxic texts use them."""
+"""The prior: the share of terms that are toxic, and how much likelier toxic texts use them."""
 
 FULL_WEIGHT_LIFT = 1000
 MIN_WEIGHT = 0.02

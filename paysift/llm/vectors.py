@@ -11,7 +11,7 @@ from paysift.functions.arrays import stack_lists
 
 
 def is_sound(dimension: int | None = None) -> Column:
-    """Whether ``embedding`` has only finite components, not all zero, and so many if that is given."""
+    """Whether ``embedding`` has only finite components, not all zero, and so many if given."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     sound = finite & F.exists("embedding", lambda x: x != 0)
     return sound if dimension is None else sound & (F.size("embedding") == dimension)

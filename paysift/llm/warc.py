@@ -53,8 +53,9 @@ def write_archives(
     """Write one response record per row, in archives that are each one quick gzip stream.
 
     Returns the manifest: ``archive, record_id, page_id, url, payload_digest, payload_bytes``. The
-    payload is the html in UTF-8, and empty for null. Rows with null or repeated ids are records like
-    any other. An empty table writes no file. An archive ends after ``bytes_per_archive`` of records.
+    payload is the html in UTF-8, and empty for null. Rows with null or repeated ids are records
+    like any other. An empty table writes no file. An archive ends after ``bytes_per_archive`` of
+    records.
     """
     folder = files.make_folder(pages.sparkSession, folder)
     rows = pages.selectExpr("bigint(page_id)", "make_valid_utf8(url) AS url", "binary(html)")
@@ -136,7 +137,9 @@ def _map_rows(rows: DataFrame, function, layout: str) -> DataFrame:
     return rows.mapInArrow(run, layout)
 
 
-def _write_pages(pages: Iterable[dict], folder: str, captured_at: str, limit: int) -> Iterator[dict]:
+def _write_pages(
+    pages: Iterable[dict], folder: str, captured_at: str, limit: int
+) -> Iterator[dict]:
     """A file is named after its records, so attempts that see other rows never overwrite it."""
     task = TaskContext.get().partitionId()
     records = (_response(page, (task, at), captured_at) for at, page in enumerate(pages))
@@ -159,12 +162,12 @@ def _write_pages(pages: Iterable[dict], folder: str, captured_at: str, limit: in
 def _response(page: dict, place: tuple[int, int], captured_at: str) -> tuple[dict, bytes]:
     payload, url = page["html"] or b"", warc_format.target_uri(page["url"])
     digest = warc_format.payload_digest(payload)
-    identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {captured_at} {page['page_id']} {digest} {place}")
+    capture = f"{url} {captured_at} {page['page_id']} {digest} {place}"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     http += b"Content-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "response",
-        "WARC-Record-ID": f"<{identity.urn}>",
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>",
         "WARC-Date": captured_at,
         "WARC-Target-URI": url,
         "WARC-Page-ID": page["page_id"],

@@ -102,7 +102,7 @@ def inflated(uri: str) -> Iterator[BinaryIO]:
 
 
 class Draft:
-    """A file under a hidden name until it is whole, so that a lost task leaves nothing half done."""
+    """A file under a hidden name until it is whole, so that a lost task publishes nothing."""
 
     def __init__(self, folder: str):
         self._system, self._folder = FileSystem.from_uri(folder)

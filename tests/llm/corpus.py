@@ -52,5 +52,5 @@ ODD_DOCUMENTS = [
     (-4, prose(9_003)),
     (-5, prose(9_004, words=40_000)),
     (-6, "x" * 100_000),
-    (2**62, "\x00 🧾 größe İK  "),
+    (2**62, "\x00 🧾 größe\u00a0İK \u2028"),
 ]

@@ -25,7 +25,7 @@ def test_every_exact_occurrence_is_a_span_and_nothing_runs_in_python(spark, monk
     )
     generator = random.Random(0)
     parts = "MIT|mit|License|license|licenses|Apache|General Public|public|é|K|k|2".split("|")
-    gaps = [" ", " ", "\n", "-", ", ", "_", "", " "]
+    gaps = [" ", " ", "\n", "-", ", ", "_", "", "\u00a0"]
     rows = [
         (at, "".join(generator.choice(parts) + generator.choice(gaps) for _ in range(at % 40)))
         for at in range(400)
@@ -45,7 +45,7 @@ def test_every_exact_occurrence_is_a_span_and_nothing_runs_in_python(spark, monk
             if words[at : at + len(phrase)] == phrase
         ]
         expected[doc_id, len(words), tuple(sorted(spans))] += 1
-    assert Counter((a, b, tuple(map(tuple, spans))) for a, b, spans in scanned.collect()) == expected
+    assert Counter((*row[:2], tuple(row.spans)) for row in scanned.collect()) == expected
     assert not re.search("Python|Pandas|Arrow|NestedLoop", plan_of(scanned) + plans[0])
     assert "Exchange hashpartitioning" not in plans[0]
 

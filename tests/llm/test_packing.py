@@ -38,7 +38,7 @@ def triplets(bins: int) -> list[int]:
 def test_remembering_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encode = encoder(tokenizer.to_str())
-    parts = [*"aZ9'sΣé.!  \t\n\x0b\x1c ́ 🧾", "<|endoftext|>", "the"]
+    parts = [*"aZ9'sΣé.!  \t\n\x0b\x1c\u00a0\u0301\u2028🧾", "<|endoftext|>", "the"]
 
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.sampled_from(parts), max_size=30).map("".join))

@@ -48,7 +48,7 @@ def clustered(seed: int, count: int) -> np.ndarray:
 
 
 @settings(deadline=None)
-@given(st.text("aAbÉé \t\n\x0b\x1c ", max_size=60))
+@given(st.text("aAbÉé \t\n\x0b\x1c\u00a0", max_size=60))
 def test_the_fingerprint_is_as_defined(text):
     assert simhash.fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
 
@@ -111,7 +111,7 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
 
     assert len(least) < len(set(prints))
     assert Counter((doc_id, value % 2**64, group) for doc_id, value, group in found) == Counter(
-        (doc_id, value, least[roots[value]]) for (doc_id, _), value in zip(rows, prints, strict=True)
+        (row[0], value, least[roots[value]]) for row, value in zip(rows, prints, strict=True)
     )
     assert kept.schema == docs.schema
     assert Counter(row.doc_id for row in kept.collect()) == Counter(least.values())

@@ -23,6 +23,7 @@ SINGLE_PAGES = [
     ("<p><b>un</b>broken<br>line<p>next<ul><li>one<li>two</ul>", "unbroken line next one two"),
     ("<div hidden>a</div><div style='display: none'>b</div><p>c</p></span></div>", "c"),
     ("<![odd[ x ]]><p>text", "text"),
+    (f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\ufffdA"),
     (
         "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body "
         "<a href=x>link</a>.<div class='ad-slot'>Buy</div><form>Join</form><p>End.</p><section "
@@ -45,7 +46,8 @@ def unmarked_page(number: int, blocks: list[str], motto: str) -> str:
     """A page whose markup does not say which part is the template."""
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks)
     return (
-        f"<div class=k1>{motto}</div><div><div><p>{corpus.prose(-1, 400)}<p>Visit {number % 2}</div>"
+        f"<div class=k1>{motto}</div>"
+        f"<div><div><p>{corpus.prose(-1, 400)}<p>Visit {number % 2}</div>"
         f"<div id=q{number}>{paragraphs}<div class=z>Tell a friend</div></div></div>"
         f"<div class=w>{corpus.prose(-2, 40)}<div class=v>{number}</div></div>"
     )

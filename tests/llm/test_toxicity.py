@@ -21,7 +21,7 @@ def matched_weight(text: str) -> float:
 
 @pytest.mark.parametrize(
     "disguise",
-    ["IDIOT", "1d10t", "id!ot", "іdіοt", "ídíöt", "ｉｄｉｏｔ", "id​iot", "𝐢𝐝𝐢𝐨𝐭", "idiot!!", "idiot$$$"],
+    "IDIOT 1d10t id!ot іdіοt ídíöt ｉｄｉｏｔ id\u200biot 𝐢𝐝𝐢𝐨𝐭 idiot!! idiot$$$".split(),
 )
 def test_disguises_are_folded_away(disguise):
     assert matched_weight(f"what an {disguise}, really") == pytest.approx(1.0)
@@ -65,7 +65,7 @@ def insulting(seed: int) -> str:
 
 def test_insults_are_learned_from_labels_and_found_in_unseen_texts(spark):
     rows = [(at, insulting(at) if at % 5 == 0 else corpus.prose(at)) for at in range(400)]
-    rows += [(400, "GRUNK! gr​unk, vl0rp zorbyx"), *corpus.ODD_DOCUMENTS]
+    rows += [(400, "GRUNK! gr\u200bunk, vl0rp zorbyx"), *corpus.ODD_DOCUMENTS]
     known = [(at, int(at % 5 == 0)) for at in range(300)]
     known += [(-1, 0), (-4, 0), (-4, 0), (None, 1), (7, None), (8, 3), (10**6, 1)]
     docs = corpus.documents(spark, rows)

@@ -25,7 +25,8 @@ PAGES = [
 
 
 def foreign_record(number: int, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nX-Note: a\r\n b\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+    head += "X-Note: a\r\n b\r\n"
     return f"{head}content-length:{len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 

@@ -161,7 +161,7 @@ class _Reader(HTMLParser):
         titled = self._with_ancestors(titles)
         only = articles if len(articles) == 1 else []
         declared = [number for number in articles if number in titled] or mains or only
-        wrappers = self._with_ancestors(declared or titles)
+        wrappers = titled | self._with_ancestors(declared)
         for number, node in enumerate(self.nodes[1:], 1):
             wraps = number in wrappers and 2 * sizes[number] > sizes[0]
             node.furniture = self.nodes[node.parent].furniture or (node.furniture and not wraps)

@@ -32,6 +32,7 @@ SINGLE_PAGES = [
         "Title Body link. End.",
     ),
     ("<form><div class='has-sidebar'><main>The whole story</main><nav>Up</nav>", "The whole story"),
+    ("<main><article class='post tag-social'><h1>Title</h1>Body</article></main>", "Title Body"),
     ("<main><pre><span class=comment># note</span>\nx = 1</pre></main>", "# note x = 1"),
     ("<div>" * 3_000 + "deep", "deep"),
     ("<p>word" * 20_000, " ".join(["word"] * 20_000)),

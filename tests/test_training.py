@@ -54,7 +54,7 @@ def test_the_default_candidates():
     assert [asdict(learner) for learner in CANDIDATES[1:]] == [
         {"n_trees": 100, "max_depth": 10, "fraud_weight": 1, "seed": 42},
         {"n_trees": 100, "max_depth": 6, "learning_rate": 0.1, "fraud_weight": 577, "seed": 42}
-        | {"max_bins": 32, "min_leaf_share": 0.0},
+        | {"max_bins": 32, "min_leaf_rows": 250},
     ]
 
 

@@ -6,7 +6,7 @@ expected tokens of each domain meet the targets. Tokens are words between ASCII
 
 The rates solve a least-squares problem by accelerated projected gradient. One step is one Spark
 aggregation over the posteriors. A rate follows from the document's posterior and the list of steps
-so far, so no rate is ever stored, joined or collected, and texts are never shuffled.
+so far, so no rate is ever joined or collected, and texts are never shuffled.
 """
 
 import math
@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.numeric import double_sql
 from paysift.llm.execution import per_text, unused_name
 from paysift.llm.labelled import Sample, labelled_sample, softmax
 from paysift.runtime import materialize
@@ -27,6 +28,8 @@ BUCKETS = 1 << 15
 SMOOTHING = 0.1
 """The part of a domain's word distribution that is borrowed from all domains together."""
 
+STEPS_PER_CHECKPOINT = 10
+
 
 def word_buckets(text: bytes) -> np.ndarray:
     """The hash bucket of every word."""
@@ -127,15 +130,24 @@ class Rates:
 
     def rate(self, posterior: str) -> Column:
         """The rate of the documents whose posteriors are in the named column."""
-        steps = ", ".join(f"array({', '.join(f'{x!r}D' for x in step)})" for step in self.steps)
+        return self.advanced(_state(posterior, self.start))["rate"]
+
+    def advanced(self, state: str, taken: int = 0) -> Column:
+        """A document's state after all steps, given SQL for that after the first ``taken``."""
+        steps = [f"array({', '.join(map(double_sql, step))})" for step in self.steps[taken:]]
         classes = range(len(self.target_tokens))
         slope = " + ".join(f"at.p[{domain}] * step[{domain + 1}]" for domain in classes)
         moved = f"at.rate + step[0] * (at.rate - at.before) - ({slope})"
-        projected = f"least(greatest({moved}, 0D), double('{self.max_rate}'))"
+        projected = f"least(greatest({moved}, 0D), {double_sql(self.max_rate)})"
         return F.expr(f"""aggregate(
-            CAST(array({steps}) AS array<array<double>>),
-            named_struct('rate', {self.start!r}D, 'before', {self.start!r}D, 'p', {posterior}),
-            (at, step) -> named_struct('rate', {projected}, 'before', at.rate, 'p', at.p)).rate""")
+            CAST(array({", ".join(steps)}) AS array<array<double>>),
+            {state},
+            (at, step) -> named_struct('rate', {projected}, 'before', at.rate, 'p', at.p))""")
+
+
+def _state(posterior: str, rate: float) -> str:
+    """SQL for a document's first state: its rate, that of the step before, and its posterior."""
+    return f"struct({double_sql(rate)} AS rate, {double_sql(rate)} AS before, {posterior} AS p)"
 
 
 def fit_rates(
@@ -170,11 +182,15 @@ def fit_rates(
     target = budget * shares / shares.sum() if shares.any() else now
     rates = Rates(start, max_rate, tuple(target.tolist()), tuple(now.tolist()))
     scale, streak = np.maximum(supply, 1.0), 0
+    state, stored = _state("posterior", start), 0
     while len(rates.steps) < max_steps and np.abs(now - target).max() > tolerance * budget:
+        if len(rates.steps) - stored == STEPS_PER_CHECKPOINT:
+            members = materialize(members.withColumn("state", rates.advanced(state, stored)))
+            state, stored = "state", len(rates.steps)
         momentum = streak / (streak + 3)
         gradient = (now + momentum * (now - before) - target) / scale
         rates = replace(rates, steps=(*rates.steps, (momentum, *gradient.round(12).tolist())))
-        before, now = now, totals(rates.rate("posterior"))
+        before, now = now, totals(rates.advanced(state, stored)["rate"])
         if np.abs(now - before).max() <= tolerance * budget / 100:
             break
         better = ((now - target) ** 2 - (before - target) ** 2) @ (1 / scale) < 0

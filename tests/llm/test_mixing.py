@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from paysift.llm.mixing import fit_mixture, fit_rates
+from paysift.llm.mixing import STEPS_PER_CHECKPOINT, fit_mixture, fit_rates
 from paysift.runtime import small_table
 from tests.compare import plan_of
 from tests.llm import corpus
@@ -29,6 +29,7 @@ def test_soft_memberships_are_mixed_to_their_targets(spark):
 
     assert (found * tokens) @ posteriors == pytest.approx([30_000, 30_000, 40_000], abs=10)
     assert (found * tokens) @ posteriors == pytest.approx(rates.expected_tokens)
+    assert len(rates.steps) > STEPS_PER_CHECKPOINT
     assert found.min() == 0 and found.max() <= 4 and len(set(found)) > 300
 
 

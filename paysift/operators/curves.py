@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.payments import class_counts
+from paysift.operators.joins import look_up
 from paysift.operators.metrics import BY_MODEL
 from paysift.operators.quantiles import quantile_sketch
 from paysift.operators.ranking import running_totals, sum_before
-from paysift.runtime import broadcast_if_small
 from paysift.schema import FRAUD, LABEL
 
 FALSE_ALARM_BUDGETS = (1, 5, 10, 50)
@@ -129,7 +129,7 @@ def bounded_auc(scores: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(sketch.alias("edges"))
     )
-    placed = scores.join(broadcast_if_small(edges, row_bytes=8 * bins), "model_name", "left")
+    placed = look_up(scores, edges, "model_name", row_bytes=8 * bins)
     # A binary search, one projection per step, for the number of edges below the score.
     placed = placed.withColumn("below", F.lit(0))
     for step in (bins >> shift for shift in range(1, SEARCH_STEPS + 1)):

@@ -1,4 +1,4 @@
-"""A shuffle join in which no key, however frequent, ends up in a single task."""
+"""Joins in which no key, however frequent, ends up in a single task."""
 
 import math
 from collections.abc import Sequence
@@ -6,12 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.runtime import shuffle_partitions
+from paysift.runtime import fits_broadcast, materialize, shuffle_partitions
 
 HOT_SHARE = 0.002
 """A key that holds this share of a table's rows is spread over several tasks."""
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_bytes: int = 600
+) -> DataFrame:
+    """Join a table with one row per key: broadcast if its counted size allows, else spread."""
+    table = materialize(table)
+    if fits_broadcast(table.count(), row_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    return join_spread(rows, table, [key], how)
+
+
 def join_spread(
     rows: DataFrame,
     table: DataFrame,

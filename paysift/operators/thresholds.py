@@ -19,17 +19,17 @@ from paysift.functions.decisions import (
 )
 from paysift.functions.numeric import all_finite, rounded_sum
 from paysift.functions.payments import DAY_SECONDS, class_counts, elapsed_periods
+from paysift.operators.joins import look_up
 from paysift.operators.metrics import BY_MODEL, CELLS
 from paysift.operators.ranking import sum_before
-from paysift.runtime import broadcast_if_small
 from paysift.schema import LABEL
 
 # The grid, in hundredths.
 LOWEST_PERCENT = 10
 HIGHEST_PERCENT = 89
 
-REVIEW_COST = 5.0
-"""A stand-in, in euros, for what it costs to look into one alert."""
+DEFAULT_COSTS = {"review_cost": 5.0, "chargeback_fee": 0.0}
+"""Euros per alert and per missed fraud, for a merchant without a usable figure of its own."""
 
 
 def grid_bin() -> Column:
@@ -83,7 +83,7 @@ def best_thresholds(scores: DataFrame) -> DataFrame:
 def respond_at_best_threshold(scores: DataFrame) -> DataFrame:
     """Turn every score into an answer, at the best threshold of the model that gave it."""
     best = best_of_sweep(sweep(score_histogram(scores))).select("model_name", "best_threshold")
-    return scores.join(broadcast_if_small(best), "model_name").select(
+    return look_up(scores, best, "model_name", "inner").select(
         "model_name", "txn_id", *response(F.col("best_threshold"))
     )
 
@@ -99,21 +99,28 @@ def amounts_at_stake(scores: DataFrame, payments: DataFrame) -> DataFrame:
     return totals.withColumns({name: rounded_sum(name, 2) for name in sums})
 
 
-def cheapest_thresholds(
-    scores: DataFrame, payments: DataFrame, review_cost: float = REVIEW_COST
-) -> DataFrame:
+def cheapest_thresholds(scores: DataFrame, payments: DataFrame, costs: DataFrame) -> DataFrame:
     """Each model's threshold with the lowest cost, the lowest on ties, and what it saves.
 
-    Every alert costs a review and every missed fraud its amount; without a model all are missed.
+    Every alert costs its merchant's ``review_cost``, and every missed fraud its amount plus the
+    merchant's ``chargeback_fee``. Without a model all frauds are missed.
     """
+    own_or_default = {
+        name: F.when(all_finite(name) & (F.col(name) >= 0), F.col(name)).otherwise(default)
+        for name, default in DEFAULT_COSTS.items()
+    }
+    payments = payments.select("txn_id", "merchant_id", "amount")
+    costed = look_up(payments, costs, "merchant_id", row_bytes=64).withColumns(own_or_default)
     totals = _per_threshold(
-        _amount_histogram(scores, payments),
+        _amount_histogram(scores, costed, *DEFAULT_COSTS),
         BY_MODEL,
         n_alerts="if(flagged, n, 0)",
+        reviews="if(flagged, review_cost, 0d)",
         missed=f"if(NOT flagged AND {LABEL} = 1, amount, 0d)",
-        at_stake=f"if({LABEL} = 1, amount, 0d)",
+        fees=f"if(NOT flagged AND {LABEL} = 1, chargeback_fee, 0d)",
+        at_stake=f"if({LABEL} = 1, amount + chargeback_fee, 0d)",
     )
-    cost = F.col("missed") + review_cost * F.col("n_alerts")
+    cost = F.expr("reviews + missed + fees")
     curve = totals.select(
         "model_name",
         "threshold",
@@ -148,13 +155,13 @@ def backtest(scores: DataFrame, payments: DataFrame) -> DataFrame:
     return chosen.select(*keys, "threshold", "today.*")
 
 
-def _amount_histogram(scores: DataFrame, payments: DataFrame) -> DataFrame:
+def _amount_histogram(scores: DataFrame, payments: DataFrame, *costs: str) -> DataFrame:
     """Rows and euros per model, class and bin. Only known, finite amounts from 0 up count."""
     priced = payments.where(all_finite("amount") & (F.col("amount") >= 0))
     return (
-        scores.join(priced.select("txn_id", "amount"), "txn_id")
+        scores.join(priced.select("txn_id", "amount", *costs), "txn_id")
         .groupBy("model_name", LABEL, grid_bin())
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in ("amount", *costs)])
     )
 
 

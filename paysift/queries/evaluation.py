@@ -8,7 +8,7 @@ from paysift.functions.numeric import rounded
 from paysift.operators import calibration, curves, metrics, thresholds
 from paysift.plans import train
 from paysift.queries import inputs
-from paysift.sources.tables import PAYMENTS
+from paysift.sources.tables import COSTS, PAYMENTS
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,9 @@ def amount_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's threshold with the lowest cost in missed fraud plus five euros per alert."""
-    payments = PAYMENTS.read(spark, data_dir)
-    return thresholds.cheapest_thresholds(inputs.scores(spark, data_dir), payments)
+    """Each model's threshold with the lowest cost in reviews, missed fraud and chargebacks."""
+    payments, costs = PAYMENTS.read(spark, data_dir), COSTS.read(spark, data_dir)
+    return thresholds.cheapest_thresholds(inputs.scores(spark, data_dir), payments, costs)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

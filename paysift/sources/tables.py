@@ -1,4 +1,4 @@
-"""The six Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""The seven Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -63,3 +63,6 @@ BUNDLES = Table(
         tuned_metrics struct<f1 double, precision double, recall double>>""",
 )
 """The handful of stored models. A piece that was lost is null."""
+
+COSTS = Table("merchant_costs", "merchant_id bigint, review_cost double, chargeback_fee double")
+"""The euros that one alert and one missed fraud cost each merchant; ``merchant_id`` is unique."""

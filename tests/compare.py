@@ -14,6 +14,7 @@ TABLES = (
     tables.REPORTS,
     tables.SCORES,
     tables.BUNDLES,
+    tables.COSTS,
 )
 
 

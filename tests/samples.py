@@ -294,6 +294,14 @@ def odd_bundles() -> list[dict]:
     ]
 
 
+def odd_costs() -> list[dict]:
+    figures = [None, NAN, INF, -1.0, 0.0, 2.5, 40.0, 0.25]
+    return [
+        {"merchant_id": at, "review_cost": figures[at % 8], "chargeback_fee": figures[at // 2]}
+        for at in range(16)
+    ]
+
+
 def odd_tables() -> dict[Table, list[dict]]:
     return {
         tables.PAYMENTS: odd_payments(),
@@ -302,4 +310,5 @@ def odd_tables() -> dict[Table, list[dict]]:
         tables.REPORTS: odd_reports(),
         tables.EXPORT_LINES: odd_exports(),
         tables.BUNDLES: odd_bundles(),
+        tables.COSTS: odd_costs(),
     }

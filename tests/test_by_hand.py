@@ -8,7 +8,7 @@ from paysift.operators.features import usable_payments
 from paysift.operators.profiling import feature_separation
 from paysift.queries.catalog import QUERIES
 from paysift.schema import COMPONENTS, FEATURES, external_name
-from paysift.sources.tables import BUNDLES, PAYMENTS, REPORTS, REQUESTS, SCORES
+from paysift.sources.tables import BUNDLES, COSTS, PAYMENTS, REPORTS, REQUESTS, SCORES
 from tests import brute_force, samples
 from tests.compare import rows_of
 
@@ -45,6 +45,7 @@ def report(spark, tmp_path_factory):
         REQUESTS: requests * 2,
         REPORTS: [samples.report(at, *verdict) for at, verdict in enumerate(verdicts)],
         BUNDLES: [samples.bundle("live", 1, model, None)],
+        COSTS: [{"merchant_id": 7, "review_cost": 1.0, "chargeback_fee": 20.0}],
     }
     folder = samples.write_folder(tmp_path_factory.mktemp("by_hand"), tables)
 
@@ -70,7 +71,7 @@ SHARP = "model_name = 'sharp'"
             "band_start n_rows fraud_rate brier_score",
             [(0.2, 6, 0.5, 0.34)],
         ),
-        ("cheapest_threshold", SHARP, "threshold n_alerts total_cost saving", [(0.66, 2, 12, 140)]),
+        ("cheapest_threshold", SHARP, "threshold n_alerts total_cost saving", [(0.26, 4, 12, 180)]),
         ("threshold_backtest", SHARP, "day threshold tp fp", [(0, 0.5, 1, 0), (1, 0.26, 1, 1)]),
         ("metrics_by_merchant", SHARP, "merchant_id precision recall", [(7, 1, 0.5), (8, 0.5, 1)]),
         (

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paysift.llm import queries
+from paysift.llm.__main__ import main
 from tests.llm.test_packing import assert_valid
 from tests.llm.test_simhash import plain_fingerprint
 
@@ -76,7 +77,6 @@ def test_the_licence_report_tells_common_names_from_other_finds(spark, tmp_path)
     ("query", "source", "key"),
     [
         (queries.domain_mix, "documents", "doc_id"),
-        (queries.warc_archive, "pages", "page_id"),
         (queries.main_text, "pages", "page_id"),
         (queries.embedding_near_duplicates, "embeddings", "vec_id"),
     ],
@@ -85,6 +85,14 @@ def test_a_query_answers_for_every_row(spark, tiny_dir, query, source, key):
     assert sorted(query(spark, tiny_dir).toPandas()[key]) == sorted(table(tiny_dir, source)[key])
 
 
+def test_the_command_line_keeps_the_archives_and_the_result(spark, tiny_dir, tmp_path):
+    main(["warc_archive", "--data", tiny_dir, "--save", str(tmp_path)])
+
+    saved = pd.read_parquet(tmp_path / "result")
+    assert sorted(saved["page_id"]) == sorted(table(tiny_dir, "pages")["page_id"])
+    assert list(tmp_path.glob("files/*.warc.gz.idx"))
+
+
 def test_every_twentieth_embedding_gets_twenty_neighbours(spark, tiny_dir):
     found = queries.embedding_neighbors(spark, tiny_dir).toPandas()
 

@@ -1,5 +1,6 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
+import re
 from array import array
 from collections.abc import Callable
 from pathlib import Path
@@ -14,15 +15,18 @@ ID_BYTES = 4
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_WORD_BYTES = 40
 
-_PROBE = "It's  12 o'clock,\tthey said.\r\n\nÉté -- ok ?! a\x0bb\x0cc ".encode()
+# Latin, Greek and Cyrillic letters.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE = "It's  12 o'clock,\tThey said.\r\n\nÉté -- camelCase?! a\x0bb\x0cc ΟΔΟΣ größer, "
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids``.
 
-    A document is its token ids and then ``end_id``. Only one of over ``max_length`` ids is cut, into
-    pieces of that length and a rest. ``ids`` holds unsigned 32-bit little-endian integers. A null or
-    empty text is ``end_id`` alone. Every row is a document, also if its id is null or repeated.
+    A document is its token ids and then ``end_id``. Only one of over ``max_length`` ids is cut,
+    into pieces of that length and a rest. ``ids`` holds unsigned 32-bit little-endian integers. A
+    null or empty text is ``end_id`` alone. Every row is a document, also if its id is null or
+    repeated.
 
     ``tokenizer_file`` is a local file of the ``tokenizers`` library; it travels with the tasks.
     """
@@ -51,27 +55,49 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: in
 def encoder(definition: str) -> Callable[[bytes], bytes]:
     """The function from a text to its packed ids, without added special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Its words are
-    then encoded once and remembered, which is several times faster.
+    A tokenizer that drops white space and takes runs of letters on their own gives a word the same
+    ids wherever it stands. If a trial shows this, texts are encoded by word, which is much faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    words = _Words(tokenizer)
+    added = [f"x{token.content}x" for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, "".join(map(chr, words.spelling))]).encode()
+    return words.one_by_one if words.one_by_one(probe) == words.at_once(probe) else words.at_once
+
+
+class _Words(dict):
+    """The packed ids of the first words that a task meets, which include all frequent ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.spelling = {}
+        for letter in _LETTERS if tokenizer.pre_tokenizer else ():
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
+                self.spelling[ord(letter)] = parts[0][0]
+        self.plain = re.compile(f"([a{''.join(map(chr, self.spelling))}]+)([!-/:-@]*)")
+
+    def at_once(self, text: bytes) -> bytes:
+        """Run the whole tokenizer."""
+        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
-    class Remembered(dict):
-        def __missing__(self, word: bytes) -> bytes:
-            ids = whole(word)
-            if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
-                self[word] = ids
-            return ids
-
-    ids_of_word = Remembered().__getitem__
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(ids_of_word, text.split()))
-
-    return by_word if by_word(_PROBE) == whole(_PROBE) else whole
+    def one_by_one(self, text: bytes) -> bytes:
+        """Join the ids of the words."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Plain letters go straight to the tokenizer's model, spelled as it would receive them."""
+        plain = self.plain.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self.at_once(word)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            tokens = self.model.tokenize(plain[1].translate(self.spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
+            self[word] = ids
+        return ids

@@ -1,9 +1,9 @@
 """Spherical-cap filters whose directions form random product codes.
 
 A vector passes a filter if its cosine with the filter's direction reaches ``height``. A direction
-joins one codeword from each of three blocks, so a code of ``n`` words a block has ``n ** 3``
-filters, and list decoding finds all that a vector passes without looking at the rest (Becker,
-Ducas, Gama and Laarhoven, SODA 2016).
+joins one codeword from each of a few blocks, so a code has ``words ** blocks`` filters, and list
+decoding finds all that a vector passes without looking at the rest (Becker, Ducas, Gama and
+Laarhoven, SODA 2016).
 """
 
 import math
@@ -15,16 +15,17 @@ from paysift.llm.execution import expand_ranges
 from paysift.llm.vectors import directions
 from paysift.schema import SEED
 
-BLOCKS = 3
-MIN_BLOCK_WIDTH = 16
-FILTERS_PER_CODE = 4
-"""How many filters of one code a vector passes on average."""
+MAX_WORDS = 1_024
+"""Filters of fewer blocks are more independent, so a block is only added beyond so many words."""
+
+MIN_SPACE = 48
+"""Shorter vectors are rotated into so many dimensions, where small caps still hold close pairs."""
 
 CHANCE_MEETINGS = 1 / 32
-"""How many unrelated vectors it meets in one of them on average."""
+"""How many unrelated vectors a vector meets in one filter on average."""
 
-TRIAL_PAIRS = 2_000
-SCORES_PER_BATCH = 100_000
+TRIAL_PAIRS = 5_000
+SCORES_PER_BATCH = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class CapFilters:
     """``codes`` independently rotated product codes, each rebuilt from its number when needed."""
 
     dimension: int
+    blocks: int
     words: int
     height: float
     codes: int
@@ -40,60 +42,68 @@ class CapFilters:
     def design(dimension: int, count: int, threshold: float, miss: float) -> "CapFilters":
         """Filters for ``count`` vectors that a pair at the threshold eludes with chance ``miss``.
 
-        The caps shrink as the vectors grow in number. Random rotations make all pairs of one cosine
-        alike, so the chance that one code catches such a pair can be measured on made-up pairs.
+        The caps shrink as the vectors grow in number, and a vector passes about one of each code.
+        Random rotations make all pairs of one cosine alike, so the chance that one code catches
+        such a pair can be measured on made-up pairs.
         """
-        cap_area = CHANCE_MEETINGS / (count + 1_000)
+        filters = (count + 1_000) / CHANCE_MEETINGS
+        blocks = math.ceil(math.log(filters, MAX_WORDS))
+        space = blocks * _block_width(dimension, blocks)
         heights = np.linspace(1, -1, 20_001)
-        areas = np.cumsum((1 - heights**2) ** ((BLOCKS * _block_width(dimension) - 3) / 2))
-        height = float(heights[np.searchsorted(areas, cap_area * areas[-1])])
-        words = math.ceil((FILTERS_PER_CODE / cap_area) ** (1 / BLOCKS))
-        trial = CapFilters(BLOCKS * _block_width(dimension), words, height, codes=1)
+        areas = np.cumsum((1 - heights**2) ** ((space - 3) / 2))
+        height = float(heights[np.searchsorted(areas, areas[-1] / filters)])
+        trial = CapFilters(space, blocks, math.ceil(filters ** (1 / blocks)), height, codes=1)
         codes = math.ceil(math.log(miss) / math.log(1 - trial._catch_rate(threshold)))
         return replace(trial, dimension=dimension, codes=codes)
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a unit vector and a filter that it passes, in the order of the vectors."""
         rows, filters = [], []
-        step = math.ceil(SCORES_PER_BATCH / self.words)
-        for code in range(self.codes):
-            codewords = self.codewords(code)
+        units, step = units.astype(np.float32), math.ceil(SCORES_PER_BATCH / self.words)
+        for number in range(self.codes):
+            rotation, words = self.code(number)
             for start in range(0, len(units), step):
-                row, number = self._decode(units[start : start + step] @ codewords)
+                row, cap = self._decode(units[start : start + step] @ rotation @ words)
                 rows.append(start + row)
-                filters.append(code * self.words**BLOCKS + number)
+                filters.append(number * self.words**self.blocks + cap)
         rows, filters = np.concatenate(rows), np.concatenate(filters)
         order = np.argsort(rows, kind="stable")
         return rows[order], filters[order]
 
-    def codewords(self, code: int) -> np.ndarray:
-        """``(block, dimension, word)``: a filter's direction sums one word of each block."""
-        random, width = np.random.default_rng((SEED, code)), _block_width(self.dimension)
-        rotation, triangle = np.linalg.qr(random.standard_normal((BLOCKS * width, self.dimension)))
-        rotation = (rotation * np.sign(triangle.diagonal())).reshape(BLOCKS, width, -1)
-        words = random.standard_normal((BLOCKS, width, self.words))
-        words /= np.linalg.norm(words, axis=1, keepdims=True) * math.sqrt(BLOCKS)
-        return rotation.transpose(0, 2, 1) @ words
+    def code(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each block, its part of a random rotation and its codewords, as matrix columns."""
+        random = np.random.default_rng((SEED, number))
+        width = _block_width(self.dimension, self.blocks)
+        basis, triangle = np.linalg.qr(random.normal(size=(self.blocks * width, self.dimension)))
+        rotation = (basis * np.sign(triangle.diagonal())).reshape(self.blocks, width, -1)
+        words = random.standard_normal((self.blocks, width, self.words), np.float32)
+        words /= np.linalg.norm(words, axis=1, keepdims=True) * math.sqrt(self.blocks)
+        return np.ascontiguousarray(rotation.transpose(0, 2, 1), np.float32), words
 
     def _decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Extend partial codewords block by block, with every word that can still reach the cap."""
-        rows = np.arange(scores.shape[1])
-        # Scores lie within 1 of zero, so 4 apart all rows' lists make one sorted array.
-        bases = 4.0 * rows
-        numbers, best = np.zeros(len(rows), np.int64), scores.max(axis=2)
+        """Extend partial codewords block by block, with every word that can still reach the cap.
+
+        A word's loss is how far it falls short of its block's best, and all blocks share the slack
+        by which the best words together exceed the cap.
+        """
+        best = scores.max(axis=2)
         slack = best.sum(axis=0) - self.height
-        for block in range(BLOCKS):
-            order = np.argsort(-scores[block], axis=1)
-            losses = best[block][:, None] - np.take_along_axis(scores[block], order, axis=1)
-            ends = np.searchsorted((bases[:, None] + losses).ravel(), bases[rows] + slack, "right")
-            source, at = expand_ranges(rows * self.words, ends)
-            rows, slack = rows[source], slack[source] - losses.ravel()[at]
-            numbers = numbers[source] * self.words + order.ravel()[at]
-        return rows, numbers
+        rows = np.flatnonzero(slack >= 0)
+        left, caps = slack[rows], np.zeros(len(rows), np.int64)
+        for block, top in zip(scores, best, strict=True):
+            owner, word = np.divmod(np.flatnonzero(block >= (top - slack)[:, None]), self.words)
+            losses = top[owner] - block[owner, word]
+            # Losses are below 2, so 4 apart the lists of all rows make one sorted array.
+            order = np.argsort(ladder := 4.0 * owner + losses)
+            bounds = np.searchsorted(ladder[order], [4.0 * rows - 1, 4.0 * rows + left], "right")
+            source, at = expand_ranges(*bounds)
+            rows, left = rows[source], left[source] - losses[order[at]]
+            caps = caps[source] * self.words + word[order[at]]
+        return rows, caps
 
     def _catch_rate(self, cosine: float) -> float:
         """A cautious estimate of the share of pairs at this cosine that pass a common filter."""
-        first, other = np.random.default_rng(SEED).standard_normal((2, TRIAL_PAIRS, self.dimension))
+        first, other = np.random.default_rng(0).standard_normal((2, TRIAL_PAIRS, self.dimension))
         first = directions(first)
         across = directions(other - first * (first * other).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * across
@@ -102,6 +112,5 @@ class CapFilters:
         return max(caught - math.sqrt(caught), 1) / TRIAL_PAIRS
 
 
-def _block_width(dimension: int) -> int:
-    """Short vectors are rotated into a larger space, where small caps still hold close pairs."""
-    return max(math.ceil(dimension / BLOCKS), MIN_BLOCK_WIDTH)
+def _block_width(dimension: int, blocks: int) -> int:
+    return math.ceil(max(dimension, MIN_SPACE) / blocks)

@@ -97,7 +97,7 @@ def normalize(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
     """
     spark = archives.sparkSession
     wanted = archives.select(*{"archive", "revisits"}.intersection(archives.columns))
-    dealt = wanted.dropna(subset="archive").repartition(shuffle_partitions(spark), "archive")
+    dealt = wanted.dropna(subset="archive").repartition(shuffle_partitions(spark))
     rewrite = partial(_normalize_file, folder=files.make_folder(spark, folder), level=level)
     return materialize(_map_rows(dealt, partial(map, rewrite), _REPORT))
 

@@ -29,6 +29,11 @@ _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _STRING = rf'"({_CHARACTER}{{0,64}}+)(?:{_CHARACTER}*+(?="\s*+:)|({_CHARACTER}*+))"'
 _NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
+# The reader cannot give a value of this depth as text, whatever its options.
+_UNPRINTABLE_DEPTH = 1_000
+# A bracket, or all that stands between two brackets outside strings.
+_BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:"{_CHARACTER}*+"|[^"\[\]{{}}])++'
+
 _FIELD_NAMES = ", ".join(f"'{field}'" for field in FIELDS)
 _IS_FINITE = "abs(x) < double('inf')"
 _ERRORS = f"""
@@ -106,22 +111,54 @@ def _numbers(body: Column) -> Column:
     """
     typed = _read_fields(body, "double", bare_non_numbers=False)
     readable = F.regexp_replace(F.regexp_replace(body, _STRING, '"$1$2"'), _FOREIGN_INFINITIES, "?")
-    as_text = let(readable, lambda text: _read_fields(text, "string", bare_non_numbers=True))
+    shallow = let(readable, _without_deep_values)
+    as_text = let(shallow, lambda text: _read_fields(text, "string", bare_non_numbers=True))
     return F.coalesce(typed, F.transform(as_text, parse_decimal))
 
 
+def _without_deep_values(body: Column) -> Column:
+    """Empty the lists and objects inside a well-formed body that may nest too deeply to be read.
+
+    No answer depends on their content: as a field's value they are not a number either way.
+    """
+
+    def state(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def take(at: Column, part: Column) -> Column:
+        depth = at["depth"] + part.isin("[", "{").cast("int") - part.isin("]", "}").cast("int")
+        kept = F.when(F.least(depth, at["depth"]) <= 1, part)
+        return state(depth, F.concat_ws("", at["text"], kept))
+
+    parts = F.regexp_extract_all(body, F.lit(_BRACKET_OR_RUN), 0)
+    emptied = F.aggregate(parts, state(F.lit(0), F.lit("")), take)["text"]
+    may_be_deep = F.regexp_count(body, F.lit(r"[\[{]")) >= _UNPRINTABLE_DEPTH
+    well_formed = _read_object(body, [], bare_non_numbers=True).isNotNull()
+    return F.when(may_be_deep & well_formed, emptied).otherwise(body)
+
+
 def _read_fields(body: Column, field_type: str, bare_non_numbers: bool) -> Column:
-    """The 30 fields as an array of one type; null if the body cannot be read that way.
+    """The 30 fields as an array of one type; null if the body cannot be read that way."""
+
+    def as_array(item: Column) -> Column:
+        return F.when(item.isNotNull(), F.array(*[item[field] for field in FIELDS]))
+
+    typed_fields = [f"{field} {field_type}" for field in FIELDS]
+    return let(_read_object(body, typed_fields, bare_non_numbers), as_array)
+
+
+def _read_object(body: Column, typed_fields: list[str], bare_non_numbers: bool) -> Column:
+    """The body as a struct with these fields; null if it is not exactly one such object.
 
     ``from_json`` ignores whatever follows the first complete value. The body is therefore read as
     the first of two list items, the second of which carries the body's hash as a seal.
     """
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"{field} {field_type}" for field in FIELDS)
+    fields = ", ".join([*typed_fields, "seal string"])
     document = F.from_json(
         sealed,
-        f"items array<struct<{fields}, seal string>>, corrupt string",
+        f"items array<struct<{fields}>>, corrupt string",
         {
             "columnNameOfCorruptRecord": "corrupt",
             "allowSingleQuotes": "false",
@@ -135,7 +172,4 @@ def _read_fields(body: Column, field_type: str, bare_non_numbers: bool) -> Colum
         intact = read["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
         return F.when(intact, F.get(items, 0))
 
-    def as_array(item: Column) -> Column:
-        return F.when(item.isNotNull(), F.array(*[item[field] for field in FIELDS]))
-
-    return let(let(document, first_item), as_array)
+    return let(document, first_item)

@@ -50,6 +50,12 @@ def test_no_size_or_depth_makes_strict_json_malformed(spark):
         (samples.body(extra="9" * 1_200), []),
         (samples.body(extra="[" * 5_000 + "]" * 5_000, V1='"2"'), []),
         (samples.body(extra="[" * 5_000 + "]" * 4_999), ["body:malformed"]),
+        (samples.body(V1="[" * 999 + "]" * 999), ["V1:not_number"]),
+        (samples.body(V1="[" * 1_001 + "]" * 1_001), ["V1:not_number"]),
+        (samples.body(V2='{"V1":' * 5_000 + r'"}\"]"' + "}" * 5_000, V3='"4"'), ["V2:not_number"]),
+        (samples.body(V1="[" * 5_000 + "1," + "]" * 5_000), ["body:malformed"]),
+        (samples.body(V1="[" * 5_000 + "]" * 4_999 + "}"), ["body:malformed"]),
+        (samples.body(memo='"' + "[{" * 50_000 + '"', V1='"2"'), []),
         (samples.body(**{"k" * 60_000: "1"}), []),
         (samples.body(**{"V1" + " " * 60_000: '"x"'}, memo='"' + r'\":' * 30_000 + '"'), []),
         (samples.body(**{"k" * 60_000 + "\t": "1"}), ["body:malformed"]),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paysift.llm.components import unite, with_component_minimum
 from paysift.llm.execution import runs, with_part_counts
 from paysift.llm.product_codes import CapFilters
-from paysift.llm.vectors import common_dimension, directions, is_sound, matrix
+from paysift.llm.vectors import directions, is_sound, matrix
 from paysift.operators.joins import join_spread
 from paysift.runtime import materialize, shuffle_partitions
 
@@ -36,17 +36,16 @@ def near_duplicates(
     overlooked with chance ``miss``, and a closer one far more rarely. ``component_id`` is the
     smallest id that links reach, and ``kept`` marks the rows that have it.
 
-    A vector links with nothing if it is null or zero, has a null or non-finite component, or is not
-    of the table's most frequent length. Repeated rows are separate vectors that link with each
-    other. A null id links but names no component. An empty table gives an empty result.
+    A vector links with nothing if it is null or zero or has a null or non-finite component, and
+    otherwise only with vectors of its own length. Repeated rows are separate vectors that link with
+    each other. A null id links but names no component. An empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < miss < 1:
         raise ValueError("threshold must be above 0 and at most 1, and miss between 0 and 1")
     scope = F.lit(0) if within is None else F.col(within)
     vectors = vectors.select("vec_id", "embedding", scope.alias("scope"))
-    dimension, _ = common_dimension(vectors)
     digest = F.expr("array(xxhash64(scope, embedding), xxhash64(1, embedding, scope))")
-    usable = is_sound(dimension) & F.col("scope").isNotNull()
+    usable = is_sound() & F.col("scope").isNotNull()
     vectors = vectors.withColumn("digest", F.when(usable, digest))
     points = materialize(
         vectors.where("digest IS NOT NULL")
@@ -54,8 +53,7 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("component_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    filters = CapFilters.design(dimension, largest, threshold, miss)
+    filters = _filters_by_length(points, threshold, miss)
     found = materialize(_verify(points, _meetings(points, filters), threshold))
 
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -72,14 +70,27 @@ def near_duplicates(
     )
 
 
-def _meetings(points: DataFrame, filters: CapFilters) -> DataFrame:
+def _filters_by_length(points: DataFrame, threshold: float, miss: float) -> list[CapFilters]:
+    """Filters for each length that has vectors to compare, sized for its largest scope."""
+    scopes = points.groupBy(F.size("embedding").alias("dimension"), "scope").count()
+    largest = scopes.where("count > 1").groupBy("dimension").max("count").collect()
+    return [CapFilters.design(length, count, threshold, miss) for length, count in sorted(largest)]
+
+
+def _meetings(points: DataFrame, filters: list[CapFilters]) -> DataFrame:
     """``(node, host)``: two nodes that pass a common filter have a host in common."""
 
     @F.arrow_udf("array<long>")
     def passed(embeddings: pa.Array) -> pa.Array:
-        rows, numbers = filters.passed(directions(matrix(embeddings)))
-        offsets = np.searchsorted(rows, np.arange(len(embeddings) + 1))
-        return pa.ListArray.from_arrays(offsets, numbers)
+        lengths, found = embeddings.value_lengths().to_numpy(), [np.empty((2, 0), np.int64)]
+        for number, family in enumerate(filters):
+            if len(chosen := np.flatnonzero(lengths == family.dimension)):
+                rows, caps = family.passed(directions(matrix(embeddings.take(chosen))))
+                found.append([chosen[rows], caps * len(filters) + number])
+        rows, caps = np.hstack(found)
+        order = np.argsort(rows, kind="stable")
+        offsets = np.searchsorted(rows[order], np.arange(len(embeddings) + 1))
+        return pa.ListArray.from_arrays(offsets, caps[order])
 
     decoded = materialize(points.select("node", "scope", passed("embedding").alias("caps")))
     members = decoded.select("node", "scope", F.explode("caps").alias("cap"))

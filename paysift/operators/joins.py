@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.runtime import fits_broadcast, materialize, shuffle_partitions
@@ -12,6 +12,14 @@ HOT_SHARE = 0.002
 """A key that holds this share of a table's rows is spread over several tasks."""
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for all hot keys of the rows, and for ``1 / HOT_SHARE`` at most."""
+    tag = f"xxhash64({', '.join(keys)})"
+    hot = rows.selectExpr(f"{tag} AS tag").stat.freqItems(["tag"], HOT_SHARE).first()[0]
+    listed = ", ".join(f"{value}L" for value in hot)
+    return F.expr(f"{tag} IN ({listed})") if hot else F.lit(False)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_bytes: int = 600
 ) -> DataFrame:
@@ -34,11 +42,8 @@ def join_spread(
     The hot keys come from one pass of a bounded sketch over ``rows``, or over ``like``, a table
     that is cheaper to scan and in which the same keys are frequent.
     """
-    tag = f"xxhash64({', '.join(keys)})"
-    tags = (rows if like is None else like).selectExpr(f"{tag} AS tag")
-    hot = ", ".join(f"{value}L" for value in tags.stat.freqItems(["tag"], HOT_SHARE).first()[0])
     tasks = math.ceil(shuffle_partitions(rows.sparkSession) / 3)
-    ways = F.expr(f"IF({tag} IN ({hot or 'NULL'}), {tasks}, 1)")
+    ways = F.when(has_hot_key(rows if like is None else like, keys), tasks).otherwise(1)
     salted = rows.withColumn("salt", F.spark_partition_id() % ways)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")

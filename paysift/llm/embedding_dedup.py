@@ -13,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.components import unite, with_component_minimum
 from paysift.llm.execution import runs, with_part_counts
 from paysift.llm.product_codes import CapFilters
 from paysift.llm.vectors import directions, is_sound, matrix
-from paysift.operators.joins import join_spread
+from paysift.operators.joins import has_hot_key, join_spread
 from paysift.runtime import materialize, shuffle_partitions
 
 VECTORS_PER_PART = 512
@@ -78,7 +78,11 @@ def _filters_by_length(points: DataFrame, threshold: float, miss: float) -> list
 
 
 def _meetings(points: DataFrame, filters: list[CapFilters]) -> DataFrame:
-    """``(node, host)``: two nodes that pass a common filter have a host in common."""
+    """``(node, host)``: two nodes that pass a common filter have a host in common.
+
+    A filter's members are shuffled once. Those of the few hot filters stay where they are, and are
+    told their host by a broadcast.
+    """
 
     @F.arrow_udf("array<long>")
     def passed(embeddings: pa.Array) -> pa.Array:
@@ -94,12 +98,14 @@ def _meetings(points: DataFrame, filters: list[CapFilters]) -> DataFrame:
 
     decoded = materialize(points.select("node", "scope", passed("embedding").alias("caps")))
     members = decoded.select("node", "scope", F.explode("caps").alias("cap"))
-    shared = (
-        members.groupBy("scope", "cap")
-        .agg(F.min("node").alias("host"), F.count("*").alias("size"))
-        .where("size > 1")
+    keys = ["scope", "cap"]
+    hot, fellows = has_hot_key(members, keys), Window.partitionBy(keys)
+    hosts = members.where(hot).groupBy(keys).agg(F.min("node"), F.max("node"))
+    crowded = members.where(hot).join(F.broadcast(hosts.toDF(*keys, "host", "last")), keys)
+    ordinary = members.where(~hot).withColumns(
+        {"host": F.min("node").over(fellows), "last": F.max("node").over(fellows)}
     )
-    met = join_spread(members, shared, ["scope", "cap"], "inner")
+    met = ordinary.unionByName(crowded).where("host < last")
     return materialize(met.select("node", "host").distinct())
 
 

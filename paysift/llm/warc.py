@@ -144,18 +144,19 @@ def _write_pages(
     task = TaskContext.get().partitionId()
     records = (_response(page, (task, at), captured_at) for at, page in enumerate(pages))
     for first in records:
-        draft, stream = Draft(folder), zlib.compressobj(1, wbits=_GZIP)
+        stream = zlib.compressobj(1, wbits=_GZIP)
         entries, size, identity = [], 0, hashlib.sha1()
-        for entry, record in itertools.chain([first], records):
-            draft.write(stream.compress(record))
-            entries.append(entry)
-            identity.update(entry["record_id"].encode())
-            size += len(record)
-            if size >= limit or len(entries) >= RECORDS_PER_ARCHIVE:
-                break
-        name = f"part-{task:05d}-{identity.hexdigest()[:16]}.warc.gz"
-        draft.write(stream.flush())
-        draft.publish(name)
+        with Draft(folder) as draft:
+            for entry, record in itertools.chain([first], records):
+                draft.write(stream.compress(record))
+                entries.append(entry)
+                identity.update(entry["record_id"].encode())
+                size += len(record)
+                if size >= limit or len(entries) >= RECORDS_PER_ARCHIVE:
+                    break
+            name = f"part-{task:05d}-{identity.hexdigest()[:16]}.warc.gz"
+            draft.write(stream.flush())
+            draft.publish(name)
         yield from ({"archive": f"{folder}/{name}", **entry} for entry in entries)
 
 
@@ -190,35 +191,41 @@ def _normalize_file(job: dict, folder: str, level: int) -> dict:
     originals = {each["record_id"]: each["original"] for each in job.get("revisits") or ()}
     stem = unquote(posixpath.basename(source)).removesuffix(".gz").removesuffix(".warc")
     name = f"{stem.lstrip('._')}-{hashlib.sha1(source.encode()).hexdigest()[:12]}.warc.gz"
-    archive, sidecar, count = Draft(folder), Draft(folder), 0
-    try:
-        with warc_format.inflated(source) as stream:
-            for head, fields, block in warc_format.read_records(stream):
-                record_id, kind = fields.get("warc-record-id"), fields.get("warc-type")
-                if record_id in originals:
-                    block = [split_head(next(block, b""))[0]]
-                    head, kind = _revisit_head(fields, originals[record_id], block[0]), "revisit"
-                offset, member = archive.size, zlib.compressobj(level, wbits=_GZIP)
-                for chunk in itertools.chain([head], block, [END_OF_RECORD]):
-                    archive.write(member.compress(chunk))
-                archive.write(member.flush())
-                entry = {
-                    "archive": name,
-                    "offset": offset,
-                    "length": archive.size - offset,
-                    "record_id": record_id,
-                    "record_type": kind,
-                    "url": fields.get("warc-target-uri"),
-                }
-                sidecar.write(f"{json.dumps(entry)}\n".encode())
+    count = 0
+    with Draft(folder) as archive, Draft(folder) as sidecar:
+        try:
+            for entry in _rewrite_records(source, archive, originals, level):
+                line = json.dumps({"archive": name, **entry})
+                sidecar.write(f"{line}\n".encode())
                 count += 1
-    except (EOFError, OSError, ValueError, zlib.error) as error:
-        raise ValueError(f"cannot normalise {source}: {error}") from error
-    archive.publish(name)
-    sidecar.publish(name + INDEX_SUFFIX)
+        except (EOFError, OSError, ValueError, zlib.error) as error:
+            raise ValueError(f"cannot normalise {source}: {error}") from error
+        archive.publish(name)
+        sidecar.publish(name + INDEX_SUFFIX)
     return {"source": source, "archive": name, "records": count, "bytes": archive.size}
 
 
+def _rewrite_records(source: str, archive: Draft, originals: dict, level: int) -> Iterator[dict]:
+    """Append each record of the source as its own gzip member, and yield its index entry."""
+    with warc_format.inflated(source) as stream:
+        for head, fields, block in warc_format.read_records(stream):
+            record_id, kind = fields.get("warc-record-id"), fields.get("warc-type")
+            if record_id in originals:
+                block = [split_head(next(block, b""))[0]]
+                head, kind = _revisit_head(fields, originals[record_id], block[0]), "revisit"
+            offset, member = archive.size, zlib.compressobj(level, wbits=_GZIP)
+            for chunk in itertools.chain([head], block, [END_OF_RECORD]):
+                archive.write(member.compress(chunk))
+            archive.write(member.flush())
+            yield {
+                "offset": offset,
+                "length": archive.size - offset,
+                "record_id": record_id,
+                "record_type": kind,
+                "url": fields.get("warc-target-uri"),
+            }
+
+
 def _revisit_head(fields: dict[str, str], original: dict, http: bytes) -> bytes:
     return format_head(
         {

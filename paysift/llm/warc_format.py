@@ -102,13 +102,24 @@ def inflated(uri: str) -> Iterator[BinaryIO]:
 
 
 class Draft:
-    """A file under a hidden name until it is whole, so that a lost task publishes nothing."""
+    """A file under a hidden name until it is whole, so that a lost task publishes nothing.
+
+    A draft that leaves its ``with`` block unpublished is closed and removed.
+    """
 
     def __init__(self, folder: str):
         self._system, self._folder = FileSystem.from_uri(folder)
         self._path = f"{self._folder}/.draft-{uuid.uuid4().hex}"
         self._stream = self._system.open_output_stream(self._path, None, CHUNK_BYTES)
-        self.size = 0
+        self.size, self._published = 0, False
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if not self._published:
+            self._stream.close()
+            self._system.delete_file(self._path)
 
     def write(self, data: bytes) -> None:
         """Append bytes."""
@@ -119,3 +130,4 @@ class Draft:
         """Close the file and give it its name."""
         self._stream.close()
         self._system.move(self._path, f"{self._folder}/{name}")
+        self._published = True

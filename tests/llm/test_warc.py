@@ -94,7 +94,7 @@ def test_a_damaged_archive_is_named_and_nothing_is_published(tmp_path, content):
     with pytest.raises(ValueError, match="bad.warc.gz"):
         warc._normalize_file({"archive": str(tmp_path / "bad.warc.gz")}, str(tmp_path / "out"), 4)
 
-    assert not list(tmp_path.glob("out/[!.]*"))
+    assert not list((tmp_path / "out").iterdir())
 
 
 def test_no_pages_make_no_archive(spark, tmp_path, output):

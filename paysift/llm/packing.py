@@ -4,6 +4,7 @@ Pieces are dealt at random into pools of a few thousand, and only their lengths
 pool is packed by several islands, which are separate Spark groups with their own populations. After
 every epoch a shuffle sends each island's best packing to the next island of its pool. The search
 starts from best-fit decreasing and keeps its best packing, so it never does worse than that.
+Every pool is left with one partly empty bin, and the pieces of those are packed again together.
 
 A packing is an array with the bin of each piece; the pieces are in order of falling length.
 """
@@ -23,6 +24,7 @@ from paysift.schema import SEED
 
 UNPLACED = -1
 MAX_BINS_MOVED = 8
+IDS_PER_POOL = 1 << 32
 _INDIVIDUAL = "pool long, island int, lengths array<int>, bins array<int>"
 
 
@@ -44,6 +46,24 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     gap. A null or negative length takes no room; one above the capacity is an error. Repeated rows
     are separate pieces. An empty table gives an empty result.
     """
+    packed, pools = _pack_pools(pieces, capacity, evolution)
+    if pools == 1:
+        return packed
+    packed, is_remainder = materialize(packed), F.col("sequence_id") % IDS_PER_POOL == 0
+    remainders = packed.where(is_remainder)
+    repacked = materialize(_pack_pools(remainders, capacity, evolution)[0])
+    if _sequence_count(repacked) >= _sequence_count(remainders):
+        return packed
+    fresh_id = F.col("sequence_id") + pools * IDS_PER_POOL
+    return packed.where(~is_remainder).unionByName(repacked.withColumn("sequence_id", fresh_id))
+
+
+def _sequence_count(packed: DataFrame) -> int:
+    return packed.select("sequence_id").distinct().count()
+
+
+def _pack_pools(pieces: DataFrame, capacity: int, evolution: Evolution) -> tuple[DataFrame, int]:
+    """The placed pieces and the number of pools. A pool's emptiest sequence has its first id."""
     ticket, pool, rank, best = (unused_name(pieces, n) for n in ("ticket", "pool", "rank", "best"))
     length = F.greatest(F.col("length"), F.lit(0))
     pieces = materialize(pieces.withColumn(ticket, F.monotonically_increasing_id()))
@@ -59,12 +79,13 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     solutions = solutions.select(F.col("pool").alias(pool), F.struct("bins", "offsets").alias(best))
     order = Window.partitionBy(pool).orderBy(length.desc(), ticket)
     placed = pooled.withColumn(rank, F.row_number().over(order) - 1)
-    return (
+    packed = (
         placed.join(solutions.hint("merge"), pool)
-        .withColumn("sequence_id", F.expr(f"shiftleft({pool}, 32) + {best}.bins[{rank}]"))
+        .withColumn("sequence_id", F.expr(f"{pool} * {IDS_PER_POOL} + {best}.bins[{rank}]"))
         .withColumn("offset", F.expr(f"bigint({best}.offsets[{rank}])"))
         .drop(ticket, pool, rank, best)
     )
+    return packed, pools
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -97,7 +118,7 @@ def _search(problems: DataFrame, pools: int, capacity: int, evolution: Evolution
 
     def choose(group: pa.Table) -> pa.Table:
         packer, packings = _read_group(group, capacity, SEED)
-        bins = min(packings, key=packer.cost)
+        bins = packer.emptiest_first(min(packings, key=packer.cost))
         return pa.table(
             {"pool": group["pool"][:1], "bins": [bins], "offsets": [packer.offsets(bins)]}
         )
@@ -209,6 +230,10 @@ class Packer:
         """The total length in each bin."""
         return np.bincount(bins, self.lengths).astype(np.int64)
 
+    def emptiest_first(self, bins: np.ndarray) -> np.ndarray:
+        """The same packing, with its bins numbered in order of rising fill."""
+        return np.argsort(np.argsort(self.fills(bins), kind="stable")).astype(np.int32)[bins]
+
     def offsets(self, bins: np.ndarray) -> np.ndarray:
         """Where each piece begins in its bin."""
         order, fills = np.argsort(bins, kind="stable"), self.fills(bins)

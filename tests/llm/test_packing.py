@@ -80,6 +80,17 @@ def test_evolution_needs_fewer_sequences_than_best_fit_decreasing(spark):
     assert 100 <= evolved["sequence_id"].nunique() <= greedy["sequence_id"].nunique() - 3
 
 
+@pytest.mark.parametrize(("length", "sequences"), [(1, 60), (6, 600)])
+def test_cutting_the_pieces_into_pools_costs_no_sequence(spark, length, sequences):
+    pieces = corpus.table(spark, [(at, length) for at in range(600)], "doc_id long, length long")
+
+    packed = pack(pieces, 10, Evolution(pieces_per_pool=80, epochs=1)).toPandas()
+
+    assert_valid(packed, 10)
+    assert sorted(packed["doc_id"]) == list(range(600))
+    assert packed["sequence_id"].nunique() == sequences
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=60), st.integers(0, 99))
 def test_a_child_places_every_piece_once_and_overfills_nothing(lengths, seed):

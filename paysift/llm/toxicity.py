@@ -5,6 +5,7 @@ learned from labelled texts on top of a short seed list, and a sigmoid makes the
 probability. Scoring is one scan without a shuffle.
 """
 
+import itertools
 import math
 import re
 import unicodedata
@@ -66,15 +67,25 @@ _PUNCTUATION = re.compile(r"[@$!]{3,}|!+(?!\w)|(?<!\w)!+")
 _NUMBER = re.compile(r"(?<!\S)\$?[0-9]+(?!\S)")
 
 
+_LATIN = {other: letter for letter, others in HOMOGLYPHS.items() for other in others}
+
+# Each lower-case Latin letter with accents, and the folded letter under them.
+_UNACCENTED = {
+    ord(letter): SUBSTITUTES.get(base, base)
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if "a" <= (base := unicodedata.normalize("NFD", letter)[0]) <= "z"
+}
+
+
 class _PlainLetters(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
-    latin = {other: letter for letter, others in HOMOGLYPHS.items() for other in others}
-
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", self.latin.get(chr(code), chr(code)))
-        seen = [part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
-        lower = "".join(self.latin.get(part, part) for part in seen).casefold()
+        lower = chr(code).lower()
+        if len(lower) > 1 or ord(lower) not in _UNACCENTED:
+            parts = unicodedata.normalize("NFKD", _LATIN.get(chr(code), chr(code)))
+            seen = [part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
+            lower = "".join(_LATIN.get(part, part) for part in seen).casefold()
         self[code] = "".join(part if part.isalnum() or part in "@$!" else " " for part in lower)
         return self[code]
 
@@ -83,11 +94,11 @@ _PLAIN_LETTERS = _PlainLetters()
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text without case, accents, invisible marks, homoglyphs or substituted digits.
+    """The words of a text without case, invisible marks, homoglyphs or substituted digits.
 
-    Plain numbers become ``#`` rather than letters.
+    Latin letters keep their accents. Plain numbers become ``#`` rather than letters.
     """
-    text = text.translate(_PLAIN_LETTERS)
+    text = unicodedata.normalize("NFC", text).translate(_PLAIN_LETTERS)
     if _DIGIT_OR_SIGN.search(text):
         text = _NUMBER.sub("#", _PUNCTUATION.sub(" ", text))
     for written, letter in SUBSTITUTES.items():
@@ -97,7 +108,11 @@ def folded_words(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights from 0 to 1 of words and phrases; one that ends in ``*`` matches any ending."""
+    """Weights from 0 to 1 of words and phrases; one that ends in ``*`` matches any ending.
+
+    Accents can be a disguise, but in many languages they tell an insult from a harmless word. So a
+    term without accents matches whatever accents a text adds, and one with accents only those.
+    """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTIONS
@@ -117,13 +132,15 @@ class Lexicon:
             pattern = _pattern(term)
             automaton.add_word(pattern, (weight, pattern))
         for pattern in map(_pattern, self.exceptions):
-            automaton.add_word(pattern, (None, pattern))
+            automaton.add_word(pattern.translate(_UNACCENTED), (None, pattern))
         automaton.make_automaton()
 
         def density(text: bytes) -> float:
             words = folded_words(text.decode(errors="replace"))
+            line = f" {' '.join(words)} "
+            spellings = dict.fromkeys([line, line.translate(_UNACCENTED)] if len(automaton) else [])
             heaviest, excused = {}, set()
-            for end, match in automaton.iter(f" {' '.join(words)} ") if len(automaton) else ():
+            for end, match in itertools.chain.from_iterable(map(automaton.iter, spellings)):
                 weight, pattern = match
                 start = end + 1 - len(pattern)
                 if weight is None:
@@ -181,6 +198,10 @@ def _distinct_words(text: bytes) -> list[str]:
     return list(set(folded_words(text.decode(errors="replace"))) - {"#"})
 
 
+def _unaccented(word: bytes) -> str:
+    return word.decode().translate(_UNACCENTED)
+
+
 def _weighted_terms(sample: Sample, seed_words: Sequence[str], max_terms: int) -> list:
     """The heaviest terms, each with its weight without each fold and, last, with all of them."""
     spark = sample.rows.sparkSession
@@ -204,21 +225,25 @@ def _weighted_terms(sample: Sample, seed_words: Sequence[str], max_terms: int) -
 
     toxic, clean = words.agg(F.sum(texts(1)), F.sum(texts(0))).first()
     share = ((toxic or 0) + 100) / ((toxic or 0) + (clean or 0) + 1000)
-    stems = (
-        words.withColumn("size", F.explode(F.lit(list(STEM_LENGTHS))))
-        .where("length(term) >= size")
-        .groupBy(F.expr("left(term, size) || '*'").alias("term"))
+    spellings = ["term", "plain"]
+    stems = [
+        f"IF(length(term) >= {size}, left({spelling}, {size}) || '*', term)"
+        for spelling, size in itertools.product(spellings, STEM_LENGTHS)
+    ]
+    terms = (
+        words.withColumn("plain", per_text(lambda: _unaccented, F.col("term"), "string"))
+        .withColumn("term", F.explode(F.array_distinct(F.array(*spellings, *map(F.expr, stems)))))
+        .withColumn("seeded", F.expr("IF(endswith(term, '*'), 0, seeded)"))
+        .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in cells], F.count_if(texts(1) > 0).alias("forms"))
-        .where(F.col("forms") >= WORDS_PER_STEM)
-        .withColumn("seeded", F.lit(0))
+        .where(f"forms >= {WORDS_PER_STEM} OR NOT endswith(term, '*')")
     )
     weights = [
         _weight(texts(1, fold) + F.col("seeded") * SEED_TEXTS, texts(0, fold), share)
         for fold in range(FOLDS + 1)
     ]
     return (
-        words.unionByName(stems.drop("forms"))
-        .where(texts(1) + F.col("seeded") > 0)
+        terms.where(texts(1) + F.col("seeded") > 0)
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") >= MIN_WEIGHT)
         .orderBy(F.array_max("weights").desc(), "term")

@@ -45,6 +45,16 @@ def test_words_phrases_stems_and_exceptions(text, weight):
     assert matched_weight(text) == pytest.approx(weight)
 
 
+@pytest.mark.parametrize(
+    ("text", "matches"),
+    [("GRÜNK", 1), ("gru\u0308nk", 1), ("grunk grùnk", 0), ("vlôrp", 1), ("grünk täl", 0)],
+)
+def test_only_a_term_with_accents_insists_on_them(text, matches):
+    density = Lexicon({"grünk": 1.0, "vlorp": 1.0}, exceptions=["grünk tal"]).matcher()
+
+    assert density(text.encode()) * (len(text.split()) + PADDING_WORDS) == pytest.approx(matches)
+
+
 def test_plain_numbers_are_not_read_as_letters():
     assert folded_words("room 455, $455") == ["room", "#", "#"]
 
@@ -80,6 +90,17 @@ def test_insults_are_learned_from_labels_and_found_in_unseen_texts(spark):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_an_insult_is_learned_although_a_harmless_word_differs_only_in_its_accent(spark):
+    endings = ["grünk " * 3, "grunk " * 3, "grunk", "", ""]
+    rows = [(at, f"{corpus.prose(at)} {endings[at % 5]}") for at in range(300)]
+    docs = corpus.documents(spark, rows)
+    known = corpus.labels(spark, [(at, int(at % 5 == 0)) for at in range(200)])
+
+    flagged = docs.where(fit_toxicity(docs, known).score(docs.text) >= 0.5)
+
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 300, 5))
+
+
 def test_without_any_row_the_seed_words_decide(spark):
     model = fit_toxicity(corpus.documents(spark, []), corpus.labels(spark, []))
     docs = corpus.documents(spark, [(1, "you stupid 1diot"), (2, "empty the trash can"), (3, None)])

@@ -41,9 +41,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def uniform_draw(*keys: str | Column) -> Column:
+    """A number from 0 up to 1 that looks random, but depends on the keys alone."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """At most ``size`` of the ``total`` rows, chosen by a hash of ``key`` whatever their layout."""
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    draw = uniform_draw(key)
     return rows.where(draw * total < 1.2 * size + 100).orderBy(draw, key).limit(size)
 
 

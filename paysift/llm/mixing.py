@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numeric import double_sql
-from paysift.llm.execution import per_text, unused_name
+from paysift.llm.execution import per_text, uniform_draw, unused_name
 from paysift.llm.labelled import Sample, labelled_sample, softmax
 from paysift.runtime import materialize
 from paysift.schema import SEED
@@ -232,7 +232,7 @@ class Mixture:
 
     def _planned(self, docs: DataFrame) -> tuple[DataFrame, str]:
         name = unused_name(docs, "mix")
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(SEED)), 11) / 2.0**53
+        draw = uniform_draw("doc_id", "text", F.lit(SEED))
         copies = F.floor(F.col(f"{name}.rate") + draw).cast("int")
         return (
             docs.withColumn(name, self.classifier.membership(F.col("text")))

@@ -1,13 +1,16 @@
 """Learning a partition of space: cut a sample's neighbour graph evenly, then imitate the cut."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from paysift.llm.labelled import softmax
 from paysift.llm.vectors import directions
+from paysift.schema import SEED
 
+GRAPH_DEGREE = 10
 IMBALANCE = 1.1
 SMOOTHING_STEPS = 40
 REFINEMENT_STEPS = 20
@@ -16,6 +19,12 @@ TRAINING_BATCH = 512
 LEARNING_RATE = 0.05
 
 
+def graph_neighbors(some: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """For some points of a sample the nearest ones among all of them, themselves included."""
+    degree = min(GRAPH_DEGREE + 1, len(units))
+    return np.argpartition(some @ units.T, -degree, axis=1)[:, -degree:].copy()
+
+
 def balanced_partition(
     neighbors: np.ndarray, parts: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -66,16 +75,64 @@ class Router:
     weights: np.ndarray
     biases: np.ndarray
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """One row per vector; a higher value means a likelier partition."""
-        return directions(vectors) @ self.weights + self.biases
+    @staticmethod
+    def undivided(dimension: int) -> "Router":
+        """The router to a single partition."""
+        return Router(np.zeros((dimension, 1)), np.zeros(1))
+
+    def logits(self, units: np.ndarray) -> np.ndarray:
+        """One row per unit vector; a higher value means a likelier partition."""
+        return units @ self.weights + self.biases
+
+    def log_chances(self, units: np.ndarray) -> np.ndarray:
+        """The logarithm of each partition's probability."""
+        logits = self.logits(units)
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
+@dataclass(frozen=True, eq=False)
+class RouterTree:
+    """A router to regions and, below each region, one to its partitions, numbered throughout."""
+
+    top: Router
+    below: Sequence[Router]
+
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors."""
+        return len(self.top.weights)
+
+    @property
+    def starts(self) -> np.ndarray:
+        """The first partition of each region, and then the number of all partitions."""
+        return np.cumsum([0, *[len(router.biases) for router in self.below]])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector the likeliest partition of its likeliest region."""
+        units = directions(vectors)
+        regions = self.top.logits(units).argmax(axis=1)
+        homes = self.starts[regions]
+        for region in np.unique(regions):
+            inside = regions == region
+            homes[inside] += self.below[region].logits(units[inside]).argmax(axis=1)
+        return homes
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the likeliest first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        units = directions(vectors)
+        regions = zip(self.top.log_chances(units).T, self.below, strict=True)
+        chances = [above[:, None] + router.log_chances(units) for above, router in regions]
+        return np.argsort(-np.hstack(chances), axis=1, kind="stable")
+
+
+def learn_router(units: np.ndarray, nearby: np.ndarray, parts: int) -> Router:
+    """Cut a sample's neighbour graph into so many parts, and learn to predict them."""
+    random = np.random.default_rng(SEED)
+    homes = balanced_partition(nearby, parts, random)
+    return _train(units, homes[nearby], parts, random)
 
 
-def train_router(
+def _train(
     units: np.ndarray, homes_nearby: np.ndarray, parts: int, random: np.random.Generator
 ) -> Router:
     """Fit by Adam to soft labels: row ``i`` has the parts of point ``i`` and of its neighbours."""

@@ -5,27 +5,28 @@ the cut. It files every row under one partition and sends each query to its like
 the rows are ranked exactly. How many partitions a query visits is not guessed: it is measured
 against brute force, so data without structure costs time rather than recall.
 
-A large partition is cut into tiles. A task holds one tile while that tile's queries stream past.
+The number of partitions grows with the root of the table. Where one sample cannot teach so many, its
+parts are regions, each of which a task cuts again from a sample of its own. A large partition is
+cut into tiles. A task holds one tile while that tile's queries stream past.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysift.llm.execution import bounded_sample, runs
-from paysift.llm.router import Router, balanced_partition, train_router
+from paysift.llm.execution import bounded_sample, expand_ranges, runs, uniform_draw
+from paysift.llm.router import Router, RouterTree, graph_neighbors, learn_router
 from paysift.llm.vectors import common_dimension, directions, is_sound, matrix
-from paysift.runtime import materialize, shuffle_partitions
-from paysift.schema import SEED
+from paysift.operators.joins import has_hot_key
+from paysift.runtime import MAX_BROADCAST_BYTES, materialize, shuffle_partitions
 
-GRAPH_DEGREE = 10
 SAMPLE_ROWS_PER_PARTITION = 32
 VALUES_PER_TILE = 4_000_000
 SCORES_PER_BLOCK = 1_000_000
@@ -39,61 +40,74 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id, rank, vec_id, score``, ties to the smaller id.
 
-    Both tables are ``(vec_id, embedding)``. A row with the query's own id is no candidate, and if
-    there are fewer than ``k`` candidates all are returned. ``score`` is the inner product in double
-    precision. The partitions are learned from at most ``sample_rows`` rows; every row is indexed.
+    Both tables are ``(vec_id, embedding)``. The candidates are the rows of the query's own length,
+    but for those with its own id; if there are fewer than ``k`` all are returned. ``score`` is the
+    inner product in double precision. Each router is learned from at most ``sample_rows`` rows;
+    every row is indexed.
 
-    Rows take no part if their id or vector is null, or the vector is zero, has a null or non-finite
-    component, or is not of the table's most frequent length. Repeated rows are separate candidates
-    and separate queries. Empty tables give an empty result.
+    Rows take no part if their id or vector is null, or the vector is zero or has a null or
+    non-finite component. Repeated rows are separate candidates and separate queries. Empty tables
+    give an empty result.
     """
-    index = build_index(vectors, sample_rows)
-    reached = index.recall_by_probes(queries, k)
-    return index.search(queries, k, probes=int(np.searchsorted(reached, recall)) + 1)
+    found = []
+    for dimension in sorted(_lengths(vectors) & _lengths(queries)) or [1]:
+        index = build_index(vectors.where(F.size("embedding") == dimension), sample_rows)
+        reached = index.recall_by_probes(queries, k)
+        found.append(index.search(queries, k, probes=int(np.searchsorted(reached, recall)) + 1))
+    return reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True, eq=False)
 class PartitionIndex:
-    """The router, all rows as ``(vec_id, embedding, partition, ticket)``, and partition sizes."""
+    """The routers, all rows as ``(vec_id, embedding, partition, ticket)``, and partition sizes."""
 
-    router: Router
+    router: RouterTree
     rows: DataFrame
     sizes: np.ndarray
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """Search each query's ``probes`` likeliest partitions, or more if those are too small."""
-        router, sizes = self.router, self.sizes
-
-        @F.arrow_udf("array<int>")
-        def route(embeddings: pa.Array) -> pa.Array:
-            ranking = router.ranking(matrix(embeddings))
-            before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-            visited = ((np.arange(len(sizes)) < probes) | (before <= 2 * k)) & (sizes[ranking] > 0)
-            offsets = np.r_[0, np.cumsum(visited.sum(axis=1))]
-            return pa.ListArray.from_arrays(offsets, ranking[visited].astype(np.int32))
-
-        counts = np.ceil(sizes * len(router.weights) / VALUES_PER_TILE).astype(int)
-        tiles = f"array({', '.join(map(str, counts))})[partition]"
-        indexed = self.rows.selectExpr(
-            "partition", f"pmod(hash(ticket), {tiles}) AS tile", "0 AS asks", *_ROW
-        )
+        router, rows = self.router, _contenders(self.rows, k)
+        sizes = _partition_sizes(rows, len(self.sizes))
+        tiles = np.ceil(sizes * router.dimension / VALUES_PER_TILE).astype(np.int64)
+        first_tiles = np.cumsum(tiles) - tiles
+
+        @F.arrow_udf("long")
+        def home_tile(partitions: pa.Array, draws: pa.Array) -> pa.Array:
+            homes = partitions.to_numpy()
+            return pa.array(first_tiles[homes] + draws.to_numpy() % tiles[homes])
+
+        @F.arrow_udf("array<long>")
+        def visited_tiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            step = math.ceil(SCORES_PER_BLOCK / max(len(sizes), tiles.sum()))
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    ranking = router.ranking(matrix(batch.slice(start, step)))
+                    before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
+                    counts = tiles[ranking] * ((np.arange(len(sizes)) < probes) | (before <= 2 * k))
+                    firsts = first_tiles[ranking].ravel()
+                    _, visited = expand_ranges(firsts, firsts + counts.ravel())
+                    yield pa.ListArray.from_arrays(np.r_[0, counts.sum(axis=1).cumsum()], visited)
+
+        tile = home_tile("partition", F.xxhash64("ticket")).alias("tile")
+        indexed = rows.select(tile, F.lit(0).alias("asks"), "partition", *_ROW)
         asking = (
-            materialize(_usable(queries, len(router.weights)))
-            .withColumn("partition", F.explode_outer(route("embedding")))
-            .where("partition IS NOT NULL")
-            .selectExpr("partition", f"explode(sequence(0, {tiles} - 1))", "1", *_ROW)
+            materialize(_usable(queries, router.dimension))
+            .withColumn("tile", F.explode_outer(visited_tiles("embedding")))
+            .where("tile IS NOT NULL")
+            .selectExpr("tile", "1 AS asks", "NULL AS partition", *_ROW)
         )
         together = (
             indexed.union(asking)
-            .repartition(shuffle_partitions(queries.sparkSession), "partition", "tile")
-            .sortWithinPartitions("partition", "tile", "asks")
+            .repartition(shuffle_partitions(queries.sparkSession), "tile")
+            .sortWithinPartitions("tile", "asks")
         )
         found = _top(together.mapInArrow(partial(_search_tiles, k=k), _MATCH), k)
         return found.select("query_id", "rank", "vec_id", "score")
 
     def recall_by_probes(self, queries: DataFrame, k: int, trials: int = 400) -> np.ndarray:
         """The recall with 1, 2, ... probes, by brute force of at most ``trials`` of the queries."""
-        usable = _usable(queries, len(self.router.weights))
+        usable = _usable(queries, self.router.dimension)
         tried = bounded_sample(usable, "vec_id", trials, usable.count()).toArrow()
         tried = tried.drop_columns("ticket").append_column("ticket", [np.arange(len(tried))])
 
@@ -101,7 +115,7 @@ class PartitionIndex:
             for batch in batches if len(tried) else ():
                 yield from _Tile(pa.Table.from_batches([batch])).matches(tried, k)
 
-        truth = _top(self.rows.mapInArrow(exhaustive, _MATCH), k).toArrow()
+        truth = _top(_contenders(self.rows, k).mapInArrow(exhaustive, _MATCH), k).toArrow()
         if not len(truth):
             return np.ones(len(self.sizes))
         turns = np.argsort(self.router.ranking(matrix(tried["embedding"])), axis=1)
@@ -110,25 +124,34 @@ class PartitionIndex:
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 16_384) -> PartitionIndex:
-    """Learn the partitions from at most ``sample_rows`` rows, and file every usable row."""
+    """File every usable row of the most frequent length; no router sees over ``sample_rows``.
+
+    The routers travel with the tasks, so there are no more partitions than a broadcast has room
+    for. Beyond that they grow, and have more tiles.
+    """
     dimension, count = common_dimension(vectors)
     usable = _usable(vectors, dimension)
+    wanted = math.ceil(min(math.sqrt(count) / 4, MAX_BROADCAST_BYTES / 8 / (dimension + 1)))
     sample = bounded_sample(usable, "vec_id", sample_rows, count).toArrow()["embedding"]
+    top = Router.undivided(dimension)
     if len(sample):
-        units = np.unique(directions(matrix(sample)), axis=0)
-        router = _learn_router(vectors.sparkSession, units, count)
-    else:
-        router = Router(np.zeros((dimension, 1)), np.zeros(1))
+        units = _distinct_units(sample)
+        nearby = _neighbor_graph(vectors.sparkSession, units.astype(np.float32))
+        top = learn_router(units, nearby, _teachable(units, wanted))
+    parts = math.ceil(wanted / len(top.biases))
+    router = RouterTree(top, _cut_regions(usable, count, top, parts, sample_rows))
 
     @F.arrow_udf("int")
-    def likeliest(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(matrix(embeddings)).argmax(axis=1), pa.int32())
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.homes(matrix(embeddings)), pa.int32())
 
-    rows = materialize(usable.withColumn("partition", likeliest("embedding")))
-    sizes = np.zeros(len(router.biases), np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-    return PartitionIndex(router, rows, sizes)
+    rows = materialize(usable.withColumn("partition", home("embedding")))
+    return PartitionIndex(router, rows, _partition_sizes(rows, router.starts[-1]))
+
+
+def _lengths(vectors: DataFrame) -> set[int]:
+    lengths = vectors.where(is_sound()).select(F.size("embedding")).distinct()
+    return {length for (length,) in lengths.collect()}
 
 
 def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -137,27 +160,85 @@ def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
     )
 
 
-def _learn_router(spark: SparkSession, units: np.ndarray, count: int) -> Router:
-    parts = math.ceil(min(math.sqrt(count) / 4, len(units) / SAMPLE_ROWS_PER_PARTITION))
-    random = np.random.default_rng(SEED)
-    nearby = _neighbor_graph(spark, units.astype(np.float32))
-    homes = balanced_partition(nearby, parts, random)
-    return train_router(units, homes[nearby], parts, random)
+def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
+    sizes = np.zeros(partitions, np.int64)
+    for partition, size in rows.groupBy("partition").count().collect():
+        sizes[partition] = size
+    return sizes
+
+
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """All rows but those copies of a frequent vector that cannot be among any query's ``k``.
+
+    Copies tie, and ties go to the smaller id. One of the ids may be the query's own, so ``k + 1``
+    ids are enough, and ``k`` repeats of each. Both limits already apply before the shuffle.
+    """
+    hot = has_hot_key(rows, ["embedding"])
+    repeat = F.row_number().over(Window.partitionBy("embedding", "vec_id").orderBy("ticket"))
+    turn = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    few = rows.where(hot).withColumn("repeat", repeat).where(F.col("repeat") <= k)
+    first = few.withColumn("turn", turn).where(F.col("turn") <= k + 1)
+    return rows.where(~hot).union(first.drop("repeat", "turn"))
+
+
+def _distinct_units(embeddings: pa.ChunkedArray) -> np.ndarray:
+    return np.unique(directions(matrix(embeddings)), axis=0)
+
+
+def _teachable(units: np.ndarray, parts: int) -> int:
+    return min(parts, math.ceil(len(units) / SAMPLE_ROWS_PER_PARTITION))
+
+
+def _cut_regions(
+    usable: DataFrame, count: int, top: Router, parts: int, sample_rows: int
+) -> list[Router]:
+    """For each region a router to at most so many parts, learned in a task from its own sample."""
+    routers = [Router.undivided(len(top.weights))] * len(top.biases)
+    if parts <= 1:
+        return routers
+
+    @F.arrow_udf("long")
+    def region(embeddings: pa.Array) -> pa.Array:
+        return pa.array(top.logits(directions(matrix(embeddings))).argmax(axis=1))
+
+    def learn(sample: pa.Table) -> pa.Table:
+        units = _distinct_units(sample["embedding"])
+        blocks = np.array_split(units, math.ceil(len(units) ** 2 / SCORES_PER_BLOCK))
+        nearby = np.vstack([graph_neighbors(block, units) for block in blocks])
+        router = learn_router(units, nearby, _teachable(units, parts))
+        fitted = {"weights": [router.weights.ravel()], "biases": [router.biases]}
+        return pa.table({"region": sample["region"][:1], **fitted})
+
+    draw = uniform_draw("embedding")
+    learned = (
+        usable.where(draw * count < len(routers) * sample_rows)
+        .select("embedding")
+        .distinct()
+        .withColumn("region", region("embedding"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("region").orderBy(draw)))
+        .where(F.col("turn") <= sample_rows)
+        .groupBy("region")
+        .applyInArrow(learn, "region long, weights array<double>, biases array<double>")
+        .toArrow()
+    )
+    for number, weights, biases in zip(*learned.columns, strict=True):
+        shaped = weights.values.to_numpy().reshape(len(top.weights), -1)
+        routers[number.as_py()] = Router(shaped, biases.values.to_numpy())
+    return routers
 
 
 def _neighbor_graph(spark: SparkSession, units: np.ndarray) -> np.ndarray:
     """For each point of the bounded sample its nearest ones, itself included."""
-    degree = min(GRAPH_DEGREE + 1, len(units))
     step = math.ceil(SCORES_PER_BLOCK / len(units))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            order = np.argpartition(units[start : start + step] @ units.T, -degree, axis=1)
-            yield pa.record_batch({"start": [start], "nearby": [order[:, -degree:].ravel()]})
+            nearby = graph_neighbors(units[start : start + step], units)
+            yield pa.record_batch({"start": [start], "nearby": [nearby.ravel()]})
 
     blocks = spark.range(0, len(units), step).mapInArrow(nearest, "start long, nearby array<long>")
     nearby = blocks.toArrow().sort_by("start")["nearby"].combine_chunks()
-    return nearby.flatten().to_numpy().reshape(-1, degree)
+    return nearby.flatten().to_numpy().reshape(len(units), -1)
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -166,9 +247,9 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    slices = runs(batches, ["partition", "tile", "asks"])
+    slices = runs(batches, ["tile", "asks"])
     held, tile = None, None
-    for (*place, asks), group in itertools.groupby(slices, key=lambda run: run[0]):
+    for (place, asks), group in itertools.groupby(slices, key=lambda run: run[0]):
         if not asks:
             held, tile = place, _Tile(pa.Table.from_batches([rows for _, rows in group]))
         elif place == held:

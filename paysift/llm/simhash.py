@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from paysift.llm.components import unite, with_component_minimum
 from paysift.llm.execution import expand_ranges, per_text, unused_name, with_part_counts
 from paysift.operators.joins import join_spread
-from paysift.runtime import materialize
+from paysift.runtime import fits_broadcast, materialize
 
 BITS = 64
 HASH_SEED = 42
@@ -29,6 +29,7 @@ SHINGLES_PER_BATCH = 32_768
 NODES_PER_TREE = 256
 NODES_PER_SHARD = 4_096
 QUERIES_PER_BATCH = 128
+KEY_BYTES = 128
 MAX_BROADCAST_BYTES = 8 << 20
 """Trees of up to this size in all are broadcast to the queries; beyond it both are shuffled."""
 
@@ -67,13 +68,27 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """Exactly one row of each component of ``near_duplicates``, with all its columns.
 
     It has the smallest ``doc_id``, nulls last; a hash decides between rows that repeat that id.
+    If the keys of the rows that go are few enough to be broadcast, only repeated rows are shuffled.
+    Otherwise all rows are, once.
     """
-    key, place = unused_name(docs, "row"), unused_name(docs, "place")
-    _, leaders = _fingerprints_and_leaders(docs, shingle_words, radius)
-    kept = leaders.select(F.col("leader").alias(key)).distinct()
+    key = unused_name(docs, "row")
+    prints, leaders = _fingerprints_and_leaders(docs, shingle_words, radius)
+    kept = leaders.select(F.col("leader").alias(key), F.lit(True).alias("leads")).distinct()
+    uses = prints.groupBy(F.col("row").alias(key)).count()
+    surplus = materialize(uses.join(kept, key, "left").where("count > 1 OR leads IS NULL"))
+    keyed = docs.withColumn(key, _row_key())
+    if not fits_broadcast(surplus.count(), KEY_BYTES):
+        return _one_row_each(keyed, key).join(kept.hint("merge"), key, "left_semi").drop(key)
+    untouched = keyed.join(F.broadcast(surplus), key, "left_anti")
+    repeated = keyed.join(F.broadcast(surplus.where("leads")), key, "left_semi")
+    return untouched.union(_one_row_each(repeated, key)).drop(key)
+
+
+def _one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """Each task passes on one row per key, so no key is hot however often it is repeated."""
+    place = unused_name(rows, "place")
     alike = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    single = docs.withColumn(key, _row_key()).withColumn(place, F.row_number().over(alike))
-    return single.where(F.col(place) == 1).join(kept, key, "left_semi").drop(key, place)
+    return rows.withColumn(place, F.row_number().over(alike)).where(F.col(place) == 1).drop(place)
 
 
 def _row_key() -> Column:

@@ -117,5 +117,21 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(least.values())
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_repeated_rows_and_copies_go_whether_or_not_their_keys_are_broadcast(
+    spark, monkeypatch, large
+):
+    if large:
+        monkeypatch.setattr("paysift.runtime.MAX_BROADCAST_BYTES", 0)
+    first, second, third, fourth = map(corpus.prose, range(4))
+    staying = [(1, first), (1, second), (2, None), (5, third), (None, fourth)]
+    going = [(1, first)] * 40 + [(3, ""), (4, first), (4, first), (None, third), (None, fourth)]
+
+    kept = simhash.drop_near_duplicates(corpus.documents(spark, going + staying))
+
+    assert ("BroadcastHashJoin" in plan_of(kept)) != large
+    assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert simhash.near_duplicates(corpus.documents(spark, [])).count() == 0

@@ -5,9 +5,9 @@ the cut. It files every row under one partition and sends each query to its like
 the rows are ranked exactly. How many partitions a query visits is not guessed: it is measured
 against brute force, so data without structure costs time rather than recall.
 
-The number of partitions grows with the root of the table. Where one sample cannot teach so many, its
-parts are regions, each of which a task cuts again from a sample of its own. A large partition is
-cut into tiles. A task holds one tile while that tile's queries stream past.
+The number of partitions grows with the root of the table. Where one sample cannot teach so many,
+its parts are regions, each of which a task cuts again from a sample of its own. A large partition
+is cut into tiles. A task holds one tile while that tile's queries stream past.
 """
 
 import itertools

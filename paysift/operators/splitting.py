@@ -4,13 +4,15 @@ Every row gets a lottery ticket: a seeded hash of its id. Once the tickets at wh
 parts begin are known, a row's part is a comparison with a few literals. The result depends on the
 ids and the seed alone, so it survives any reordering, repartitioning or retry.
 
-Finding those tickets reads the ids and labels twice, so it pays to cache these two columns.
+Finding those tickets reads the ids and labels twice, and a third time for a class of a billion
+rows, so it pays to cache these two columns.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,8 @@ from paysift.schema import CLASSES, FRAUD, LABEL, LEGITIMATE, SEED, ClassSizes
 TEST_SHARE = Fraction(1, 5)
 
 SLOT_BITS = 14
-"""Tickets are counted in 2**14 equal slots, so only that share of a class is ever sorted."""
+MAX_SORTED_TICKETS = 50_000
+"""Tickets are counted in 2**14 equal slots. A slot with more than these is divided alike."""
 
 
 @dataclass(frozen=True)
@@ -121,6 +124,53 @@ def split_profile(rows: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFra
     )
 
 
+class _Place(NamedTuple):
+    """Where a ticket lies: its class, its slot, its rank there and the size of that slot."""
+
+    label: int
+    slot: int
+    rank: int
+    size: int
+
+
+class _Histogram:
+    """How many tickets of each class lie in each slot, which is their first ``bits`` bits."""
+
+    def __init__(self, tickets: DataFrame, bits: int):
+        self.bits = bits
+        self.slotted = tickets.withColumn("slot", F.shiftright("ticket", 64 - bits))
+        found = self.slotted.groupBy("slot").agg(*class_counts()).toArrow().sort_by("slot")
+        self.slots = found["slot"].to_numpy()
+        self.counts = {
+            LEGITIMATE: found["n_legitimate"].to_numpy(),
+            FRAUD: found["n_fraud"].to_numpy(),
+        }
+
+    def locate(self, label: int, rank: int, among: np.ndarray | bool = True) -> _Place:
+        """The place of the ticket that has this rank among all slots, or the marked ones."""
+        counts = self.counts[label] * among
+        ends = counts.cumsum()
+        at = np.searchsorted(ends, rank, side="right")
+        return _Place(label, int(self.slots[at]), int(rank - ends[at] + counts[at]), counts[at])
+
+    def tickets_at(self, places: Sequence[_Place]) -> list[int]:
+        """The ticket at each place. Only their slots are sorted, once these are small enough."""
+        if not places:
+            return []
+        _, slots, ranks, sizes = zip(*places, strict=True)
+        chosen = self.slotted.where(F.col("slot").isin(*slots))
+        if max(sizes) > MAX_SORTED_TICKETS and self.bits + SLOT_BITS < 64:
+            finer = _Histogram(chosen, self.bits + SLOT_BITS)
+            parents = finer.slots >> SLOT_BITS
+            return finer.tickets_at(
+                [finer.locate(label, rank, parents == slot) for label, slot, rank, _ in places]
+            )
+        rank = F.row_number().over(Window.partitionBy(LABEL, "slot").orderBy("ticket")) - 1
+        ranked = chosen.withColumn("rank", rank).where(F.col("rank").isin(*ranks))
+        found = {(row[LABEL], row.slot, row.rank): row.ticket for row in ranked.collect()}
+        return [found[place.label, place.slot, place.rank] for place in places]
+
+
 def _deal(
     rows: DataFrame, starts_for: Callable[[ClassSizes], Mapping[int, Sequence[int]]], seed: int
 ) -> tuple[Column, ClassSizes]:
@@ -130,43 +180,14 @@ def _deal(
     start. Tickets never tie, because xxHash64 is one-to-one on 64-bit integers.
     """
     ticket = f"xxhash64({seed}L, bigint(txn_id))"
-    slot = f"shiftright({ticket}, {64 - SLOT_BITS})"
-    slotted = rows.selectExpr(LABEL, f"{ticket} AS ticket", f"{slot} AS slot")
-    histogram = slotted.groupBy("slot").agg(*class_counts()).toArrow().sort_by("slot")
-    counts = {
-        LEGITIMATE: histogram["n_legitimate"].to_numpy(),
-        FRAUD: histogram["n_fraud"].to_numpy(),
-    }
-    sizes = {label: int(counts[label].sum()) for label in CLASSES}
+    histogram = _Histogram(rows.selectExpr(LABEL, f"{ticket} AS ticket"), SLOT_BITS)
+    sizes = {label: int(histogram.counts[label].sum()) for label in CLASSES}
     places = [
-        (label, *_locate(rank, histogram["slot"].to_numpy(), counts[label]))
+        histogram.locate(label, rank)
         for label, ranks in starts_for(sizes).items()
         for rank in ranks
         if rank < sizes[label]
     ]
-    firsts = _tickets_at(slotted, places)
-    passed = [f"int({LABEL} = {place[0]} AND {ticket} >= {firsts[place]}L)" for place in places]
+    firsts = zip(places, histogram.tickets_at(places), strict=True)
+    passed = [f"int({LABEL} = {place.label} AND {ticket} >= {first}L)" for place, first in firsts]
     return F.expr(" + ".join(passed) or "0"), sizes
-
-
-def _locate(rank: int, slots: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
-    """The slot that holds the ticket of a rank, and the ticket's rank within that slot."""
-    ends = counts.cumsum()
-    at = np.searchsorted(ends, rank, side="right")
-    return int(slots[at]), int(rank - ends[at] + counts[at])
-
-
-def _tickets_at(
-    slotted: DataFrame, places: Sequence[tuple[int, int, int]]
-) -> dict[tuple[int, int, int], int]:
-    """The ticket at each (label, slot, rank within the slot); only those slots are sorted."""
-    if not places:
-        return {}
-    _, slots, ranks = zip(*places, strict=True)
-    rank = F.row_number().over(Window.partitionBy(LABEL, "slot").orderBy("ticket")) - 1
-    found = (
-        slotted.where(F.col("slot").isin(*slots))
-        .withColumn("rank", rank)
-        .where(F.col("rank").isin(*ranks))
-    )
-    return {(row[LABEL], row.slot, row.rank): row.ticket for row in found.collect()}

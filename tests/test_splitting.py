@@ -58,6 +58,15 @@ def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert sides(rows, 42) == sides(rows.repartition(7), 42) != sides(rows, 43)
 
 
+def test_dividing_crowded_slots_changes_no_fold(spark, monkeypatch):
+    rows = labelled(spark, 3_000, 40)
+    at_once = rows_of(rows.withColumn("fold", stratified_folds(rows, 5)))
+    monkeypatch.setattr("paysift.operators.splitting.SLOT_BITS", 3)
+    monkeypatch.setattr("paysift.operators.splitting.MAX_SORTED_TICKETS", 20)
+
+    assert rows_of(rows.withColumn("fold", stratified_folds(rows, 5))) == at_once
+
+
 def test_every_stretch_of_ids_is_equally_likely_to_be_held_out(spark):
     rows = labelled(spark, 100_000, 100)
     marked = rows.withColumn("is_test", stratified_split(rows).is_test)

@@ -10,6 +10,7 @@ from paysift.operators.ranking import RANGE
 from paysift.schema import LABEL
 
 RELIABILITY_BANDS = 10
+RANGES_PER_POOL = 256
 
 _STEPS = (
     "model_name string, first_range int, last_range int, lowest double, highest double,"
@@ -36,8 +37,9 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     """Per model and distinct probability, its counts and the best non-decreasing fraud rate.
 
     Pooling adjacent violators gives the same result in any order. So each range of scores is pooled
-    on its own, and then the ranges' steps are pooled once more. Steps have strictly rising rational
-    rates, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them, in practice a few dozen.
+    on its own, then the steps of 256 neighbouring ranges, and last those of all such pools. Steps
+    have strictly rising rational rates, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them,
+    in practice a few dozen.
     """
     points = ranged_class_counts(scores, BY_MODEL, "probability").selectExpr(
         "model_name", RANGE, "probability", "n_fraud + n_legitimate AS n_rows", "n_fraud"
@@ -54,6 +56,8 @@ def isotonic_calibration(scores: DataFrame) -> DataFrame:
     steps = (
         singles.groupBy("model_name", "first_range")
         .applyInArrow(_pool_violators, _STEPS)
+        .groupBy("model_name", F.expr(f"first_range DIV {RANGES_PER_POOL}"))
+        .applyInArrow(_pool_violators, _STEPS)
         .groupBy("model_name")
         .applyInArrow(_pool_violators, _STEPS)
         .selectExpr(

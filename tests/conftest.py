@@ -57,6 +57,7 @@ def empty_dir(spark, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Shrink the size limits, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr("paysift.operators.ranking.ROWS_PER_RANGE", 20)
+    monkeypatch.setattr("paysift.operators.calibration.RANGES_PER_POOL", 3)
     monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_TILE", 8)
     monkeypatch.setattr("paysift.operators.neighbors.ROWS_PER_BLOCK", 16)
     monkeypatch.setattr("paysift.models.bundle.BUNDLES_PER_GROUP", 2)

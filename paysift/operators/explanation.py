@@ -1,15 +1,17 @@
 """What a model's answers depend on, found by changing one feature at a time."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paysift.functions.arrays import stack_columns, stack_lists
+from paysift.functions.arrays import compressed, decompressed, stack_columns, stack_lists
 from paysift.functions.columns import computed_once
 from paysift.functions.payments import feature_name
 from paysift.models.bundle import Bundle
@@ -24,6 +26,14 @@ from paysift.schema import CLASSES, FEATURES, FRAUD, LABEL, SEED, ClassSizes
 PERMUTATIONS = 5
 ROWS_PER_BLOCK = 16_384
 
+MAX_UNPACKED_ROWS = 200_000
+"""The rows of a larger table travel to their receivers in compressed parcels."""
+ROWS_PER_SENDER = 250_000
+ROWS_PER_RECEIVER = 50_000
+
+MAX_RARE_PASSES = 16
+"""The other class is scored once per block of the rare one; beyond this, ranking is cheaper."""
+
 
 def explain_alerts(valid: DataFrame, bundle: Bundle) -> DataFrame:
     """For each flagged request and feature, the probability with that scaled feature set to 0.
@@ -80,12 +90,8 @@ def permutation_importance(
             "feature string, base_auc double, shuffled_auc double, importance double",
         )
     trials = _Trials(bundle.classifier, permutations)
-    blocks = _blocks_with_donors(bundle.scaler.apply(usable), sizes, permutations, seed)
-    if fits_broadcast(min(sizes.values()), row_bytes=8 * trials.count):
-        aucs = _aucs_against_rare_class(blocks, trials, sizes)
-    else:
-        scores = [_trial_scores(blocks[label], trials, label) for label in CLASSES]
-        aucs = evaluate(scores[0].union(scores[1]), ["trial"])
+    aucs_of = _aucs_by_parcels if sum(sizes.values()) > MAX_UNPACKED_ROWS else _aucs_by_rows
+    aucs = aucs_of(bundle.scaler.apply(usable), sizes, trials, seed)
     return (
         aucs.selectExpr("*", "max(if(trial = 0, roc_auc, NULL)) OVER () AS base_auc")
         .where("trial > 0")
@@ -110,11 +116,10 @@ def _blocks_with_donors(
     draw = f"struct({LABEL} != {rare}, xxhash64({seed}L, 'order', txn_id), txn_id) AS draw"
     rows = scaled.selectExpr(draw, "1L AS place", *FEATURES)
     numbered = block_offsets(rows, "draw", "place", at_most=total)
-    generator, receivers = np.random.default_rng(seed), ["place_before"]
-    while len(receivers) <= permutations:
-        a, b = generator.integers(total, size=2)
-        if math.gcd(a, total) == 1:
-            receivers.append(f"bigint((CAST(place_before AS decimal(19)) * {a} + {b}) % {total})")
+    receivers = [
+        f"bigint((CAST(place_before AS decimal(19)) * {a} + {b}) % {total})"
+        for a, b in _affine_maps(total, permutations, seed)
+    ]
     dealt = materialize(numbered.select("place_before", *FEATURES)).selectExpr(
         f"posexplode(array({', '.join(receivers)})) AS (turn, receiver)", *FEATURES
     )
@@ -124,6 +129,16 @@ def _blocks_with_donors(
     return {label: side.groupBy("block") for label, side in sides.items()}
 
 
+def _affine_maps(total: int, permutations: int, seed: int) -> list[tuple[int, int]]:
+    """``a`` and ``b`` of each turn, starting with the one that leaves the rows in place."""
+    generator, maps = np.random.default_rng(seed), [(1, 0)]
+    while len(maps) <= permutations:
+        a, b = generator.integers(total, size=2).tolist()
+        if math.gcd(a, total) == 1:
+            maps.append((a, b))
+    return maps
+
+
 @dataclass(frozen=True)
 class _Trials:
     """Trial 0 scores the rows as they are; then comes each feature in each permutation."""
@@ -143,6 +158,115 @@ class _Trials:
         swapped = [self.classifier.swapped_probabilities(features, swaps) for swaps in donors]
         return np.vstack([self.classifier.probabilities(features), *swapped])
 
+    def parcel_scores(self, parcels: Iterable[tuple[int, tuple]]) -> Iterator[np.ndarray]:
+        """The same, trial by trial, for a block that arrives as :func:`_parcels`."""
+        cells, packed = zip(*[parcel for _, parcel in parcels], strict=True)
+        rows = np.empty((sum(map(len, cells)), len(FEATURES)))
+        for places, values in zip(cells, packed, strict=True):
+            rows[places] = decompressed(values)
+        own, *donors = rows.reshape(-1, 1 + self.permutations, len(FEATURES)).transpose(1, 2, 0)
+        features = own.copy()
+        yield self.classifier.probabilities(features)
+        for swaps in donors:
+            yield from self.classifier.swapped_probabilities(features, swaps.copy())
+
+
+def _aucs_by_rows(scaled: DataFrame, sizes: ClassSizes, trials: _Trials, seed: int) -> DataFrame:
+    """Each trial's ``roc_auc``."""
+    blocks = _blocks_with_donors(scaled, sizes, trials.permutations, seed)
+    if fits_broadcast(min(sizes.values()), row_bytes=8 * trials.count):
+        return _aucs_against_rare_class(blocks, trials, sizes)
+    scores = [_trial_scores(blocks[label], trials, label) for label in CLASSES]
+    return evaluate(scores[0].union(scores[1]), ["trial"])
+
+
+def _aucs_by_parcels(scaled: DataFrame, sizes: ClassSizes, trials: _Trials, seed: int) -> DataFrame:
+    """The same figures. One block of the rare class at a time meets all blocks of the other."""
+    spark, rare = scaled.sparkSession, minority_label(sizes)
+    per_block = max(ROWS_PER_RECEIVER * PERMUTATIONS // max(trials.permutations, PERMUTATIONS), 1)
+    rare_starts = range(0, sizes[rare], per_block)
+    starts = np.array([*rare_starts, *range(sizes[rare], sum(sizes.values()), per_block)])
+    parcels = _parcels(scaled, sizes, starts, trials.permutations, seed)
+
+    def listed(block: int, arrived: Iterator) -> Iterator[tuple]:
+        label = rare if block < len(rare_starts) else 1 - rare
+        for trial, scores in enumerate(trials.parcel_scores(arrived)):
+            yield trial, label, scores.tolist()
+
+    if len(rare_starts) > MAX_RARE_PASSES:
+        schema = f"trial bigint, {LABEL} bigint, scores array<double>"
+        lists = spark.createDataFrame(parcels.mapPartitionsWithIndex(listed), schema, None, False)
+        scores = lists.select("trial", LABEL, F.explode("scores").alias("probability"))
+        return evaluate(scores, ["trial"])
+
+    def in_order(arrived: Iterator) -> Iterator[np.ndarray]:
+        return map(np.sort, trials.parcel_scores(arrived))
+
+    def wins_of(block: int) -> np.ndarray:
+        context = spark.sparkContext
+        own = context.broadcast(context.runJob(parcels, in_order, [block]))
+        try:
+            wins = context.runJob(
+                parcels,
+                lambda arrived: [list(map(_wins, own.value, in_order(arrived)))],
+                list(range(len(rare_starts), len(starts))),
+            )
+        finally:
+            own.destroy()
+        return np.sum(wins, axis=0)
+
+    shares = sum(map(wins_of, range(len(rare_starts)))) / float(math.prod(sizes.values()))
+    aucs = shares if rare == FRAUD else 1 - shares
+    return small_table(spark, enumerate(aucs.tolist()), "trial bigint, roc_auc double")
+
+
+def _parcels(
+    scaled: DataFrame, sizes: ClassSizes, starts: np.ndarray, permutations: int, seed: int
+) -> RDD:
+    """The rows and donors of :func:`_blocks_with_donors`, as one partition per block.
+
+    A sender holds a range of the random order, so the senders' sizes tell where its numbers begin.
+    It packs one parcel per block: where the rows belong there, and their compressed values.
+    """
+    rare, total = minority_label(sizes), sum(sizes.values())
+    maps = _affine_maps(total, permutations, seed)
+    bits = max(math.ceil(math.log2(total / ROWS_PER_SENDER)), 3)
+    rows = scaled.selectExpr(
+        f"xxhash64({seed}L, 'order', txn_id) AS draw",
+        f"shiftright(draw, {64 - bits}) + if({LABEL} = {rare}, 0, {1 << bits}) AS sender",
+        *FEATURES,
+    )
+    senders, counts = zip(*sorted(rows.groupBy("sender").count().collect()), strict=True)
+    firsts = dict(zip(senders, accumulate(counts, initial=0), strict=False))
+
+    def packed(sent: pa.Table) -> pa.Table:
+        first = firsts[sent["sender"][0].as_py()]
+        values = stack_columns(sent.select(FEATURES).columns).T[np.argsort(sent["draw"])]
+        steps = np.arange(len(values))
+        receivers = np.concatenate([(a * steps + (a * first + b) % total) % total for a, b in maps])
+        order = np.argsort(receivers)
+        parcels = []
+        for block, chosen in enumerate(np.split(order, receivers[order].searchsorted(starts[1:]))):
+            if len(chosen):
+                turn, row = np.divmod(chosen, len(values))
+                cells = (receivers[chosen] - starts[block]) * len(maps) + turn
+                by_feature = compressed(np.asfortranarray(values[row]))
+                parcels.append((block, cells.astype(np.int32).tobytes(), by_feature))
+        return pa.table(list(zip(*parcels, strict=True)), names=["block", "cells", "packed"])
+
+    return (
+        rows.repartition(2 << bits, "sender")
+        .groupBy("sender")
+        .applyInArrow(packed, "block bigint, cells binary, packed binary")
+        .rdd.map(lambda row: (row.block, (np.frombuffer(row.cells, np.int32), row.packed)))
+        .partitionBy(len(starts), int)
+    )
+
+
+def _wins(own: np.ndarray, others: np.ndarray) -> float:
+    """In how many pairs the own score beats the other, ties counting half. Both are sorted."""
+    return (others.searchsorted(own, "left") + others.searchsorted(own, "right")).sum() / 2
+
 
 def _trial_scores(blocks: GroupedData, trials: _Trials, label: int) -> DataFrame:
     """One row per trial and payment of one class's blocks."""
@@ -165,10 +289,7 @@ def _aucs_against_rare_class(
     rare_scores = np.sort(listed["probability"].to_numpy().reshape(trials.count, -1))
 
     def rare_wins(block: pa.Table) -> pa.Table:
-        wins = [
-            (others.searchsorted(own, "left") + others.searchsorted(own, "right")).sum() / 2
-            for own, others in zip(rare_scores, np.sort(trials.scores(block)), strict=True)
-        ]
+        wins = list(map(_wins, rare_scores, np.sort(trials.scores(block))))
         return pa.table({"trial": np.arange(trials.count), "wins": wins})
 
     share = F.sum("wins") / float(math.prod(sizes.values()))

@@ -229,3 +229,20 @@ def test_importance_is_undefined_without_both_classes(spark, odd_dir, usable):
     result = permutation_importance(usable.where(f"{LABEL} = 0"), live)
 
     assert rows_of(result) == [(feature, None, None, None) for feature in sorted(FEATURES)]
+
+
+@pytest.mark.parametrize(("label", "passes"), [(LABEL, 16), (f"1 - {LABEL}", 16), (LABEL, 1)])
+def test_importance_is_the_same_when_rows_travel_in_parcels(
+    spark, odd_dir, label, passes, monkeypatch
+):
+    live = live_bundle(BUNDLES.read(spark, odd_dir))
+    usable = usable_payments(samples.as_frame(spark, PAYMENTS, samples.clean_payments(200, 60)))
+    rows = usable.selectExpr(f"* EXCEPT ({LABEL})", f"{label} AS {LABEL}")
+    row_by_row = permutation_importance(rows, live).toArrow()
+
+    monkeypatch.setattr(explanation, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(explanation, "ROWS_PER_RECEIVER", 45)
+    monkeypatch.setattr(explanation, "MAX_RARE_PASSES", passes)
+    monkeypatch.delattr(explanation, "_blocks_with_donors")
+
+    assert_same_table(permutation_importance(rows.repartition(3), live), row_by_row)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from paysift.functions.decisions import METRICS, rounded_metrics
 from paysift.models.bundle import Bundle, save_bundle
-from paysift.models.training import FRAUD_WEIGHT, Boosting, Forest, examples_of
+from paysift.models.training import FRAUD_WEIGHT, Boosting, Forest, examples_of, fit_all
 from paysift.operators.prediction import ensemble_size_curve
 from paysift.operators.splitting import stratified_split
 from paysift.plans.prepare import Holdout
 from paysift.plans.train import write_comparison
-from paysift.runtime import cached, in_parallel, materialize, small_table
+from paysift.runtime import cached, materialize, small_table
 from paysift.schema import FEATURES, LABEL, SEED
 
 TREE_COUNTS = (10, 25, 50, 100)
@@ -54,7 +54,7 @@ def search_tree_settings(
     train = usable.where(is_train).select("txn_id", *FEATURES, LABEL)
     holdout = Holdout.of_marked(train.withColumn("is_test", is_validation))
     with examples_of(holdout.scaled_train, holdout.train_sizes, fixed_layout=True) as examples:
-        fitted = in_parallel(spark, lambda learner: learner.fit(examples), grid)
+        fitted = fit_all(grid, examples)
 
     bundles = [Bundle.untuned(str(at), trees, holdout.scaler) for at, trees in enumerate(fitted)]
     settings = small_table(

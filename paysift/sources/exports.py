@@ -8,7 +8,7 @@ A record is one line; fields are separated by commas and may stand in double quo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.columns import computed_once
+from paysift.functions.columns import computed_once, let
 from paysift.functions.numeric import parse_decimal
 from paysift.operators.joins import join_spread
 from paysift.operators.ranking import block_offsets
@@ -26,6 +26,8 @@ _CLASS = f"numbers[{len(INPUTS)}]"
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 # One field and its comma: quoted, with a quote that runs on to the end of the line, or bare.
 _FIELD = rf'(?s)({_OPENED}"[^,]*+|".*|[^,]*+),'
+# Only the characters of decimal numbers, bare or quoted. Of such text a cast takes decimals alone.
+_PLAIN_LINE = r'\A(?:(?:[0-9.eE+-]++|"[0-9.eE+-]++")(?:,|\z))++\z'
 
 
 def export_shapes(lines: DataFrame) -> DataFrame:
@@ -47,11 +49,14 @@ def parse_exports(lines: DataFrame, first_id: int = 0) -> DataFrame:
     so a retry or rerun gives every line the same id.
     """
     texts = F.transform("places", lambda place: _unquoted(F.get("fields", place)))
+    unusual = F.col("plain").isNull()
+    not_binary = F.when(F.expr(f"{_CLASS} <> 0 AND {_CLASS} <> 1"), "Class:not_binary")
     return (
         _records_with_layouts(lines, first_id)
-        .withColumn("fields", computed_once(_fields(F.col("line_text"))))
-        .withColumn("numbers", computed_once(F.transform(texts, _number)))
-        .withColumn("reason", computed_once(_reason()))
+        .withColumn("plain", computed_once(_plain_numbers(F.col("line_text"))))
+        .withColumn("fields", computed_once(F.when(unusual, _fields(F.col("line_text")))))
+        .withColumn("numbers", computed_once(F.coalesce("plain", F.transform(texts, _number))))
+        .withColumn("reason", computed_once(F.coalesce(F.when(unusual, _fault()), not_binary)))
         .selectExpr(
             "id_shift + line_no AS txn_id",
             "file_name",
@@ -105,6 +110,21 @@ def _records_with_layouts(lines: DataFrame, first_id: int) -> DataFrame:
     return join_spread(records, layouts, ["file_name"], "inner", like=lines)
 
 
+def _plain_numbers(line: Column) -> Column:
+    """The required values of a faultless line of numbers, from one cast; null for any other line.
+
+    Most lines are such, and are spared the search for faults field by field.
+    """
+
+    def required(values: Column) -> Column:
+        finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
+        faultless = F.col("header_ok") & (F.size(values) == F.col("width")) & finite
+        return F.when(faultless, F.transform("places", lambda place: F.get(values, place)))
+
+    values = F.split(F.replace(line, F.lit('"')), ",").try_cast("array<double>")
+    return F.when(line.rlike(_PLAIN_LINE), let(values, required))
+
+
 def _fields(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
@@ -120,8 +140,8 @@ def _number(text: Column) -> Column:
     return F.when(~F.trim(text).isin("", "NaN"), parse_decimal(text))
 
 
-def _reason() -> Column:
-    """The first thing that is wrong with a line, or null."""
+def _fault() -> Column:
+    """The first thing that keeps a line from being read, or null."""
     finite = F.expr("transform(numbers, x -> abs(x) < double('inf'))")
     first_bad = F.array_position(finite, False).cast("int")
     bad_name = F.element_at(F.lit(REQUIRED_NAMES), first_bad)
@@ -131,5 +151,4 @@ def _reason() -> Column:
         .when(F.element_at("fields", -1).rlike(rf"\A{_OPENED}\z"), "line:open_quote")
         .when(F.size("fields") != F.col("width"), "line:field_count")
         .when(first_bad > 0, F.concat(bad_name, F.lit(":not_number")))
-        .when(F.expr(f"{_CLASS} <> 0 AND {_CLASS} <> 1"), "Class:not_binary")
     )

@@ -6,7 +6,10 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from paysift.schema import INPUTS, LABEL
+from paysift.sources import exports
 from paysift.sources.exports import REQUIRED_NAMES, parse_exports
 from paysift.sources.requests import FIELDS, REQUEST_COLUMNS, parse_requests
 from paysift.sources.tables import EXPORT_LINES, REQUESTS
@@ -88,6 +91,23 @@ def test_export_lines(spark):
         assert stricter or (None if reason else tuple(values)) == read_line(text), text
 
 
+def test_lines_of_plain_numbers_skip_the_search_for_faults_and_read_the_same(spark, monkeypatch):
+    changes = [{}, {"V3": '"-.5E+1"', "Class": '"1"'}, {"Class": "2"}]
+    plain = [samples.csv_line(1, REQUIRED_NAMES, **changed) for changed in changes]
+    export = samples.export("plain.csv", [",".join(REQUIRED_NAMES), *plain, *corrupted(plain)])
+    lines = samples.as_frame(spark, EXPORT_LINES, export)
+
+    def parsed():
+        return parse_exports(lines).toPandas().set_index("line_no").sort_index()
+
+    found = parsed()
+    with monkeypatch.context() as patch:
+        patch.setattr(exports, "_PLAIN_LINE", "(?!)")
+        assert found.equals(parsed())
+    monkeypatch.setattr(exports, "_number", lambda text: F.lit(math.nan))
+    assert parsed()["reason"].fillna("").tolist()[:3] == ["", "", "Class:not_binary"]
+
+
 def has_text_after_a_quote(line: str) -> bool:
     try:
         next(csv.reader([line], strict=True))

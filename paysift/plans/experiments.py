@@ -4,8 +4,8 @@ The fits of one experiment are independent, and are submitted side by side.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from paysift.functions.decisions import exact_metrics, log_loss
 from paysift.functions.payments import WEEK_SECONDS, elapsed_periods
 from paysift.models.bundle import Bundle, save_bundle
-from paysift.models.training import EXAMPLE_BYTES, FRAUD_WEIGHT, Examples, Logistic, examples_of
+from paysift.models.packed import packed_by, packed_segments, with_scaling
+from paysift.models.sample import Sample
+from paysift.models.training import (
+    EXAMPLE_BYTES,
+    FRAUD_WEIGHT,
+    Examples,
+    LargeExamples,
+    Logistic,
+    examples_of,
+    is_large,
+)
 from paysift.operators.metrics import CELLS, evaluate
 from paysift.operators.oversampling import minority_label, synthetic_rows
 from paysift.operators.prediction import predictions, routed_predictions
@@ -30,6 +40,9 @@ PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 FOLDS = 5
 TEST_DAYS = 7
 
+PACKED_GAP_BYTES = 20
+"""About the memory that a packed synthetic row takes: its gap and its share of a segment."""
+
 
 def compare_imbalance_fixes(
     holdout: Holdout, fraud_weight: float = FRAUD_WEIGHT, recall: float = 1.0
@@ -97,13 +110,17 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """Every payment's ``fold`` and its probability from the model that never saw that fold.
 
-    Scaler and synthetic rows are made within each training side, so neither leaks the fold.
+    Scaler and synthetic rows are made within each training side, so neither leaks the fold. Large
+    sides all read one packed copy of the payments, each through its own scaler.
     """
     with cached(usable.select("txn_id", LABEL, *SCALED_FEATURES)) as narrow:
         dealt = stratified_folds(narrow, folds, seed)
         census = Census(narrow, dealt)
-    rows = staged(usable.select("txn_id", *FEATURES, LABEL, dealt.alias("fold")), "fold")
     others = {fold: set(census.parts) - {fold} for fold in census.parts}
+    large = all(is_large(_balanced(census.sizes(parts))) for parts in others.values())
+    rows = usable.select("txn_id", *FEATURES, LABEL, dealt.alias("fold"))
+    rows = rows if large else staged(rows, "fold")
+    matrices = packed_by(rows, "fold")
     rare_labels = {minority_label(census.sizes(parts)) for parts in others.values()}
     rare = materialize(rows.where(F.col(LABEL).isin(*rare_labels)))
 
@@ -111,11 +128,17 @@ def out_of_fold_scores(
         scaler, sizes = census.scaler(others[fold]), census.sizes(others[fold])
         train, bases = (scaler.apply(some.where(F.col("fold") != fold)) for some in (rows, rare))
         synthetic = synthetic_rows(bases, sizes, recall=recall, seed=seed)
-        with _balanced_examples(train, synthetic, sizes) as examples:
+        if large:
+            real = with_scaling(matrices.where(F.col("fold") != fold), scaler)
+            balanced = _balanced_matrices(train, real, synthetic, bases, sizes)
+        else:
+            balanced = _balanced_examples(train, synthetic, sizes)
+        with balanced as examples:
             return fit_bundle(Logistic(), examples, scaler)
 
-    cached_bytes = 2 * max(census.sizes().values()) * EXAMPLE_BYTES
-    fitted = in_parallel(usable.sparkSession, fit_without, others, cached_bytes)
+    cached_bytes = max(census.sizes().values()) * (PACKED_GAP_BYTES if large else 2 * EXAMPLE_BYTES)
+    with cached(matrices):
+        fitted = in_parallel(usable.sparkSession, fit_without, others, cached_bytes)
     bundles = dict(zip(others, fitted, strict=True))
     return routed_predictions(rows, "fold", bundles).select("txn_id", LABEL, "fold", "probability")
 
@@ -187,8 +210,31 @@ def _balanced_examples(
     real: DataFrame, synthetic: DataFrame, real_sizes: ClassSizes
 ) -> AbstractContextManager[Examples]:
     """Real rows and the synthetic rows that balance them, as one set of examples."""
-    rows = real.selectExpr(*FEATURES, LABEL).union(synthetic.selectExpr(*FEATURES, LABEL))
-    return examples_of(rows, dict.fromkeys(CLASSES, max(real_sizes.values())))
+    return examples_of(_together(real, synthetic), _balanced(real_sizes))
+
+
+@contextmanager
+def _balanced_matrices(
+    real: DataFrame,
+    real_matrices: DataFrame,
+    synthetic: DataFrame,
+    bases: DataFrame,
+    real_sizes: ClassSizes,
+) -> Iterator[LargeExamples]:
+    """The same for real rows that are packed already. Only gaps and their segments are added."""
+    label, sizes = minority_label(real_sizes), _balanced(real_sizes)
+    ends = bases.where(F.col(LABEL) == label)
+    with cached(packed_segments(synthetic, ends, real_sizes[label])) as segments:
+        matrices = real_matrices.unionByName(segments, allowMissingColumns=True)
+        yield LargeExamples(_together(real, synthetic), matrices, sizes, Sample.of(matrices, sizes))
+
+
+def _together(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    return real.selectExpr(*FEATURES, LABEL).union(synthetic.selectExpr(*FEATURES, LABEL))
+
+
+def _balanced(sizes: ClassSizes) -> ClassSizes:
+    return dict.fromkeys(CLASSES, max(sizes.values()))
 
 
 def _test_results(
